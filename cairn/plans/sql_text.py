@@ -82,3 +82,15 @@ def flagged_sql(feed: Feed) -> str:
         f"marked AS (SELECT r.*, d.k0 IS NOT NULL AS repeated FROM keyed r LEFT JOIN dup d ON {on}) "
         f"SELECT {raw_cols}, {rules_array_sql(feed)} AS rules FROM marked"
     )
+
+
+def accepted_sql(feed: Feed) -> str:
+    """A query giving a feed's accepted rows with staged names and types (no ``loaded_at``)."""
+    cols = []
+    for c in feed.columns:
+        cols.append(f"{parse_sql(c.name, c.kind)} AS {c.staged_name}" if c.typed else f"{c.name} AS {c.staged_name}")
+    return f"SELECT {', '.join(cols)} FROM ({flagged_sql(feed)}) WHERE len(rules) = 0"
+
+
+def date_key_sql(ts: str) -> str:
+    return f"CAST(strftime({ts}, '%Y%m%d') AS INTEGER)"
