@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.parsing import parse_as
+from cairn.functions.text import fold
 
 
 def _nulls(columns: dict[str, str]) -> list[Column]:
@@ -156,3 +157,40 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.max(length).alias("max_length"),
     ).select(F.lit(table_name).alias("table_name"), "column_name", "total_rows", "null_count",
              "distinct_count", "min_length", "max_length")
+
+
+def lifecycle_order_audit(df: DataFrame, by: str, steps: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Per group: rows, and rows where a timestamp breaks the order of the lifecycle.
+
+    ``steps`` holds ``(alias, earlier, later, kind)``: ``kind='before'`` counts ``later < earlier``
+    and ``kind='after'`` counts ``later > earlier``.  Unparseable text counts as NULL, and a
+    comparison with a NULL side counts nowhere.
+    """
+    columns = sorted({c for _, a, b, _ in steps for c in (a, b)})
+    typed = df.select(F.col(by), *[parse_as(c, "timestamp").alias(c) for c in columns])
+    aggs = [F.count(F.lit(1)).alias("orders")]
+    for alias, earlier, later, kind in steps:
+        broken = F.col(later) < F.col(earlier) if kind == "before" else F.col(later) > F.col(earlier)
+        aggs.append(F.count_if(broken).alias(alias))
+    return typed.groupBy(by).agg(*aggs)
+
+
+def spelling_variants(df: DataFrame, group: str, name: str, group_alias: str, name_alias: str) -> DataFrame:
+    """Folded (group, name) pairs reached by two or more distinct raw names, with their rows.
+
+    Rows are first counted per distinct raw pair (map-side combine), so the Unicode folding runs
+    once per distinct text pair, not once per row.
+    """
+    pairs = (
+        df.where(F.col(group).isNotNull() & F.col(name).isNotNull())
+        .groupBy(group, name)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    folded = pairs.select(
+        fold(F.col(group)).alias(group_alias), fold(F.col(name)).alias(name_alias), F.col(name), "_rows"
+    )
+    return (
+        folded.groupBy(group_alias, name_alias)
+        .agg(F.count_distinct(name).alias("variants"), F.sum("_rows").cast("bigint").alias("accounts"))
+        .where(F.col("variants") >= 2)
+    )

@@ -240,3 +240,34 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     for f in (ORDERS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, CATEGORY_TRANSLATION)
     for c in f.column_names
 )
+
+
+_LIFECYCLE_STEPS = [
+    ("approved_before_purchase", "order_purchase_timestamp", "order_approved_at", "before"),
+    ("carrier_before_approval", "order_approved_at", "order_delivered_carrier_date", "before"),
+    ("delivered_before_carrier", "order_delivered_carrier_date", "order_delivered_customer_date", "before"),
+    ("delivered_after_estimate", "order_estimated_delivery_date", "order_delivered_customer_date", "after"),
+]
+
+
+def order_timestamp_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw status: orders whose lifecycle timestamps are out of order, step by step."""
+    return P.lifecycle_order_audit(read_raw(spark, data_dir, ORDERS), "order_status", _LIFECYCLE_STEPS)
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names within a state differing only by case, accents, composition or blanks."""
+    return P.spelling_variants(
+        read_raw(spark, data_dir, CUSTOMERS), "customer_state", "customer_city", "state_folded", "city_folded"
+    )
+
+
+ORDER_TIMESTAMP_SEQUENCE_AUDIT_SQL = (
+    "SELECT order_status, count(*) AS orders, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE {parse_sql(later, 'timestamp')} {'<' if kind == 'before' else '>'} "
+        f"{parse_sql(earlier, 'timestamp')}) AS {alias}"
+        for alias, earlier, later, kind in _LIFECYCLE_STEPS
+    )
+    + " FROM raw_orders GROUP BY order_status"
+)
