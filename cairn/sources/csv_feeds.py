@@ -69,15 +69,16 @@ def load_raw_layer(
 ) -> DataFrame:
     """Refresh each raw table from its feed file in ``feed_dir``; returns rows stored per table.
 
-    Each table is overwritten, so running twice, or again after a stop part-way, leaves exactly
-    one copy of each file.  ``file_names`` maps raw table names to file names when the folder
-    does not use the feeds' usual names.
+    Tables land as ``<warehouse_root>/raw/<raw_name>.parquet``, so the raw folder can be passed to
+    every job that reads raw tables.  Each table is overwritten, so running twice, or again after
+    a stop part-way, leaves exactly one copy of each file.  ``file_names`` maps raw table names to
+    file names when the folder does not use the feeds' usual names.
     """
     spark_rows = []
     for feed in feeds:
         name = (file_names or {}).get(feed.raw_name, feed.file_name)
         df = read_raw_csv(spark, f"{feed_dir.rstrip('/')}/{name}", feed.column_names)
-        path = replace_table(df, warehouse_root, "raw", feed.raw_name)
+        path = replace_table(df, warehouse_root, "raw", f"{feed.raw_name}.parquet")
         spark_rows.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(feed.raw_name).alias("table_name"), "rows"
