@@ -1,12 +1,13 @@
 """Join helpers that keep broadcasts behind a checked size bound.
 
-A side is broadcast only after it has been materialised in the shared checkpoint folder and its
-row count is known to be under a limit.  Beyond the limit the join stays a shuffle join, where
-adaptive query execution splits skewed partitions of the large side.
+A side is broadcast only after it has been materialised and its row count is known to be under
+a limit.  Beyond the limit the join stays a shuffle join, where adaptive query execution splits
+skewed partitions of the large side.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +33,11 @@ def join_checked(
 ) -> DataFrame:
     """Join ``left`` with a side expected to be small, broadcasting it only if it proves small.
 
-    ``right`` is checkpointed first, so its size is measured once and its lineage does not run
-    twice.  Over ``row_limit`` rows the join is planned as a normal shuffle join.
+    ``right`` is persisted and counted first (one job), so its size is measured once and the join
+    reuses the stored rows; a lost executor recomputes its part from the lineage.  Over
+    ``row_limit`` rows the join is planned as a normal shuffle join.
     """
-    right = materialize(right)
+    right = right.persist(StorageLevel.MEMORY_AND_DISK)
     if right.count() <= row_limit:
         right = F.broadcast(right)
     return left.join(right, on, how)

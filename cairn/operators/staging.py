@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,30 +187,31 @@ def write_staged(
     staged_paths: list[str],
     quarantine_paths: list[str],
     on_error: str = "quarantine",
+    with_counts: bool = True,
 ) -> list[tuple[int, int]]:
     """Write staged and quarantine tables; returns ``(accepted, rejected)`` row counts per table.
 
+    Counts are read from the written tables' Parquet footers; ``with_counts=False`` skips them.
+
     ``on_error='fail'`` counts rejects for every table first and raises :class:`StagingError`
     before any write, so the previous tables stay intact.  ``'quarantine'`` writes both outputs.
-    The flagged rows are persisted so that each table's raw data is scanned and checked once.
+    Each output scans the raw table again rather than caching the checked rows: at warehouse
+    scale a cache of a whole feed would spill to executor disk and be lost with the executor,
+    while a rescan of Parquet is cheap and needs no storage.  The repeated-key set, computed
+    once, is shared by both outputs.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    for t in tables:
-        t.flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if on_error == "fail":
-            bad = {t.feed.staged_name: t.rejected.count() for t in tables}
-            bad = {name: n for name, n in bad.items() if n}
-            if bad:
-                raise StagingError(f"rows break staging rules: {bad}")
-        counts = []
-        for t, staged_path, quarantine_path in zip(tables, staged_paths, quarantine_paths):
-            t.accepted.write.mode("overwrite").parquet(staged_path)
-            t.rejected.write.mode("overwrite").parquet(quarantine_path)
+    if on_error == "fail":
+        bad = {t.feed.staged_name: t.rejected.count() for t in tables}
+        bad = {name: n for name, n in bad.items() if n}
+        if bad:
+            raise StagingError(f"rows break staging rules: {bad}")
+    counts = []
+    for t, staged_path, quarantine_path in zip(tables, staged_paths, quarantine_paths):
+        t.accepted.write.mode("overwrite").parquet(staged_path)
+        t.rejected.write.mode("overwrite").parquet(quarantine_path)
+        if with_counts:
             spark = t.flagged.sparkSession
             counts.append((spark.read.parquet(staged_path).count(), spark.read.parquet(quarantine_path).count()))
-        return counts
-    finally:
-        for t in tables:
-            t.flagged.unpersist()
+    return counts

@@ -33,7 +33,7 @@ def build_warehouse(
     """
     load_raw_layer(spark, feed_dir, warehouse_dir, FEEDS, file_names)
     raw_dir = table_path(warehouse_dir, "raw", "")
-    stage_feeds(spark, raw_dir, FEEDS, warehouse_dir, on_error, loaded_at)
+    stage_feeds(spark, raw_dir, FEEDS, warehouse_dir, on_error, loaded_at, with_counts=False)
 
     def stg(feed):
         return read_table(spark, warehouse_dir, "stg", feed.staged_name).drop("loaded_at")

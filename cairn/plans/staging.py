@@ -35,6 +35,7 @@ def stage_feeds(
     warehouse_dir: str | None = None,
     on_error: str = "quarantine",
     loaded_at: datetime | None = None,
+    with_counts: bool = True,
 ) -> tuple[str, list[tuple[int, int]]]:
     """Stage several feeds with one ``loaded_at``; returns the warehouse root and row counts.
 
@@ -49,12 +50,13 @@ def stage_feeds(
         [table_path(root, "stg", f.staged_name) for f in feeds],
         [table_path(root, "quarantine", f.staged_name) for f in feeds],
         on_error,
+        with_counts,
     )
     return root, counts
 
 
 def _stage_one(spark, data_dir, feed, warehouse_dir, on_error, loaded_at, layer) -> DataFrame:
-    root, _ = stage_feeds(spark, data_dir, (feed,), warehouse_dir, on_error, loaded_at)
+    root, _ = stage_feeds(spark, data_dir, (feed,), warehouse_dir, on_error, loaded_at, with_counts=False)
     return spark.read.parquet(table_path(root, layer, feed.staged_name))
 
 
