@@ -194,3 +194,45 @@ def spelling_variants(df: DataFrame, group: str, name: str, group_alias: str, na
         .agg(F.count_distinct(name).alias("variants"), F.sum("_rows").cast("bigint").alias("accounts"))
         .where(F.col("variants") >= 2)
     )
+
+
+def key_conflicts(df: DataFrame, keys: dict[str, Column], table_name: str) -> DataFrame:
+    """One row: repeated keys whose rows are all exact copies, and those whose rows differ.
+
+    A key's rows are all identical exactly when the least and greatest whole row are equal, so
+    the check is two ordinary aggregates per key (map-side combined) instead of collecting rows.
+    Keys with a NULL part are left out, as for a primary key.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    per_key = (
+        df.select(*[expr.alias(k) for k, expr in keys.items()], row.alias("_row"))
+        .where(present)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
+        .where(F.col("n") > 1)
+        .select("n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("copies"))
+    )
+    return per_key.agg(
+        F.count(F.lit(1)).alias("repeated_keys"),
+        F.count_if("copies").alias("exact_repeat_keys"),
+        F.count_if(~F.col("copies")).alias("conflicting_keys"),
+        F.coalesce(F.sum(F.when(F.col("copies"), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_in_exact_repeats"),
+        F.coalesce(F.sum(F.when(~F.col("copies"), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_in_conflicts"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def format_violations(df: DataFrame, table_name: str, patterns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Per column: present values not matching its documented format (column -> (name, regex))."""
+    named = [(c, F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(rx)).alias(c)) for c, (_, rx) in patterns.items()]
+    wide = df.agg(*[agg for _, agg in named])
+    long = wide.unpivot([], [c for c, _ in named], "column_name", "violations")
+    fmt = F.element_at(
+        F.create_map(*[x for c, (name, _) in patterns.items() for x in (F.lit(c), F.lit(name))]), F.col("column_name")
+    )
+    return long.select(
+        F.lit(table_name).alias("table_name"), "column_name", fmt.alias("expected_format"),
+        F.col("violations").cast("bigint").alias("violations"),
+    )

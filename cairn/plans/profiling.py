@@ -271,3 +271,85 @@ ORDER_TIMESTAMP_SEQUENCE_AUDIT_SQL = (
     )
     + " FROM raw_orders GROUP BY order_status"
 )
+
+
+def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table: repeated typed keys whose rows are exact copies, and those whose rows differ.
+
+    Exact copies are harmless re-deliveries; conflicting rows (the same order with two statuses,
+    the same item with two prices) need a decision.  Staging rejects both kinds alike.
+    """
+    from cairn.functions.parsing import parse_as
+
+    out = None
+    for feed in FEEDS:
+        raw = read_raw(spark, data_dir, feed)
+        keys = {
+            k: (parse_as(k, feed.column(k).kind) if feed.column(k).typed else raw[k]) for k in feed.key
+        }
+        part = P.key_conflicts(raw, keys, feed.raw_name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+_HEX_ID = ("32 lower-case hex characters", "^[0-9a-f]{32}$")
+# The eight order statuses the order feed documents, in lower case.
+ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved")
+FORMATS = {
+    ORDERS: {
+        "order_id": _HEX_ID,
+        "customer_id": _HEX_ID,
+        "order_status": ("a documented status in lower case", "^(" + "|".join(ORDER_STATUSES) + ")$"),
+    },
+    CUSTOMERS: {
+        "customer_id": _HEX_ID,
+        "customer_unique_id": _HEX_ID,
+        "customer_zip_code_prefix": ("five digits", "^[0-9]{5}$"),
+        "customer_state": ("two upper-case letters", "^[A-Z]{2}$"),
+    },
+    ORDER_ITEMS: {"order_id": _HEX_ID, "product_id": _HEX_ID, "seller_id": _HEX_ID},
+    PRODUCTS: {
+        "product_id": _HEX_ID,
+        "product_category_name": ("lower-case key of letters, digits and underscores", "^[a-z0-9_]+$"),
+    },
+    CATEGORY_TRANSLATION: {
+        "product_category_name": ("lower-case key of letters, digits and underscores", "^[a-z0-9_]+$"),
+    },
+}
+
+
+def format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present values breaking their documented text format: ids, zip prefixes, states, statuses, categories.
+
+    Staging checks only widths; these formats flag values that fit the width but not the feed's
+    description (a state in lower case, a zip prefix without its leading zero, a padded category).
+    """
+    out = None
+    for feed, patterns in FORMATS.items():
+        part = P.format_violations(read_raw(spark, data_dir, feed), feed.raw_name, patterns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _conflicts_sql(feed) -> str:
+    keys = [parse_sql(k, feed.column(k).kind) if feed.column(k).typed else k for k in feed.key]
+    aliases = [f"k{i}" for i in range(len(keys))]
+    cols = ", ".join(feed.column_names)
+    return (
+        f"SELECT '{feed.raw_name}' AS table_name, count(*) AS repeated_keys, "
+        "count(*) FILTER (WHERE d = 1) AS exact_repeat_keys, count(*) FILTER (WHERE d > 1) AS conflicting_keys, "
+        "CAST(coalesce(sum(n) FILTER (WHERE d = 1), 0) AS BIGINT) AS rows_in_exact_repeats, "
+        "CAST(coalesce(sum(n) FILTER (WHERE d > 1), 0) AS BIGINT) AS rows_in_conflicts FROM ("
+        f"SELECT count(*) AS n, count(DISTINCT ROW({cols})) AS d FROM "
+        f"(SELECT *, {', '.join(f'{k} AS {a}' for k, a in zip(keys, aliases))} FROM {feed.raw_name}) "
+        f"WHERE {' AND '.join(f'{a} IS NOT NULL' for a in aliases)} GROUP BY {', '.join(aliases)} HAVING count(*) > 1)"
+    )
+
+
+REPEATED_KEY_CONFLICTS_SQL = " UNION ALL ".join(_conflicts_sql(f) for f in FEEDS)
+FORMAT_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed.raw_name}' AS table_name, '{c}' AS column_name, '{name}' AS expected_format, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '{rx}')) AS violations FROM {feed.raw_name}"
+    for feed, patterns in FORMATS.items()
+    for c, (name, rx) in patterns.items()
+)

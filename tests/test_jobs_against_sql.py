@@ -35,6 +35,8 @@ JOBS = [
     (profiling.item_measure_audit, profiling.ITEM_MEASURE_AUDIT_SQL),
     (profiling.raw_column_profile, profiling.RAW_COLUMN_PROFILE_SQL),
     (profiling.order_timestamp_sequence_audit, profiling.ORDER_TIMESTAMP_SEQUENCE_AUDIT_SQL),
+    (profiling.repeated_key_conflicts, profiling.REPEATED_KEY_CONFLICTS_SQL),
+    (profiling.format_violations, profiling.FORMAT_VIOLATIONS_SQL),
     (integrity.untranslated_categories, integrity.UNTRANSLATED_CATEGORIES_SQL),
     (integrity.orders_without_customer, integrity.ORDERS_WITHOUT_CUSTOMER_SQL),
     (integrity.items_without_order, integrity.ITEMS_WITHOUT_ORDER_SQL),
