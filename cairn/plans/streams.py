@@ -46,8 +46,8 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per status, order rows that no streamed item references."""
     root = new_run_dir(spark, "stream_orders_without_items")
-    J.track_orders_without_items(_orders(spark, data_dir), _items(spark, data_dir), f"{root}/changes", f"{root}/checkpoint")
-    return J.orders_without_items_from_changes(spark.read.parquet(f"{root}/changes"))
+    J.track_orders_without_items(_orders(spark, data_dir), _items(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
+    return J.orders_without_items(spark, f"{root}/sink")
 
 
 def _typed_items_sql() -> str:

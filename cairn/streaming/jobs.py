@@ -13,27 +13,20 @@ process every file present, then stop; a scheduler can start them again for new
   one row per day or per status; the sink is replaced with the full aggregate after each batch.
 * :func:`track_orders_without_items` joins two unbounded streams with keyed state per order:
   an item may arrive long before or after its order, so no watermark could ever drop state.
+
+All state lives in Spark's state store (JVM side); no Python runs per row or per key.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cairn.functions.parsing import parse_as
 from cairn.operators.staging import RULES, accepted_rows, flag_rows, rejected_rows
 from cairn.sources.csv_feeds import _CORRUPT, _schema, csv_options
 from cairn.tables import ORDER_ITEMS, Feed
 
-# Ship the state function with the job, so Python workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _run(writer, processing_time: str | None, timeout_s: float | None = None):
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -146,37 +139,6 @@ def status_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str, process
     return _run(writer, processing_time)
 
 
-_STATE_SCHEMA = "has_item boolean, statuses array<string>, counts array<bigint>"
-_DELTA_SCHEMA = "order_status string, delta bigint"
-
-
-def _unmatched_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keyed state for one order id: whether an item was seen, and uncounted order rows per status.
-
-    Emits signed changes to the per-status count of order rows without items: +1 for each new
-    order row while no item is known, and a retraction of everything counted when the first item
-    arrives.
-    """
-    has_item, counts = False, {}
-    if state.exists:
-        has_item, statuses, values = state.get
-        counts = dict(zip(statuses, values))
-    rows = pd.concat(list(batches), ignore_index=True)
-    deltas: dict = {}
-    if not has_item and (rows["kind"] == "item").any():
-        for status, n in counts.items():
-            deltas[status] = deltas.get(status, 0) - n
-        has_item, counts = True, {}
-    if not has_item:
-        for status in rows.loc[rows["kind"] == "order", "order_status"]:
-            status = None if pd.isna(status) else status
-            counts[status] = counts.get(status, 0) + 1
-            deltas[status] = deltas.get(status, 0) + 1
-    state.update((has_item, list(counts.keys()), [int(v) for v in counts.values()]))
-    changed = [(s, int(d)) for s, d in deltas.items() if d]
-    yield pd.DataFrame(changed, columns=["order_status", "delta"])
-
-
 def track_orders_without_items(
     orders: DataFrame,
     items: DataFrame,
@@ -184,36 +146,46 @@ def track_orders_without_items(
     checkpoint_dir: str,
     processing_time: str | None = None,
 ):
-    """Maintain, per order status, the order rows that no item references yet.
+    """Maintain what is needed to count, per status, order rows that no item references yet.
 
-    Both streams are keyed by order id and merged; each key keeps a small state.  The sink holds
-    signed per-status changes appended exactly once; :func:`orders_without_items_from_changes`
-    sums them into the current counts.
+    Two queries, both with JVM-side state only:
+
+    * item order ids are deduplicated across the whole stream and inner-joined, stream to
+      stream, with order rows; each order row is emitted once, when its first item is known,
+      whichever side arrives first.  No watermark is set: an item may come long before or after
+      its order, so state is kept for every key (a stream-stream left anti join cannot be
+      expressed without one).  The matched rows are appended exactly once to ``matched``;
+    * order rows per status are counted in ``orders_by_status`` (one state row per status).
+
+    :func:`orders_without_items` subtracts the first from the second.  Returns both queries.
     """
-    events = orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_status", F.lit("order").alias("kind")
-    ).unionByName(
-        items.where(F.col("order_id").isNotNull()).select(
-            "order_id", F.lit(None).cast("string").alias("order_status"), F.lit("item").alias("kind")
-        )
+    keyed = orders.where(F.col("order_id").isNotNull()).select("order_id", "order_status")
+    item_keys = (
+        items.where(F.col("order_id").isNotNull())
+        .select(F.col("order_id").alias("_item_order_id"))
+        .dropDuplicates(["_item_order_id"])
     )
-    changes = events.groupBy("order_id").applyInPandasWithState(
-        _unmatched_orders, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        changes.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", sink_dir)
-        .outputMode("append")
+    matched = keyed.join(item_keys, keyed["order_id"] == item_keys["_item_order_id"]).select("order_id", "order_status")
+    matched_query = _run(
+        matched.writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint_dir}/matched")
+        .option("path", f"{sink_dir}/matched")
+        .outputMode("append"),
+        processing_time,
     )
-    return _run(writer, processing_time)
+    totals_query = status_counts(keyed, f"{sink_dir}/orders_by_status", f"{checkpoint_dir}/orders_by_status", processing_time)
+    return matched_query, totals_query
 
 
-def orders_without_items_from_changes(changes: DataFrame) -> DataFrame:
-    """Current order rows without items per status, from the appended signed changes."""
-    return (
-        changes.groupBy("order_status")
-        .agg(F.sum("delta").cast("bigint").alias("orders"))
-        .where(F.col("orders") > 0)
+def orders_without_items(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Order rows without items per status: rows per status minus rows already matched to an item."""
+    totals = spark.read.parquet(f"{sink_dir}/orders_by_status")
+    matched = (
+        spark.read.parquet(f"{sink_dir}/matched")
+        .groupBy(F.col("order_status").alias("_status"))
+        .agg(F.count(F.lit(1)).alias("_matched"))
     )
-
+    joined = totals.join(matched, totals["order_status"].eqNullSafe(matched["_status"]), "left")
+    return joined.select(
+        "order_status", (F.col("occurrences") - F.coalesce(F.col("_matched"), F.lit(0))).alias("orders")
+    ).where(F.col("orders") > 0)

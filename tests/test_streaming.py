@@ -49,7 +49,7 @@ def test_orders_without_items_with_items_before_and_after_orders(spark, tmp_path
         o = J.read_parquet_stream(spark, str(src_o), ORDERS, "*.parquet")
         i = J.read_parquet_stream(spark, str(src_i), ORDER_ITEMS, "*.parquet")
         J.track_orders_without_items(o, i, sink, ck)
-        return {r.order_status: r.orders for r in J.orders_without_items_from_changes(spark.read.parquet(sink)).collect()}
+        return {r.order_status: r.orders for r in J.orders_without_items(spark, sink).collect()}
 
     assert run() == {"shipped": 1, None: 1}
     spark.createDataFrame(items(["o1", "o9"]), schema_i).write.mode("append").parquet(str(src_i))
