@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cairn.functions.parsing import fails_to_parse, parse_as
 from cairn.operators.joins import BROADCAST_ROW_LIMIT, join_checked, repeated_keys
 from cairn.session import run_timestamp
+from cairn.sources.tables import write_counted
 from cairn.tables import Feed
 
 TYPED_PREFIX = "_typed_"
@@ -187,11 +188,10 @@ def write_staged(
     staged_paths: list[str],
     quarantine_paths: list[str],
     on_error: str = "quarantine",
-    with_counts: bool = True,
 ) -> list[tuple[int, int]]:
     """Write staged and quarantine tables; returns ``(accepted, rejected)`` row counts per table.
 
-    Counts are read from the written tables' Parquet footers; ``with_counts=False`` skips them.
+    Counts are observed during the writes themselves, at no extra pass.
 
     ``on_error='fail'`` counts rejects for every table first and raises :class:`StagingError`
     before any write, so the previous tables stay intact.  ``'quarantine'`` writes both outputs.
@@ -209,9 +209,5 @@ def write_staged(
             raise StagingError(f"rows break staging rules: {bad}")
     counts = []
     for t, staged_path, quarantine_path in zip(tables, staged_paths, quarantine_paths):
-        t.accepted.write.mode("overwrite").parquet(staged_path)
-        t.rejected.write.mode("overwrite").parquet(quarantine_path)
-        if with_counts:
-            spark = t.flagged.sparkSession
-            counts.append((spark.read.parquet(staged_path).count(), spark.read.parquet(quarantine_path).count()))
+        counts.append((write_counted(t.accepted, staged_path), write_counted(t.rejected, quarantine_path)))
     return counts

@@ -31,9 +31,9 @@ def build_warehouse(
     Layers: ``raw`` (feeds as text), ``stg`` and ``quarantine`` (staged and rejected rows) and
     ``dwh`` (``dim_customer``, ``dim_product``, ``dim_date``, ``fact_sales``).
     """
-    load_raw_layer(spark, feed_dir, warehouse_dir, FEEDS, file_names)
+    loaded = load_raw_layer(spark, feed_dir, warehouse_dir, FEEDS, file_names).collect()
     raw_dir = table_path(warehouse_dir, "raw", "")
-    stage_feeds(spark, raw_dir, FEEDS, warehouse_dir, on_error, loaded_at, with_counts=False)
+    _, staged_counts = stage_feeds(spark, raw_dir, FEEDS, warehouse_dir, on_error, loaded_at)
 
     def stg(feed):
         return read_table(spark, warehouse_dir, "stg", feed.staged_name).drop("loaded_at")
@@ -45,19 +45,8 @@ def build_warehouse(
         "dim_date": W.dim_date([F.col("order_purchase_timestamp"), F.col("shipping_limit_date")], orders, items),
         "fact_sales": W.fact_sales(items, orders, customers),
     }
-    for name, df in dims.items():
-        replace_table(df, warehouse_dir, "dwh", name)
-
-    written = [("raw", f.raw_name + ".parquet") for f in FEEDS]
-    written += [(layer, f.staged_name) for layer in ("stg", "quarantine") for f in FEEDS]
-    written += [("dwh", name) for name in dims]
-    parts = [
-        read_table(spark, warehouse_dir, layer, name)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(layer).alias("layer"), F.lit(name.removesuffix(".parquet")).alias("table_name"), "rows")
-        for layer, name in written
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [("raw", r.table_name, r.rows) for r in loaded]
+    rows += [("stg", f.staged_name, a) for f, (a, _) in zip(FEEDS, staged_counts)]
+    rows += [("quarantine", f.staged_name, r) for f, (_, r) in zip(FEEDS, staged_counts)]
+    rows += [("dwh", name, replace_table(df, warehouse_dir, "dwh", name)) for name, df in dims.items()]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

@@ -74,17 +74,9 @@ def load_raw_layer(
     a stop part-way, leaves exactly one copy of each file.  ``file_names`` maps raw table names to
     file names when the folder does not use the feeds' usual names.
     """
-    spark_rows = []
+    rows = []
     for feed in feeds:
         name = (file_names or {}).get(feed.raw_name, feed.file_name)
         df = read_raw_csv(spark, f"{feed_dir.rstrip('/')}/{name}", feed.column_names)
-        path = replace_table(df, warehouse_root, "raw", f"{feed.raw_name}.parquet")
-        spark_rows.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(feed.raw_name).alias("table_name"), "rows"
-            )
-        )
-    out = spark_rows[0]
-    for part in spark_rows[1:]:
-        out = out.unionByName(part)
-    return out
+        rows.append((feed.raw_name, replace_table(df, warehouse_root, "raw", f"{feed.raw_name}.parquet")))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -7,7 +7,8 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.tables import Feed
 
@@ -21,12 +22,21 @@ def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.raw_schema).parquet(f"{data_dir.rstrip('/')}/{feed.raw_name}.parquet")
 
 
-def replace_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Full refresh of one table: overwrite ``<root>/<layer>/<name>``; returns the path."""
-    path = table_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def replace_table(df: DataFrame, root: str, layer: str, name: str) -> int:
+    """Full refresh of one table: overwrite ``<root>/<layer>/<name>``; returns the rows written."""
+    return write_counted(df, table_path(root, layer, name))
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, layer, name))
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as Parquet and return the rows written, counted during the write itself.
+
+    The count is an observed metric of the write job, so no second pass over the data or the
+    written files is needed.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(seen.get["rows"])
