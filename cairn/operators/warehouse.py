@@ -316,3 +316,59 @@ def orders_by_month_status(orders: DataFrame) -> DataFrame:
         F.month("order_purchase_timestamp").alias("month"),
         "order_status",
     ).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def address_changes(customers: DataFrame) -> DataFrame:
+    """Persons whose accounts carry more than one address (zip prefix, city, state).
+
+    Decides between overwriting a person's address and keeping its history in the customer
+    dimension.  Distinct addresses are counted per person in two aggregation steps, never by
+    collecting a person's accounts.
+    """
+    address = F.struct("customer_zip_code_prefix", "customer_city", "customer_state")
+    return (
+        customers.groupBy("customer_unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.count_distinct(address).alias("addresses"),
+            F.count_distinct("customer_state").alias("states"),
+        )
+        .where(F.col("addresses") > 1)
+    )
+
+
+def seller_delivery(items: DataFrame, orders: DataFrame, status: str = "delivered") -> DataFrame:
+    """Per seller: items, orders, items handed to the carrier after their shipping limit, and
+    delivered orders with those delivered after the estimate.
+
+    Items are first reduced per (seller, order), then per seller, so distinct orders need no
+    expanded aggregation and a hot seller is combined on the map side.
+    """
+    joined = items.select("order_id", "seller_id", "shipping_limit_date").join(
+        orders.select(
+            "order_id",
+            "order_status",
+            "order_delivered_carrier_date",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+        ),
+        "order_id",
+    )
+    delivered = (
+        (F.col("order_status") == status)
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    )
+    per_order = joined.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).alias("late_handover"),
+        F.max(delivered).alias("delivered"),
+        F.max(delivered & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))).alias("late"),
+    )
+    return per_order.groupBy("seller_id").agg(
+        F.sum("items").cast("bigint").alias("items"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("late_handover").cast("bigint").alias("late_handover_items"),
+        F.count_if("delivered").alias("delivered_orders"),
+        F.count_if("late").alias("late_orders"),
+    )

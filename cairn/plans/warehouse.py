@@ -141,6 +141,16 @@ def orders_by_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.orders_by_month_status(staged(spark, data_dir, ORDERS))
 
 
+def customer_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons whose accepted accounts carry more than one (zip prefix, city, state) address."""
+    return W.address_changes(staged(spark, data_dir, CUSTOMERS))
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: items and orders, late hand-overs to the carrier, late deliveries to buyers."""
+    return W.seller_delivery(staged(spark, data_dir, ORDER_ITEMS), staged(spark, data_dir, ORDERS))
+
+
 # --- statements of the same results in portable SQL ----------------------------------------
 
 _STAGED_SQL = (
@@ -243,3 +253,20 @@ ORDERS_BY_MONTH_STATUS_SQL = _STAGED_SQL + (
     "SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER) AS month, "
     "order_status, count(*) AS orders FROM o GROUP BY ALL"
 )
+CUSTOMER_ADDRESS_CHANGES_SQL = _STAGED_SQL + (
+    "SELECT customer_unique_id, count(*) AS accounts, "
+    "count(DISTINCT ROW(customer_zip_code_prefix, customer_city, customer_state)) AS addresses, "
+    "count(DISTINCT customer_state) AS states FROM c GROUP BY customer_unique_id "
+    "HAVING count(DISTINCT ROW(customer_zip_code_prefix, customer_city, customer_state)) > 1"
+)
+SELLER_DELIVERY_PERFORMANCE_SQL = _STAGED_SQL + (
+    ", j AS (SELECT i.seller_id, i.order_id, i.shipping_limit_date, o.order_status, o.order_delivered_carrier_date, "
+    "o.order_delivered_customer_date, o.order_estimated_delivery_date FROM i JOIN o ON i.order_id = o.order_id) "
+    "SELECT seller_id, count(*) AS items, count(DISTINCT order_id) AS orders, "
+    "count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date) AS late_handover_items, "
+    "count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL "
+    "AND order_estimated_delivery_date IS NOT NULL) AS delivered_orders, "
+    "count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL "
+    "AND order_estimated_delivery_date IS NOT NULL "
+    "AND order_delivered_customer_date > order_estimated_delivery_date) AS late_orders FROM j GROUP BY seller_id"
+)

@@ -15,9 +15,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed join partitions (a hot
+    # product or seller), and switch to broadcast joins when a side turns out small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (deduplicated rows, join keys) grows with the data: keep it in RocksDB on
+    # local disk, checkpointed to the shared folder, rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
