@@ -1,6 +1,6 @@
 """Strict text-to-type parsers, as JVM-side Column expressions.
 
-Spark's own casts are lenient in ways a feed contract is not: they accept ``1e2`` as a decimal,
+Spark's own casts are lenient in ways a feed's declared types are not: they accept ``1e2`` as a decimal,
 ``2021`` as a timestamp, non-ASCII digits, and zone suffixes.  Each parser here first checks the
 text against a strict pattern (surrounding blanks allowed), then casts with ``try_cast`` so that
 out-of-range values and impossible dates (February 30, month 13) become NULL.

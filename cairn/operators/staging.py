@@ -84,7 +84,7 @@ def _flag_repeated(df: DataFrame, keys: list[str], row_limit: int) -> DataFrame:
     return joined.withColumn(REPEATED_FLAG, F.coalesce(F.col(REPEATED_FLAG), F.lit(False)))
 
 
-# --- the whole staging contract of one feed -------------------------------------------------
+# --- all staging rules of one feed -------------------------------------------------
 
 
 def row_rules(feed: Feed, typed: dict[str, Column] | None = None) -> list[tuple[str, Column]]:

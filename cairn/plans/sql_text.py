@@ -2,7 +2,7 @@
 
 Each job module keeps, beside the job, a SQL constant over the raw tables (registered as views
 under their table names) that computes the same result without Spark.  These helpers spell the
-feed contract's parsing rules in plain SQL: pattern check first, then ``TRY_CAST``, with timestamp
+feeds' parsing rules in plain SQL: pattern check first, then ``TRY_CAST``, with timestamp
 text rebuilt as ``date HH:MM:SS.ffffff`` so that fractions are cut to microseconds.
 """
 

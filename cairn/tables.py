@@ -73,6 +73,7 @@ class Feed:
         return T.StructType([T.StructField(c.name, T.StringType(), True) for c in self.columns])
 
 
+# Feed files are named as the marketplace publishes them; load_raw_layer accepts other names.
 ORDERS = Feed(
     raw_name="raw_orders",
     staged_name="orders",

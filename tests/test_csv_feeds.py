@@ -27,6 +27,7 @@ def test_header_names_are_ignored_and_bom_crlf_leave_no_trace(spark, tmp_path):
 
 @pytest.mark.parametrize("line", ["1,2,3,4", "1,2"])
 def test_ragged_line_fails_a_full_read(spark, tmp_path, line):
+    # A deliberately malformed feed, made up for the test.
     f = write(tmp_path / "c.csv", f"a,b,c\n1,2,3\n{line}\n")
     with pytest.raises((Py4JJavaError, PySparkException)):
         read_raw_csv(spark, f, ["a", "b", "c"]).collect()

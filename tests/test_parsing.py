@@ -1,4 +1,4 @@
-"""Strict parsers: the feed contract's integer, decimal and timestamp rules."""
+"""Strict parsers: the feeds' integer, decimal and timestamp rules."""
 
 import datetime as dt
 from decimal import Decimal

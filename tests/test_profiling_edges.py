@@ -68,6 +68,7 @@ def test_column_profile_counts_code_points(spark):
 
 
 def test_spelling_variants(spark):
+    # Made-up addresses: one town spelt with precomposed and decomposed accents, in capitals and padded.
     df = spark.createDataFrame(
         [("SP", "s\u00e3o paulo"), ("sp ", "S\u00c3O PAULO"), ("SP", "sa\u0303o paulo"), ("SP", " sao paulo"), ("RJ", "rio")],
         "state string, city string",

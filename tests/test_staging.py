@@ -11,6 +11,7 @@ from cairn.operators.staging import StagingError, flag_rows, stage_table, write_
 from cairn.tables import CATEGORY_TRANSLATION, ORDER_ITEMS, ORDERS
 
 ITEM_COLS = ORDER_ITEMS.column_names
+# Ids and values in this module are made up for the tests, some deliberately malformed.
 A = "a" * 32
 B = "b" * 32
 

@@ -12,6 +12,7 @@ T = dt.datetime
 
 
 def test_dim_customer_picks_latest_purchase_account(spark):
+    # Accounts, persons and addresses below are made up for the test.
     customers = spark.createDataFrame(
         [
             ("c1", "p1", "01000", "são paulo", "SP"),
