@@ -1,8 +1,12 @@
 """Every job that has a SQL statement of its result must agree with it, on clean and odd tables."""
 
+import datetime
+
 import pytest
 
 from cairn.plans import integrity, profiling, staging, streams, warehouse
+from cairn.plans.sql_text import accepted_sql
+from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tests.conftest import assert_matches_sql
 
 JOBS = [
@@ -75,3 +79,19 @@ def test_job_matches_sql_on_clean_tables(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql_on_odd_tables(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+STAGE_JOBS = [
+    (staging.stage_orders, ORDERS),
+    (staging.stage_customers, CUSTOMERS),
+    (staging.stage_order_items, ORDER_ITEMS),
+    (staging.stage_products, PRODUCTS),
+    (staging.stage_category_translation, CATEGORY_TRANSLATION),
+]
+
+
+@pytest.mark.parametrize("job,feed", STAGE_JOBS, ids=[j.__name__ for j, _ in STAGE_JOBS])
+def test_staged_tables_match_sql_with_a_fixed_load_time(spark, odd, job, feed):
+    at = datetime.datetime(2026, 7, 21, 12, 30, 0)
+    sql = f"SELECT *, TIMESTAMP '2026-07-21 12:30:00' AS loaded_at FROM ({accepted_sql(feed)})"
+    assert_matches_sql(job(spark, odd, loaded_at=at), sql, odd)
