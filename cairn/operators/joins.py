@@ -1,27 +1,35 @@
 """Join helpers that keep broadcasts behind a checked size bound.
 
-A side is broadcast only after it has been materialised and its row count is known to be under
-a limit.  Beyond the limit the join stays a shuffle join, where adaptive query execution splits
-skewed partitions of the large side.
+A side is broadcast only after it has been written as a table in the shared folder and its row
+count, observed during that write, is under a limit.  Beyond the limit the join stays a shuffle
+join, where adaptive query execution splits skewed partitions of the large side.  Writing the
+side (rather than caching it) costs one job, holds no executor memory, cuts its lineage, and
+survives the loss of an executor.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.session import shared_dir
+from cairn.session import new_run_dir
+from cairn.sources.tables import write_counted
 
 # Rows a materialised side may hold and still be broadcast; a few columns of keys stay well
 # under Spark's default 8 MB broadcast threshold at this count.
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage (reliable checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize_counted(df: DataFrame, label: str = "materialized") -> tuple[DataFrame, int]:
+    """Write ``df`` as a table in the shared folder; return it read back, and its row count."""
+    path = new_run_dir(df.sparkSession, label)
+    rows = write_counted(df, path)
+    return df.sparkSession.read.parquet(path), rows
+
+
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back, cutting its lineage."""
+    return materialize_counted(df, label)[0]
 
 
 def join_checked(
@@ -33,12 +41,11 @@ def join_checked(
 ) -> DataFrame:
     """Join ``left`` with a side expected to be small, broadcasting it only if it proves small.
 
-    ``right`` is persisted and counted first (one job), so its size is measured once and the join
-    reuses the stored rows; a lost executor recomputes its part from the lineage.  Over
+    ``right`` is written once and counted in the same job; the join reads the written rows.  Over
     ``row_limit`` rows the join is planned as a normal shuffle join.
     """
-    right = right.persist(StorageLevel.MEMORY_AND_DISK)
-    if right.count() <= row_limit:
+    right, rows = materialize_counted(right, "join-side")
+    if rows <= row_limit:
         right = F.broadcast(right)
     return left.join(right, on, how)
 

@@ -20,7 +20,8 @@ _PART = "_range_part"
 def global_rank(df: DataFrame, value: str, alias: str = "rank", descending: bool = True, partitions: int | None = None) -> DataFrame:
     """Add ``alias`` = 1 + number of rows with a strictly better ``value`` (ties share a rank).
 
-    NULL values rank last.  ``df`` is checkpointed first so that both passes see the same rows.
+    NULL values rank last.  ``df`` is written to the shared folder first so that both passes see
+    the same rows.
     """
     df = materialize(df)
     spark = df.sparkSession
