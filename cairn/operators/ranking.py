@@ -1,4 +1,4 @@
-"""Distributed ranking without a single-partition window.
+"""Distributed ranking and previous-row lookups without a single-task window.
 
 ``rank() OVER (ORDER BY x DESC)`` with no partition moves every row into one task.  Here rows are
 range-partitioned on the ranking value instead: equal values always land in the same partition,
@@ -41,3 +41,54 @@ def global_rank(df: DataFrame, value: str, alias: str = "rank", descending: bool
         .withColumn(alias, (F.col("_offset") + F.col("_local_rank")).cast("int"))
         .drop(_PART, "_local_rank", "_offset")
     )
+
+
+def previous_in_group(
+    df: DataFrame,
+    group: str,
+    order: list[str],
+    carry: list[str],
+    prefix: str = "previous_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add, for each row, the ``carry`` columns of the row before it in its group (NULL for the first).
+
+    ``LAG(...) OVER (PARTITION BY group ORDER BY order)`` puts a whole group into one task.  Here
+    rows are range-partitioned on ``(group, *order)``, so a group too large for one task is cut
+    across several partitions.  Inside a partition the previous row is found with a window on
+    (partition, group); the first row of a group in a partition takes the last row of the nearest
+    earlier non-empty partition when that row belongs to the same group.  The table of last rows
+    has one row per partition and is broadcast.  ``order`` should make rows of a group distinct.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    ranged = materialize(
+        materialize(df).repartitionByRange(n, *[F.asc_nulls_first(k) for k in keys]).withColumn(
+            _PART, F.spark_partition_id()
+        )
+    )
+    last_row = F.struct(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"_c{j}") for j, c in enumerate(carry)],
+    )
+    last_rows = ranged.groupBy(_PART).agg(F.max(last_row).alias("_last"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    boundary = last_rows.select(_PART, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    local = Window.partitionBy(_PART, group).orderBy(*[F.asc_nulls_first(k) for k in order])
+    with_local = ranged.withColumn("_first_here", F.row_number().over(local) == 1).withColumns(
+        {f"_lag_{c}": F.lag(c).over(local) for c in carry}
+    )
+    joined = with_local.join(F.broadcast(boundary), _PART, "left")
+    from_before = F.col("_first_here") & F.col("_before").isNotNull() & (
+        F.col("_before._k0").eqNullSafe(F.col(group))
+    )
+    return joined.select(
+        *df.columns,
+        *[
+            F.when(F.col("_first_here"), F.when(from_before, F.col(f"_before._c{j}")))
+            .otherwise(F.col(f"_lag_{c}"))
+            .alias(prefix + c)
+            for j, c in enumerate(carry)
+        ],
+    )

@@ -372,3 +372,38 @@ def seller_delivery(items: DataFrame, orders: DataFrame, status: str = "delivere
         F.count_if("delivered").alias("delivered_orders"),
         F.count_if("late").alias("late_orders"),
     )
+
+
+def purchase_intervals(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase month: orders that follow an earlier order of the same person, and the days
+    since that earlier order (mean, least, greatest).
+
+    Orders of accepted accounts are ordered per person by purchase time (then order id); the
+    previous order comes from a range-partitioned lookup, so a person with very many orders is
+    spread over several tasks.
+    """
+    from cairn.operators.ranking import previous_in_group
+
+    personal = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id"
+    ).select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    with_previous = previous_in_group(
+        personal, "customer_unique_id", ["order_purchase_timestamp", "order_id"], ["order_purchase_timestamp"]
+    )
+    days = (
+        F.expr("timestampdiff(MICROSECOND, previous_order_purchase_timestamp, order_purchase_timestamp)")
+        / F.lit(86_400_000_000.0)
+    )
+    repeats = with_previous.where(F.col("previous_order_purchase_timestamp").isNotNull()).select(
+        F.year("order_purchase_timestamp").alias("year"),
+        F.month("order_purchase_timestamp").alias("month"),
+        "customer_unique_id",
+        days.alias("days"),
+    )
+    return repeats.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("repeat_orders"),
+        F.count_distinct("customer_unique_id").alias("persons"),
+        F.avg("days").alias("mean_days_since_previous"),
+        F.min("days").alias("min_days_since_previous"),
+        F.max("days").alias("max_days_since_previous"),
+    )

@@ -151,6 +151,11 @@ def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return W.seller_delivery(staged(spark, data_dir, ORDER_ITEMS), staged(spark, data_dir, ORDERS))
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month: repeat orders, their persons, and days since each person's previous order."""
+    return W.purchase_intervals(staged(spark, data_dir, ORDERS), staged(spark, data_dir, CUSTOMERS))
+
+
 # --- statements of the same results in portable SQL ----------------------------------------
 
 _STAGED_SQL = (
@@ -270,3 +275,14 @@ SELLER_DELIVERY_PERFORMANCE_SQL = _STAGED_SQL + (
     "AND order_estimated_delivery_date IS NOT NULL "
     "AND order_delivered_customer_date > order_estimated_delivery_date) AS late_orders FROM j GROUP BY seller_id"
 )
+REPEAT_PURCHASE_INTERVAL_SQL = _STAGED_SQL + (
+    ", po AS (SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp FROM o "
+    "JOIN c ON o.customer_id = c.customer_id), "
+    "lagged AS (SELECT *, lag(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id "
+    "ORDER BY order_purchase_timestamp, order_id) AS prev FROM po), "
+    "r AS (SELECT customer_unique_id, order_purchase_timestamp AS ts, "
+    "(epoch_us(order_purchase_timestamp) - epoch_us(prev)) / 86400000000.0 AS days FROM lagged WHERE prev IS NOT NULL) "
+    "SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS repeat_orders, "
+    "count(DISTINCT customer_unique_id) AS persons, avg(days)::DOUBLE AS mean_days_since_previous, "
+    "min(days)::DOUBLE AS min_days_since_previous, max(days)::DOUBLE AS max_days_since_previous FROM r GROUP BY ALL"
+)

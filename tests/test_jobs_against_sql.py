@@ -64,6 +64,7 @@ JOBS = [
     (warehouse.orders_by_month_status, warehouse.ORDERS_BY_MONTH_STATUS_SQL),
     (warehouse.customer_address_changes, warehouse.CUSTOMER_ADDRESS_CHANGES_SQL),
     (warehouse.seller_delivery_performance, warehouse.SELLER_DELIVERY_PERFORMANCE_SQL),
+    (warehouse.repeat_purchase_interval, warehouse.REPEAT_PURCHASE_INTERVAL_SQL),
     (streams.stream_validate_order_items, streams.STREAM_VALIDATE_ORDER_ITEMS_SQL),
     (streams.stream_daily_item_revenue, streams.STREAM_DAILY_ITEM_REVENUE_SQL),
     (streams.stream_order_status_counts, streams.STREAM_ORDER_STATUS_COUNTS_SQL),

@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cairn.operators.ranking import global_rank
+from cairn.operators.ranking import global_rank, previous_in_group
 
 
 def brute_rank(values):
@@ -30,3 +30,29 @@ def test_rank_with_one_value_for_a_third_of_rows(spark):
     df = spark.createDataFrame(list(enumerate(values)), "id int, v int")
     got = {r.id: r.rank for r in global_rank(df, "v", "rank", partitions=5).collect()}
     assert [got[i] for i in range(len(values))] == brute_rank(values)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 50)), min_size=1, max_size=60))
+def test_previous_in_group_matches_brute_force(spark, pairs):
+    rows = [(i, g, t) for i, (g, t) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "id int, g string, t int")
+    got = {r.id: r.previous_t for r in previous_in_group(df, "g", ["t", "id"], ["t"], partitions=4).collect()}
+    expected = {}
+    for g in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        for before, row in zip([None, *seq], seq):
+            expected[row[0]] = None if before is None else before[2]
+    assert got == expected
+
+
+def test_previous_in_group_with_one_group_holding_most_rows(spark):
+    rows = [(i, "hot" if i % 3 else f"g{i}", i * 7 % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, g string, t int")
+    got = {r.id: r.previous_t for r in previous_in_group(df, "g", ["t", "id"], ["t"], partitions=6).collect()}
+    expected = {}
+    for g in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        for before, row in zip([None, *seq], seq):
+            expected[row[0]] = None if before is None else before[2]
+    assert got == expected
