@@ -16,6 +16,18 @@ from cairn.operators.joins import join_checked
 from cairn.operators.ranking import global_rank
 
 UNKNOWN = "unknown"
+MICROS_PER_DAY = 86_400_000_000.0
+
+
+def mean_days(micros: str) -> Column:
+    """Mean of a microsecond duration column, in days with fractions.
+
+    The durations are summed exactly as decimals (a 64-bit sum of microseconds overflows over
+    billions of rows) and divided once, so the result does not depend on how rows are split
+    across tasks.
+    """
+    exact = F.sum(F.col(micros).cast("decimal(38,0)"))
+    return exact.cast("double") / F.count(micros) / F.lit(MICROS_PER_DAY)
 
 
 def default_category(products: DataFrame, label: str | None = UNKNOWN, col: str = "product_category_name") -> DataFrame:
@@ -295,17 +307,14 @@ def delivery_delay(orders: DataFrame, customers: DataFrame, status: str = "deliv
     ).select(
         "customer_id",
         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
-        (
-            F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, order_delivered_customer_date)")
-            / F.lit(86_400_000_000.0)
-        ).alias("_days"),
+        F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, order_delivered_customer_date)").alias("_micros"),
     )
     joined = delivered.join(customers.select("customer_id", "customer_state"), "customer_id")
     return joined.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if("_late").alias("late_orders"),
         (F.count_if("_late") / F.count(F.lit(1))).alias("late_share"),
-        F.avg("_days").alias("mean_delivery_days"),
+        mean_days("_micros").alias("mean_delivery_days"),
     )
 
 
@@ -390,20 +399,17 @@ def purchase_intervals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     with_previous = previous_in_group(
         personal, "customer_unique_id", ["order_purchase_timestamp", "order_id"], ["order_purchase_timestamp"]
     )
-    days = (
-        F.expr("timestampdiff(MICROSECOND, previous_order_purchase_timestamp, order_purchase_timestamp)")
-        / F.lit(86_400_000_000.0)
-    )
+    micros = F.expr("timestampdiff(MICROSECOND, previous_order_purchase_timestamp, order_purchase_timestamp)")
     repeats = with_previous.where(F.col("previous_order_purchase_timestamp").isNotNull()).select(
         F.year("order_purchase_timestamp").alias("year"),
         F.month("order_purchase_timestamp").alias("month"),
         "customer_unique_id",
-        days.alias("days"),
+        micros.alias("_micros"),
     )
     return repeats.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("repeat_orders"),
         F.count_distinct("customer_unique_id").alias("persons"),
-        F.avg("days").alias("mean_days_since_previous"),
-        F.min("days").alias("min_days_since_previous"),
-        F.max("days").alias("max_days_since_previous"),
+        mean_days("_micros").alias("mean_days_since_previous"),
+        (F.min("_micros") / F.lit(MICROS_PER_DAY)).alias("min_days_since_previous"),
+        (F.max("_micros") / F.lit(MICROS_PER_DAY)).alias("max_days_since_previous"),
     )

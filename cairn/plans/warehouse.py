@@ -247,11 +247,12 @@ CUSTOMER_ORDER_HISTORY_SQL = _STAGED_SQL + (
 )
 DELIVERY_DELAY_BY_STATE_SQL = _STAGED_SQL + (
     ", dd AS (SELECT c.customer_state, o.order_delivered_customer_date > o.order_estimated_delivery_date AS late, "
-    "(epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0 AS days "
+    "epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp) AS micros "
     "FROM o JOIN c ON o.customer_id = c.customer_id WHERE o.order_status = 'delivered' "
     "AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL) "
     "SELECT customer_state, count(*) AS delivered_orders, count(*) FILTER (WHERE late) AS late_orders, "
-    "CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share, avg(days)::DOUBLE AS mean_delivery_days "
+    "CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share, "
+    "CAST(sum(CAST(micros AS DECIMAL(38,0))) AS DOUBLE) / count(micros) / 86400000000.0 AS mean_delivery_days "
     "FROM dd GROUP BY customer_state"
 )
 ORDERS_BY_MONTH_STATUS_SQL = _STAGED_SQL + (
@@ -281,8 +282,10 @@ REPEAT_PURCHASE_INTERVAL_SQL = _STAGED_SQL + (
     "lagged AS (SELECT *, lag(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id "
     "ORDER BY order_purchase_timestamp, order_id) AS prev FROM po), "
     "r AS (SELECT customer_unique_id, order_purchase_timestamp AS ts, "
-    "(epoch_us(order_purchase_timestamp) - epoch_us(prev)) / 86400000000.0 AS days FROM lagged WHERE prev IS NOT NULL) "
+    "epoch_us(order_purchase_timestamp) - epoch_us(prev) AS micros FROM lagged WHERE prev IS NOT NULL) "
     "SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS repeat_orders, "
-    "count(DISTINCT customer_unique_id) AS persons, avg(days)::DOUBLE AS mean_days_since_previous, "
-    "min(days)::DOUBLE AS min_days_since_previous, max(days)::DOUBLE AS max_days_since_previous FROM r GROUP BY ALL"
+    "count(DISTINCT customer_unique_id) AS persons, "
+    "CAST(sum(CAST(micros AS DECIMAL(38,0))) AS DOUBLE) / count(micros) / 86400000000.0 AS mean_days_since_previous, "
+    "min(micros) / 86400000000.0 AS min_days_since_previous, max(micros) / 86400000000.0 AS max_days_since_previous "
+    "FROM r GROUP BY ALL"
 )
