@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairn.operators import warehouse as W
 from cairn.plans.staging import stage_feeds
 from cairn.sources.csv_feeds import load_raw_layer
-from cairn.sources.tables import read_table, replace_table, table_path
+from cairn.sources.tables import read_table, replace_table, table_path, write_counted
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 
@@ -29,7 +29,8 @@ def build_warehouse(
     """Run the flow into ``warehouse_dir``; returns ``(layer, table_name, rows)`` per written table.
 
     Layers: ``raw`` (feeds as text), ``stg`` and ``quarantine`` (staged and rejected rows) and
-    ``dwh`` (``dim_customer``, ``dim_product``, ``dim_date``, ``fact_sales``).
+    ``dwh`` (``dim_customer``, ``dim_product``, ``dim_date``, and ``fact_sales`` partitioned by
+    purchase month).
     """
     loaded = load_raw_layer(spark, feed_dir, warehouse_dir, FEEDS, file_names).collect()
     raw_dir = table_path(warehouse_dir, "raw", "")
@@ -43,10 +44,12 @@ def build_warehouse(
         "dim_customer": W.dim_customer(customers, orders),
         "dim_product": W.dim_product(stg(PRODUCTS), stg(CATEGORY_TRANSLATION)),
         "dim_date": W.dim_date([F.col("order_purchase_timestamp"), F.col("shipping_limit_date")], orders, items),
-        "fact_sales": W.fact_sales(items, orders, customers),
     }
+    fact = W.with_purchase_month(W.fact_sales(items, orders, customers))
     rows = [("raw", r.table_name, r.rows) for r in loaded]
     rows += [("stg", f.staged_name, a) for f, (a, _) in zip(FEEDS, staged_counts)]
     rows += [("quarantine", f.staged_name, r) for f, (_, r) in zip(FEEDS, staged_counts)]
     rows += [("dwh", name, replace_table(df, warehouse_dir, "dwh", name)) for name, df in dims.items()]
+    fact_path = table_path(warehouse_dir, "dwh", "fact_sales")
+    rows.append(("dwh", "fact_sales", write_counted(fact, fact_path, partition_by=["purchase_month"])))
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

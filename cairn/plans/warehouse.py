@@ -22,14 +22,21 @@ def staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return accepted(read_raw(spark, data_dir, feed), feed)
 
 
-def _write(spark: SparkSession, df: DataFrame, warehouse_dir: str | None, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def _write(
+    spark: SparkSession,
+    df: DataFrame,
+    warehouse_dir: str | None,
+    name: str,
+    partition_by: list[str] | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
     root = warehouse_dir or new_run_dir(spark, name)
     path = f"{root.rstrip('/')}/dwh/{name}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.parquet(path).select(*(columns or df.columns))
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +72,12 @@ def build_dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Sales fact at item grain: accepted items of accepted orders of accepted accounts."""
-    return _write(spark, fact_rows(spark, data_dir), warehouse_dir, "fact_sales")
+    """Sales fact at item grain: accepted items of accepted orders of accepted accounts.
+
+    Stored partitioned by purchase month (``purchase_month=yyyymm`` folders).
+    """
+    fact = W.with_purchase_month(fact_rows(spark, data_dir))
+    return _write(spark, fact, warehouse_dir, "fact_sales", ["purchase_month"], W.FACT_COLUMNS)
 
 
 def reconcile_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:

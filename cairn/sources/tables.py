@@ -31,12 +31,15 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(table_path(root, layer, name))
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write itself.
 
     The count is an observed metric of the write job, so no second pass over the data or the
     written files is needed.
     """
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return int(seen.get["rows"])
