@@ -1,10 +1,10 @@
 """Join helpers that keep broadcasts behind a checked size bound.
 
-A side is broadcast only after it has been written as a table in the shared folder and its row
-count, observed during that write, is under a limit.  Beyond the limit the join stays a shuffle
-join, where adaptive query execution splits skewed partitions of the large side.  Writing the
-side (rather than caching it) costs one job, holds no executor memory, cuts its lineage, and
-survives the loss of an executor.
+A side expected to be small (the set of repeated keys, a lookup, a calendar) is fetched with a
+row limit one above the bound.  If it fits, those rows become a local table in the plan and are
+broadcast: one job, nothing cached on executors, nothing lost with an executor.  If it does not
+fit, the join stays a shuffle join on the original side, where adaptive query execution splits
+skewed partitions of the large side.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cairn.session import new_run_dir
 from cairn.sources.tables import write_counted
 
-# Rows a materialised side may hold and still be broadcast; a few columns of keys stay well
-# under Spark's default 8 MB broadcast threshold at this count.
-BROADCAST_ROW_LIMIT = 200_000
+# Rows a small side may hold and still be broadcast: a few short key columns stay within a few
+# megabytes at this count, well under what the driver and each executor can hold.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def materialize_counted(df: DataFrame, label: str = "materialized") -> tuple[DataFrame, int]:
@@ -41,12 +41,13 @@ def join_checked(
 ) -> DataFrame:
     """Join ``left`` with a side expected to be small, broadcasting it only if it proves small.
 
-    ``right`` is written once and counted in the same job; the join reads the written rows.  Over
-    ``row_limit`` rows the join is planned as a normal shuffle join.
+    At most ``row_limit + 1`` rows of ``right`` are fetched (one job).  Within the bound they are
+    joined as a broadcast local table; over it the join is planned as a normal shuffle join.
     """
-    right, rows = materialize_counted(right, "join-side")
-    if rows <= row_limit:
-        right = F.broadcast(right)
+    head = right.limit(row_limit + 1).collect()
+    if len(head) <= row_limit:
+        small = left.sparkSession.createDataFrame(head, right.schema)
+        return left.join(F.broadcast(small), on, how)
     return left.join(right, on, how)
 
 
