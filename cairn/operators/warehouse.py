@@ -228,6 +228,15 @@ def sales_summary(fact: DataFrame, by: list[str], distinct_customers: bool = Fal
     return fact.groupBy(*by).agg(*aggs)
 
 
+def sales_by_geography(fact: DataFrame, level: str = "state") -> DataFrame:
+    """Sales per customer state (``level='state'``) or per state and city (``level='city'``).
+
+    City names repeat across states, so cities are always grouped within their state.
+    """
+    by = {"state": ["customer_state"], "city": ["customer_state", "customer_city"]}[level]
+    return sales_summary(fact, by)
+
+
 def with_english_category(fact: DataFrame, products: DataFrame, label: str = UNKNOWN) -> DataFrame:
     """Attach ``product_category_name_english`` from the product dimension; unknown products get ``label``.
 

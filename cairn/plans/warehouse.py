@@ -96,12 +96,12 @@ def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, distinct orders, revenue and freight per customer state."""
-    return W.sales_summary(fact_rows(spark, data_dir), ["customer_state"])
+    return W.sales_by_geography(fact_rows(spark, data_dir), "state")
 
 
 def sales_by_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, distinct orders, revenue and freight per state and city."""
-    return W.sales_summary(fact_rows(spark, data_dir), ["customer_state", "customer_city"])
+    return W.sales_by_geography(fact_rows(spark, data_dir), "city")
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,30 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = flag_rows(raw.coalesce(1), ORDERS).select("order_id", F.array_join("rules", ",")).collect()
     many = flag_rows(raw.repartition(7), ORDERS).select("order_id", F.array_join("rules", ",")).collect()
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+def test_single_rule_operators(spark):
+    from cairn.operators.staging import (
+        cast_columns,
+        check_not_null,
+        check_predicates,
+        check_primary_key,
+        check_width,
+        rename_columns,
+        stamp_loaded_at,
+    )
+
+    raw = spark.createDataFrame(
+        [("1", "SP", "1.00"), ("01", "XXX", "0.004"), (None, None, None), ("2", "RJ", "-1")],
+        "k string, state string, price string",
+    )
+    typed = cast_columns(raw, {"k": "smallint", "price": "decimal"})
+    assert [(r.k, r.price) for r in typed.collect()] == [(1, 1), (1, 0), (None, None), (2, -1)]
+    assert rename_columns(raw, {"state": "customer_state"}).columns == ["k", "customer_state", "price"]
+    assert [(r.state, r.rules) for r in check_width(raw, {"state": 2}).collect()] == [("XXX", ["width:state"])]
+    assert [r.rules for r in check_not_null(raw, ["k", "state"]).collect()] == [["not_null:k", "not_null:state"]]
+    broken = check_predicates(typed, {"check:price": F.col("price") > 0})
+    assert sorted(r.k for r in broken.collect()) == [1, 2]
+    assert sorted(r.k for r in check_primary_key(typed, ["k"]).collect()) == [1, 1]
+    stamped = stamp_loaded_at(raw, dt.datetime(2026, 1, 2, 3, 4, 5)).select("loaded_at").distinct().collect()
+    assert [r.loaded_at for r in stamped] == [dt.datetime(2026, 1, 2, 3, 4, 5)]
