@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cairn.functions.parsing import fails_to_parse, parse_as
 from cairn.operators.joins import repeated_keys
 from cairn.operators.staging import RULES, flag_rows, stage_table, write_staged
-from cairn.plans.sql_text import flagged_sql, key_sql, parse_sql, rule_conditions_sql
+from cairn.plans.sql_text import flagged_sql, key_sql, parse_sql
 from cairn.session import new_run_dir, run_timestamp
 from cairn.sources.tables import read_raw, table_path
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
@@ -271,6 +271,3 @@ ITEM_CHECK_VIOLATIONS_SQL = (
     f"count(*) FILTER (WHERE {parse_sql('freight_value', 'decimal')} < 0) AS freight_negative "
     f"FROM raw_order_items"
 )
-
-# Rule conditions are re-exported for tests that check single rules.
-RULE_CONDITIONS_SQL = {f.staged_name: rule_conditions_sql(f) for f in FEEDS}

@@ -1,6 +1,5 @@
 """Profiles and audits on rows built here: NULL keys, repeats, casts, empty tables."""
 
-from pyspark.sql import functions as F
 
 from cairn.operators import integrity as I
 from cairn.operators import profiling as P
