@@ -135,3 +135,16 @@ def test_single_rule_operators(spark):
     assert sorted(r.k for r in check_primary_key(typed, ["k"]).collect()) == [1, 1]
     stamped = stamp_loaded_at(raw, dt.datetime(2026, 1, 2, 3, 4, 5)).select("loaded_at").distinct().collect()
     assert [r.loaded_at for r in stamped] == [dt.datetime(2026, 1, 2, 3, 4, 5)]
+
+
+def test_layer_fail_mode_writes_nothing_and_keeps_old_tables(spark, sf001, odd, tmp_path):
+    from cairn.plans.staging import stage_feeds
+    from cairn.tables import FEEDS
+
+    root = str(tmp_path / "wh")
+    _, first = stage_feeds(spark, sf001, FEEDS, root, "quarantine")
+    before = {f.staged_name: spark.read.parquet(f"{root}/stg/{f.staged_name}").count() for f in FEEDS}
+    with pytest.raises(StagingError):
+        stage_feeds(spark, odd, FEEDS, root, "fail")
+    after = {f.staged_name: spark.read.parquet(f"{root}/stg/{f.staged_name}").count() for f in FEEDS}
+    assert before == after == {f.staged_name: a for f, (a, _) in zip(FEEDS, first)}
