@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.parsing import parse_as
 from cairn.operators.joins import BROADCAST_ROW_LIMIT, join_checked, repeated_keys
-from cairn.session import run_timestamp
+from cairn.session import run_side_by_side, run_timestamp
 from cairn.sources.tables import write_counted
 from cairn.tables import Feed
 
@@ -203,11 +203,14 @@ def write_staged(
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     if on_error == "fail":
-        bad = {t.feed.staged_name: t.rejected.count() for t in tables}
+        rejected = run_side_by_side([t.rejected.count for t in tables])
+        bad = {t.feed.staged_name: n for t, n in zip(tables, rejected)}
         bad = {name: n for name, n in bad.items() if n}
         if bad:
             raise StagingError(f"rows break staging rules: {bad}")
-    counts = []
-    for t, staged_path, quarantine_path in zip(tables, staged_paths, quarantine_paths):
-        counts.append((write_counted(t.accepted, staged_path), write_counted(t.rejected, quarantine_path)))
-    return counts
+    return run_side_by_side(
+        [
+            lambda t=t, sp=sp, qp=qp: (write_counted(t.accepted, sp), write_counted(t.rejected, qp))
+            for t, sp, qp in zip(tables, staged_paths, quarantine_paths)
+        ]
+    )

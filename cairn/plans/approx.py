@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import sketches as S
 from cairn.operators import warehouse as W
-from cairn.plans.warehouse import fact_rows, product_dimension
+from cairn.plans.warehouse import fact_and_products
 from cairn.sources.tables import read_raw
 from cairn.tables import CUSTOMERS, ORDER_ITEMS
 
@@ -37,7 +37,7 @@ def approx_customers_key_overview(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per English category: exact items and the median, 90th and 99th percentile price."""
-    fact = W.with_english_category(fact_rows(spark, data_dir), product_dimension(spark, data_dir))
+    fact = W.with_english_category(*fact_and_products(spark, data_dir))
     return S.approx_quantiles_by_group(
         fact, "product_category_name_english", "price", {"price_p50": 0.5, "price_p90": 0.9, "price_p99": 0.99}
     )

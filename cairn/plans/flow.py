@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import warehouse as W
 from cairn.plans.staging import stage_feeds
+from cairn.session import run_side_by_side
 from cairn.sources.csv_feeds import load_raw_layer
 from cairn.sources.tables import read_table, replace_table, table_path, write_counted
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -49,7 +50,9 @@ def build_warehouse(
     rows = [("raw", r.table_name, r.rows) for r in loaded]
     rows += [("stg", f.staged_name, a) for f, (a, _) in zip(FEEDS, staged_counts)]
     rows += [("quarantine", f.staged_name, r) for f, (_, r) in zip(FEEDS, staged_counts)]
-    rows += [("dwh", name, replace_table(df, warehouse_dir, "dwh", name)) for name, df in dims.items()]
     fact_path = table_path(warehouse_dir, "dwh", "fact_sales")
-    rows.append(("dwh", "fact_sales", write_counted(fact, fact_path, partition_by=["purchase_month"])))
+    writes = [lambda n=n, d=d: replace_table(d, warehouse_dir, "dwh", n) for n, d in dims.items()]
+    writes.append(lambda: write_counted(fact, fact_path, partition_by=["purchase_month"]))
+    counts = run_side_by_side(writes)
+    rows += [("dwh", name, n) for name, n in zip([*dims, "fact_sales"], counts)]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

@@ -16,7 +16,7 @@ from cairn.functions.parsing import fails_to_parse, parse_as
 from cairn.operators.joins import repeated_keys
 from cairn.operators.staging import RULES, flag_rows, stage_table, write_staged
 from cairn.plans.sql_text import flagged_sql, key_sql, parse_sql
-from cairn.session import new_run_dir, run_timestamp
+from cairn.session import new_run_dir, run_side_by_side, run_timestamp
 from cairn.sources.tables import read_raw, table_path
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 
@@ -43,7 +43,7 @@ def stage_feeds(
     """
     root = warehouse_dir or new_run_dir(spark, "stage")
     at = run_timestamp(loaded_at)
-    tables = [stage_table(read_raw(spark, data_dir, f), f, at) for f in feeds]
+    tables = run_side_by_side([lambda f=f: stage_table(read_raw(spark, data_dir, f), f, at) for f in feeds])
     counts = write_staged(
         tables,
         [table_path(root, "stg", f.staged_name) for f in feeds],
@@ -119,9 +119,9 @@ def stage_layer(spark, data_dir, warehouse_dir=None, on_error="quarantine", load
 
 def quarantine_summary_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows rejected per staged table and rule; a row breaking three rules counts under each."""
+    flagged_feeds = run_side_by_side([lambda f=f: flag_rows(read_raw(spark, data_dir, f), f) for f in FEEDS])
     parts = []
-    for feed in FEEDS:
-        flagged = flag_rows(read_raw(spark, data_dir, feed), feed)
+    for feed, flagged in zip(FEEDS, flagged_feeds):
         parts.append(
             flagged.select(F.explode(RULES).alias("rule"))
             .groupBy("rule")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cairn.operators import warehouse as W
 from cairn.operators.staging import accepted
 from cairn.plans.sql_text import accepted_sql, date_key_sql
-from cairn.session import new_run_dir
+from cairn.session import new_run_dir, run_side_by_side
 from cairn.sources.tables import read_raw
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 
@@ -22,6 +22,11 @@ def staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return accepted(read_raw(spark, data_dir, feed), feed)
 
 
+def staged_many(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """Accepted rows of several feeds; their repeated-key checks run side by side."""
+    return run_side_by_side([lambda f=f: staged(spark, data_dir, f) for f in feeds])
+
+
 def _write(
     spark: SparkSession,
     df: DataFrame,
@@ -41,18 +46,24 @@ def _write(
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-grain sales fact, lazily, from the raw tables."""
-    return W.fact_sales(
-        staged(spark, data_dir, ORDER_ITEMS), staged(spark, data_dir, ORDERS), staged(spark, data_dir, CUSTOMERS)
-    )
+    return W.fact_sales(*staged_many(spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.dim_product(staged(spark, data_dir, PRODUCTS), staged(spark, data_dir, CATEGORY_TRANSLATION))
+    return W.dim_product(*staged_many(spark, data_dir, PRODUCTS, CATEGORY_TRANSLATION))
+
+
+def fact_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The sales fact and the product dimension, lazily, with all five feeds staged side by side."""
+    items, orders, customers, products, translations = staged_many(
+        spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS, CATEGORY_TRANSLATION
+    )
+    return W.fact_sales(items, orders, customers), W.dim_product(products, translations)
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customer dimension: one row per person, address of the account of their latest purchase."""
-    dim = W.dim_customer(staged(spark, data_dir, CUSTOMERS), staged(spark, data_dir, ORDERS))
+    dim = W.dim_customer(*staged_many(spark, data_dir, CUSTOMERS, ORDERS))
     return _write(spark, dim, warehouse_dir, "dim_customer")
 
 
@@ -60,8 +71,7 @@ def build_dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Calendar from the first purchase to the last purchase or shipping limit, without gaps."""
     dim = W.dim_date(
         [F.col("order_purchase_timestamp"), F.col("shipping_limit_date")],
-        staged(spark, data_dir, ORDERS),
-        staged(spark, data_dir, ORDER_ITEMS),
+        *staged_many(spark, data_dir, ORDERS, ORDER_ITEMS),
     )
     return _write(spark, dim, warehouse_dir, "dim_date")
 
@@ -82,16 +92,16 @@ def build_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def reconcile_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: accepted orders, orders in the fact, orders without items, items, fact rows."""
-    orders, items = staged(spark, data_dir, ORDERS), staged(spark, data_dir, ORDER_ITEMS)
-    fact = W.fact_sales(items, orders, staged(spark, data_dir, CUSTOMERS))
+    orders, items, customers = staged_many(spark, data_dir, ORDERS, ORDER_ITEMS, CUSTOMERS)
+    fact = W.fact_sales(items, orders, customers)
     return W.reconcile_fact(orders, items, fact)
 
 
 def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose shipping-limit day falls outside a calendar built from purchase dates."""
-    orders = staged(spark, data_dir, ORDERS)
+    orders, items = staged_many(spark, data_dir, ORDERS, ORDER_ITEMS)
     calendar = W.calendar_between(orders.select(F.to_date("order_purchase_timestamp").alias("date")))
-    return W.date_coverage(staged(spark, data_dir, ORDER_ITEMS), "shipping_limit_date", calendar)
+    return W.date_coverage(items, "shipping_limit_date", calendar)
 
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +127,7 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, distinct orders, revenue and freight per English product category."""
-    fact = W.with_english_category(fact_rows(spark, data_dir), product_dimension(spark, data_dir))
+    fact = W.with_english_category(*fact_and_products(spark, data_dir))
     return W.sales_summary(fact, ["product_category_name_english"])
 
 
@@ -128,13 +138,13 @@ def seller_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products by revenue within each English category."""
-    fact = W.with_english_category(fact_rows(spark, data_dir), product_dimension(spark, data_dir))
+    fact = W.with_english_category(*fact_and_products(spark, data_dir))
     return W.top_products_by_category(fact, 3)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted order with accepted items: item count, goods value, freight and total."""
-    return W.order_totals(staged(spark, data_dir, ORDERS), staged(spark, data_dir, ORDER_ITEMS))
+    return W.order_totals(*staged_many(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +154,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_delay_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: delivered orders, late deliveries, late share and mean delivery days."""
-    return W.delivery_delay(staged(spark, data_dir, ORDERS), staged(spark, data_dir, CUSTOMERS))
+    return W.delivery_delay(*staged_many(spark, data_dir, ORDERS, CUSTOMERS))
 
 
 def orders_by_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +169,12 @@ def customer_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: items and orders, late hand-overs to the carrier, late deliveries to buyers."""
-    return W.seller_delivery(staged(spark, data_dir, ORDER_ITEMS), staged(spark, data_dir, ORDERS))
+    return W.seller_delivery(*staged_many(spark, data_dir, ORDER_ITEMS, ORDERS))
 
 
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase month: repeat orders, their persons, and days since each person's previous order."""
-    return W.purchase_intervals(staged(spark, data_dir, ORDERS), staged(spark, data_dir, CUSTOMERS))
+    return W.purchase_intervals(*staged_many(spark, data_dir, ORDERS, CUSTOMERS))
 
 
 # --- statements of the same results in portable SQL ----------------------------------------

@@ -73,3 +73,18 @@ def run_timestamp(at: datetime | None = None) -> Column:
     elif at.tzinfo is not None:
         at = at.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(at.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
+def run_side_by_side(actions: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions from a small thread pool; results in the given order.
+
+    Each action submits its own jobs; Spark runs jobs from several threads at once, so small
+    tables stop waiting on each other.  The first failure is raised after all actions finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

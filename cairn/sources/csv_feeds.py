@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.session import run_side_by_side
 from cairn.sources.tables import replace_table
 from cairn.tables import FEEDS, Feed
 
@@ -74,9 +75,10 @@ def load_raw_layer(
     a stop part-way, leaves exactly one copy of each file.  ``file_names`` maps raw table names to
     file names when the folder does not use the feeds' usual names.
     """
-    rows = []
-    for feed in feeds:
+    def land(feed: Feed) -> tuple[str, int]:
         name = (file_names or {}).get(feed.raw_name, feed.file_name)
         df = read_raw_csv(spark, f"{feed_dir.rstrip('/')}/{name}", feed.column_names)
-        rows.append((feed.raw_name, replace_table(df, warehouse_root, "raw", f"{feed.raw_name}.parquet")))
+        return feed.raw_name, replace_table(df, warehouse_root, "raw", f"{feed.raw_name}.parquet")
+
+    rows = run_side_by_side([lambda f=f: land(f) for f in feeds])
     return spark.createDataFrame(rows, "table_name string, rows bigint")
