@@ -208,9 +208,9 @@ def write_staged(
         bad = {name: n for name, n in bad.items() if n}
         if bad:
             raise StagingError(f"rows break staging rules: {bad}")
-    return run_side_by_side(
-        [
-            lambda t=t, sp=sp, qp=qp: (write_counted(t.accepted, sp), write_counted(t.rejected, qp))
-            for t, sp, qp in zip(tables, staged_paths, quarantine_paths)
-        ]
-    )
+    writes = []
+    for t, staged_path, quarantine_path in zip(tables, staged_paths, quarantine_paths):
+        writes.append(lambda df=t.accepted, path=staged_path: write_counted(df, path))
+        writes.append(lambda df=t.rejected, path=quarantine_path: write_counted(df, path))
+    counts = run_side_by_side(writes)
+    return list(zip(counts[0::2], counts[1::2]))
