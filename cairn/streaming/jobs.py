@@ -28,12 +28,23 @@ from cairn.sources.csv_feeds import _CORRUPT, _schema, csv_options
 from cairn.tables import ORDER_ITEMS, Feed
 
 
-def _run(writer, processing_time: str | None, timeout_s: float | None = None):
+def _start(writer, processing_time: str | None):
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
+    return writer.start()
+
+
+def _run(writer, processing_time: str | None):
+    """Start one query; with ``availableNow`` wait until it has processed everything present."""
+    return _run_together([writer], processing_time)[0]
+
+
+def _run_together(writers: list, processing_time: str | None) -> list:
+    """Start independent queries at once; with ``availableNow`` wait for all of them."""
+    queries = [_start(w, processing_time) for w in writers]
     if not processing_time:
-        query.awaitTermination(timeout_s)
-    return query
+        for q in queries:
+            q.awaitTermination()
+    return queries
 
 
 def read_csv_stream(spark: SparkSession, source_dir: str, feed: Feed, file_glob: str = "*.csv") -> DataFrame:
@@ -87,16 +98,15 @@ def validate_items(
     )
     good = accepted_rows(good, ORDER_ITEMS)
     bad = rejected_rows(flagged, ORDER_ITEMS)
-    good_query = _run(
+    good_writer = (
         good.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/staged")
-        .option("path", staged_dir).outputMode("append"),
-        processing_time,
+        .option("path", staged_dir).outputMode("append")
     )
-    bad_query = _run(
+    bad_writer = (
         bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .option("path", quarantine_dir).outputMode("append"),
-        processing_time,
+        .option("path", quarantine_dir).outputMode("append")
     )
+    good_query, bad_query = _run_together([good_writer, bad_writer], processing_time)
     return good_query, bad_query
 
 
@@ -128,15 +138,18 @@ def daily_item_revenue(stream: DataFrame, sink_dir: str, checkpoint_dir: str, pr
     return _run(writer, processing_time)
 
 
-def status_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str, processing_time: str | None = None):
-    """Running count of orders per status text (NULL is a group) across restarts."""
+def _complete_counts_writer(stream: DataFrame, sink_dir: str, checkpoint_dir: str):
     agg = stream.groupBy("order_status").agg(F.count(F.lit(1)).alias("occurrences"))
-    writer = (
+    return (
         agg.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_replace_each_batch(sink_dir))
     )
-    return _run(writer, processing_time)
+
+
+def status_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str, processing_time: str | None = None):
+    """Running count of orders per status text (NULL is a group) across restarts."""
+    return _run(_complete_counts_writer(stream, sink_dir, checkpoint_dir), processing_time)
 
 
 def track_orders_without_items(
@@ -166,14 +179,16 @@ def track_orders_without_items(
         .dropDuplicates(["_item_order_id"])
     )
     matched = keyed.join(item_keys, keyed["order_id"] == item_keys["_item_order_id"]).select("order_id", "order_status")
-    matched_query = _run(
+    matched_writer = (
         matched.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/matched")
         .option("path", f"{sink_dir}/matched")
-        .outputMode("append"),
-        processing_time,
+        .outputMode("append")
+    )
+    totals_writer = _complete_counts_writer(
+        keyed, f"{sink_dir}/orders_by_status", f"{checkpoint_dir}/orders_by_status"
     )
-    totals_query = status_counts(keyed, f"{sink_dir}/orders_by_status", f"{checkpoint_dir}/orders_by_status", processing_time)
+    matched_query, totals_query = _run_together([matched_writer, totals_writer], processing_time)
     return matched_query, totals_query
 
 
