@@ -49,3 +49,31 @@ def test_load_twice_keeps_one_copy(spark, tmp_path):
     first = {r.table_name: r.rows for r in load_raw_layer(spark, str(feeds), root).collect()}
     second = {r.table_name: r.rows for r in load_raw_layer(spark, str(feeds), root).collect()}
     assert first == second == {f.raw_name: 2 for f in FEEDS}
+
+
+def test_round_trip_of_all_feeds_keeps_every_row(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cairn.sources.tables import read_raw
+
+    feeds_dir = tmp_path / "feeds"
+    for feed in FEEDS:
+        (
+            read_raw(spark, sf001, feed)
+            .write.option("header", "true")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(str(feeds_dir / feed.file_name))
+        )
+    root = str(tmp_path / "wh")
+    load_raw_layer(spark, str(feeds_dir), root)
+    load_raw_layer(spark, str(feeds_dir), root)
+    for feed in FEEDS:
+        source = read_raw(spark, sf001, feed).select(
+            *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in feed.column_names]
+        )
+        stored = spark.read.parquet(f"{root}/raw/{feed.raw_name}.parquet")
+        assert stored.count() == source.count()
+        assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
