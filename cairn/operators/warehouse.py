@@ -196,18 +196,21 @@ def with_purchase_month(fact: DataFrame) -> DataFrame:
 def reconcile_fact(orders: DataFrame, items: DataFrame, fact: DataFrame) -> DataFrame:
     """One row accounting for what the item-grain fact leaves out.
 
-    Each figure is a one-row aggregate; they are stacked as (metric, value) rows and pivoted into
-    one row, with no join between them.
+    The figures are one-row aggregates (the fact's two in one pass); they are stacked as (metric,
+    value) rows and pivoted into one row, with no join between them.
     """
+    fact_figures = fact.agg(
+        F.count_distinct("order_id").cast("bigint").alias("orders_in_fact"),
+        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
+    ).unpivot([], ["orders_in_fact", "fact_rows"], "m", "v")
     metrics = [
         orders.agg(F.count(F.lit(1)).alias("v")).select(F.lit("orders").alias("m"), "v"),
-        fact.agg(F.count_distinct("order_id").alias("v")).select(F.lit("orders_in_fact").alias("m"), "v"),
+        fact_figures,
         orders.select("order_id")
         .join(items.select("order_id").distinct(), "order_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("orders_without_items").alias("m"), "v"),
         items.agg(F.count(F.lit(1)).alias("v")).select(F.lit("items").alias("m"), "v"),
-        fact.agg(F.count(F.lit(1)).alias("v")).select(F.lit("fact_rows").alias("m"), "v"),
     ]
     stacked = metrics[0]
     for m in metrics[1:]:
