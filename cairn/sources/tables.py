@@ -43,3 +43,35 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(seen.get["rows"])
+
+
+WAREHOUSE_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
+
+
+def register_layers(spark: SparkSession, warehouse_root: str) -> list[str]:
+    """Register the tables present under a warehouse root as temporary views; returns their names.
+
+    Raw tables keep their names (``raw_orders``); staged and quarantined tables are prefixed with
+    their layer (``stg_orders``, ``quarantine_orders``); warehouse tables keep theirs
+    (``dim_customer``, ``fact_sales``).  Views only point at the Parquet folders: nothing is read
+    until a query runs.  Tables not written yet are skipped.
+    """
+    from pyspark.errors import AnalysisException
+
+    from cairn.tables import FEEDS
+
+    candidates = [(f.raw_name, table_path(warehouse_root, "raw", f"{f.raw_name}.parquet")) for f in FEEDS]
+    candidates += [
+        (f"{layer}_{f.staged_name}", table_path(warehouse_root, layer, f.staged_name))
+        for layer in ("stg", "quarantine")
+        for f in FEEDS
+    ]
+    candidates += [(name, table_path(warehouse_root, "dwh", name)) for name in WAREHOUSE_TABLES]
+    names = []
+    for view, path in candidates:
+        try:
+            spark.read.parquet(path).createOrReplaceTempView(view)
+        except AnalysisException:
+            continue
+        names.append(view)
+    return names

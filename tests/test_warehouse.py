@@ -79,3 +79,18 @@ def test_sales_by_city_sums_to_state(spark, sf001):
 def test_top_products_keep_at_most_three(spark, sf001):
     top = jobs.top_products_by_category(spark, sf001)
     assert top.groupBy("product_category_name_english").count().where("count > 3").count() == 0
+
+
+def test_layers_register_as_views(spark, sf001, tmp_path):
+    from cairn.plans.staging import stage_feeds
+    from cairn.sources.tables import register_layers
+    from cairn.tables import FEEDS
+
+    root = str(tmp_path / "wh")
+    stage_feeds(spark, sf001, FEEDS, root)
+    views = register_layers(spark, root)
+    assert {"stg_orders", "quarantine_order_items", "stg_product_category_name_translation"} <= set(views)
+    counts = spark.sql(
+        "SELECT (SELECT count(*) FROM stg_orders) + (SELECT count(*) FROM quarantine_orders) AS n"
+    ).collect()[0].n
+    assert counts == spark.read.parquet(f"{sf001}/raw_orders.parquet").count()
