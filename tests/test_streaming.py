@@ -86,3 +86,19 @@ def test_daily_revenue_counts_late_rows(spark, tmp_path):
     J.daily_item_revenue(J.read_parquet_stream(spark, str(src), ORDER_ITEMS, "*.parquet"), sink, ck)
     got = sorted((str(r.day), r.items, str(r.total_price)) for r in spark.read.parquet(sink).collect())
     assert got == [("2020-01-01", 1, "1.00"), ("2022-05-02", 1, "2.50")]
+
+
+def test_status_counts_carry_over_restarts(spark, tmp_path):
+    src = tmp_path / "src"
+    schema = ", ".join(f"{c} string" for c in ORDERS.column_names)
+
+    def row(oid, status):
+        return (oid, None, status, None, None, None, None, None)
+
+    spark.createDataFrame([row("o1", "shipped"), row("o2", None)], schema).write.parquet(str(src))
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    J.status_counts(J.read_parquet_stream(spark, str(src), ORDERS, "*.parquet"), sink, ck)
+    spark.createDataFrame([row("o3", "shipped"), row("o4", "Shipped ")], schema).write.mode("append").parquet(str(src))
+    J.status_counts(J.read_parquet_stream(spark, str(src), ORDERS, "*.parquet"), sink, ck)
+    got = {r.order_status: r.occurrences for r in spark.read.parquet(sink).collect()}
+    assert got == {"shipped": 2, None: 1, "Shipped ": 1}
