@@ -77,3 +77,23 @@ def test_round_trip_of_all_feeds_keeps_every_row(spark, sf001, tmp_path):
         stored = spark.read.parquet(f"{root}/raw/{feed.raw_name}.parquet")
         assert stored.count() == source.count()
         assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
+
+
+def test_ragged_feed_leaves_raw_tables_untouched(spark, tmp_path):
+    from cairn.sources.csv_feeds import MalformedFeedError
+
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    for feed in FEEDS:
+        header = ",".join(feed.column_names)
+        row = ",".join(["v"] * len(feed.column_names))
+        write(feeds / feed.file_name, f"{header}\n{row}\n")
+    root = str(tmp_path / "wh")
+    load_raw_layer(spark, str(feeds), root)
+    # A deliberately ragged line, made up for the test.
+    items = FEEDS[2]
+    write(feeds / items.file_name, ",".join(items.column_names) + "\nv,v\n")
+    with pytest.raises(MalformedFeedError):
+        load_raw_layer(spark, str(feeds), root)
+    for feed in FEEDS:
+        assert spark.read.parquet(f"{root}/raw/{feed.raw_name}.parquet").count() == 1
