@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.parsing import fails_to_parse, parse_as
@@ -53,64 +53,116 @@ def stage_feeds(
     return root, counts
 
 
-def _stage_one(spark, data_dir, feed, warehouse_dir, on_error, loaded_at, layer) -> DataFrame:
+def _stage_one(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    warehouse_dir: str | None,
+    on_error: str,
+    loaded_at: datetime | None,
+    layer: str,
+) -> DataFrame:
     root, _ = stage_feeds(spark, data_dir, (feed,), warehouse_dir, on_error, loaded_at)
     return spark.read.parquet(table_path(root, layer, feed.staged_name))
 
 
-def stage_orders(spark, data_dir, warehouse_dir=None, on_error="quarantine", loaded_at=None) -> DataFrame:
+def stage_orders(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    on_error: str = "quarantine",
+    loaded_at: datetime | None = None,
+) -> DataFrame:
     """Staged orders: typed timestamps, unique order_id, required ids, status and purchase time."""
     return _stage_one(spark, data_dir, ORDERS, warehouse_dir, on_error, loaded_at, "stg")
 
 
-def stage_customers(spark, data_dir, warehouse_dir=None, on_error="quarantine", loaded_at=None) -> DataFrame:
+def stage_customers(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    on_error: str = "quarantine",
+    loaded_at: datetime | None = None,
+) -> DataFrame:
     """Staged per-order accounts: unique customer_id, widths checked, text kept exactly."""
     return _stage_one(spark, data_dir, CUSTOMERS, warehouse_dir, on_error, loaded_at, "stg")
 
 
-def stage_order_items(spark, data_dir, warehouse_dir=None, on_error="quarantine", loaded_at=None) -> DataFrame:
+def stage_order_items(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    on_error: str = "quarantine",
+    loaded_at: datetime | None = None,
+) -> DataFrame:
     """Staged items: typed, unique (order_id, item number), price > 0 and freight >= 0."""
     return _stage_one(spark, data_dir, ORDER_ITEMS, warehouse_dir, on_error, loaded_at, "stg")
 
 
-def stage_products(spark, data_dir, warehouse_dir=None, on_error="quarantine", loaded_at=None) -> DataFrame:
+def stage_products(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    on_error: str = "quarantine",
+    loaded_at: datetime | None = None,
+) -> DataFrame:
     """Staged products: misspelt columns renamed, measures typed, unique product_id."""
     return _stage_one(spark, data_dir, PRODUCTS, warehouse_dir, on_error, loaded_at, "stg")
 
 
 def stage_category_translation(
-    spark, data_dir, warehouse_dir=None, on_error="quarantine", loaded_at=None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    on_error: str = "quarantine",
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Staged translations: a category spelt twice has no accepted translation."""
     return _stage_one(spark, data_dir, CATEGORY_TRANSLATION, warehouse_dir, on_error, loaded_at, "stg")
 
 
-def quarantine_orders(spark, data_dir, warehouse_dir=None, loaded_at=None) -> DataFrame:
+def quarantine_orders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Raw order rows that staging rejects, with their text and the rules they break."""
     return _stage_one(spark, data_dir, ORDERS, warehouse_dir, "quarantine", loaded_at, "quarantine")
 
 
-def quarantine_customers(spark, data_dir, warehouse_dir=None, loaded_at=None) -> DataFrame:
+def quarantine_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Raw account rows that staging rejects, with their text and the rules they break."""
     return _stage_one(spark, data_dir, CUSTOMERS, warehouse_dir, "quarantine", loaded_at, "quarantine")
 
 
-def quarantine_order_items(spark, data_dir, warehouse_dir=None, loaded_at=None) -> DataFrame:
+def quarantine_order_items(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Raw item rows that staging rejects, with their text and the rules they break."""
     return _stage_one(spark, data_dir, ORDER_ITEMS, warehouse_dir, "quarantine", loaded_at, "quarantine")
 
 
-def quarantine_products(spark, data_dir, warehouse_dir=None, loaded_at=None) -> DataFrame:
+def quarantine_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Raw product rows that staging rejects, with their text and the rules they break."""
     return _stage_one(spark, data_dir, PRODUCTS, warehouse_dir, "quarantine", loaded_at, "quarantine")
 
 
-def quarantine_category_translation(spark, data_dir, warehouse_dir=None, loaded_at=None) -> DataFrame:
+def quarantine_category_translation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Raw translation rows that staging rejects, with their text and the rules they break."""
     return _stage_one(spark, data_dir, CATEGORY_TRANSLATION, warehouse_dir, "quarantine", loaded_at, "quarantine")
 
 
-def stage_layer(spark, data_dir, warehouse_dir=None, on_error="quarantine", loaded_at=None) -> DataFrame:
+def stage_layer(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    on_error: str = "quarantine",
+    loaded_at: datetime | None = None,
+) -> DataFrame:
     """Stage all five feeds in one run; rows per table: raw, accepted and set aside."""
     _, counts = stage_feeds(spark, data_dir, FEEDS, warehouse_dir, on_error, loaded_at)
     rows = [(f.staged_name, a + r, a, r) for f, (a, r) in zip(FEEDS, counts)]
@@ -131,7 +183,13 @@ def quarantine_summary_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(parts)
 
 
-def _per_column_counts(spark, data_dir, feed, named: list[tuple[str, F.Column]], extra=None) -> DataFrame:
+def _per_column_counts(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    named: list[tuple[str, Column]],
+    extra: Column | None = None,
+) -> DataFrame:
     """One scan of a feed computing ``sum(condition)`` per column, unpivoted to one row per column."""
     raw = read_raw(spark, data_dir, feed)
     wide = raw.agg(*[F.count_if(cond).alias(name) for name, cond in named])
