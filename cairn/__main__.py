@@ -4,8 +4,8 @@
     python -m cairn run sales_by_state --data /data/warehouse/raw [--out /data/marts/sales_by_state]
 
 With ``spark-submit``, ship the package with ``--py-files cairn.zip`` and pass this module's path
-instead of ``-m cairn``.  ``run`` writes the
-job's result as Parquet to ``--out`` when given, otherwise prints it.
+instead of ``-m cairn``.  ``run`` writes the job's result as Parquet to ``--out`` when given,
+otherwise prints it.
 """
 
 from __future__ import annotations
