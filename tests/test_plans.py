@@ -1,5 +1,8 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import contextlib
+import io
+
 import pytest
 
 from cairn.plans import approx, integrity, profiling, staging, warehouse
@@ -30,7 +33,11 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=[j.__name__ for j in READ_ONLY_JOBS])
