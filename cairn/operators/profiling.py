@@ -199,20 +199,21 @@ def spelling_variants(df: DataFrame, group: str, name: str, group_alias: str, na
 def key_conflicts(df: DataFrame, keys: dict[str, Column], table_name: str) -> DataFrame:
     """One row: repeated keys whose rows are all exact copies, and those whose rows differ.
 
-    A key's rows are all identical exactly when the least and greatest whole row are equal, so
-    the check is two ordinary aggregates per key (map-side combined) instead of collecting rows.
-    Keys with a NULL part are left out, as for a primary key.
+    Only rows of repeated keys are compared: the repeated keys are found with a grouped count of
+    the key columns (map-side combined) and selected with a size-checked semi join, so whole rows
+    of unique keys never enter a shuffle.  A key's rows are all identical exactly when the least
+    and greatest whole row are equal, two ordinary aggregates per key.  Keys with a NULL part are
+    left out, as for a primary key.
     """
+    from cairn.operators.joins import join_checked, repeated_keys
+
     row = F.struct(*[F.col(c) for c in df.columns])
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
+    keyed = df.select(*[expr.alias(k) for k, expr in keys.items()], row.alias("_row"))
+    repeated = repeated_keys(keyed.select(*keys), list(keys)).select(*keys)
     per_key = (
-        df.select(*[expr.alias(k) for k, expr in keys.items()], row.alias("_row"))
-        .where(present)
+        join_checked(keyed, repeated, list(keys), "left_semi")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-        .where(F.col("n") > 1)
         .select("n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("copies"))
     )
     return per_key.agg(
