@@ -58,3 +58,22 @@ def test_price_quantiles(spark, sf001):
         for q, value in zip((0.5, 0.9, 0.99), got[category][2:]):
             ranks = [i + 1 for i, p in enumerate(prices) if p == value]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
+
+
+def test_heavy_hitter_threshold_is_inclusive(spark):
+    from cairn.operators.sketches import heavy_hitters
+
+    # 300 made-up sellers: "s0" holds exactly 3 rows (1%), "s1" 2 rows, NULL sellers do not count.
+    rows = [("s0",)] * 3 + [("s1",)] * 2 + [(f"x{i}",) for i in range(295)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "seller_id string")
+    got = {r.seller_id: r.items for r in heavy_hitters(df, "seller_id", 0.01).collect()}
+    assert got == {"s0": 3}
+
+
+def test_small_groups_get_exact_distinct_counts(spark):
+    from cairn.operators.sketches import approx_distinct_by_group
+
+    rows = [("SP", f"p{i % 7}") for i in range(40)] + [(None, "p1"), (None, "p1"), (None, None), ("RJ", None)]
+    df = spark.createDataFrame(rows, "state string, person string")
+    got = {r.state: (r.accounts, r.persons) for r in approx_distinct_by_group(df, "state", "person", "persons", "accounts").collect()}
+    assert got == {"SP": (40, 7), None: (3, 1), "RJ": (1, 0)}
