@@ -56,3 +56,9 @@ def test_previous_in_group_with_one_group_holding_most_rows(spark):
         for before, row in zip([None, *seq], seq):
             expected[row[0]] = None if before is None else before[2]
     assert got == expected
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "id int, g string, t int")
+    assert previous_in_group(df, "g", ["t", "id"], ["t"], partitions=3).count() == 0
+    assert global_rank(df, "t", "rank", partitions=3).count() == 0
