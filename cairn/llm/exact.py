@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cairn.llm.corpus import BLANKS, as_row, read_table, text_or_empty
 from cairn.operators.joins import materialize
 
+# Bits that mark repeated hashes, and how many of them one bitmap holds.
+_MARKS, _BLOCK = 1 << 25, 1 << 15
+
 # The same result computed by grouping on the texts themselves.
 EXACT_DUPLICATES_SQL = r"""
 WITH d AS (
@@ -34,30 +37,38 @@ def mark_exact_duplicates(
     normalised text), ``keep_id``, ``group_size`` and ``kept``.  Exactly one row of a group is kept,
     also when rows repeat an id; a NULL id is kept only if the group has no other.
 
-    A 128-bit hash names the groups.  Rows whose hash occurs once are done.  The others are grouped
-    and joined on hash and text, so texts that share a hash by accident stay apart.  Copies are
-    counted before they are shuffled, and adaptive execution can split the joins on a hot hash.
+    A 128-bit hash names the groups.  Which hashes occur more than once is marked in a bitmap of
+    fixed size; a row whose mark is missing is alone and is done.  The others, with few exceptions
+    the true copies, are grouped and joined on hash and text, so texts that share a hash or a mark
+    by accident stay apart.  Copies are counted before they are shuffled, and adaptive execution
+    can split the join on a hot hash.
     """
     keyed = docs.select(
         as_row(docs).alias("row"),
         F.col(id_col).alias("id"),
         F.regexp_replace(text_or_empty(text_col), BLANKS, " ").alias("content"),
     ).withColumn("digest", digest(F.col("content")))
-    repeated = materialize(
-        keyed.groupBy("digest").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("digest"),
-        "repeated-digests",
+    mark = F.pmod(F.xxhash64("digest"), F.lit(_MARKS))
+    keyed = keyed.withColumns({"block": F.floor(mark / _BLOCK), "bit": (mark % _BLOCK).cast("int")})
+    repeated = keyed.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("block").alias("block"), F.first("bit").alias("bit")
+    )
+    marks = materialize(
+        repeated.where("rows > 1").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")), "repeated-digests"
     )
-    alone = keyed.join(repeated, "digest", "left_anti").select(
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.shiftright(byte, F.col("bit") % 8).bitwiseAND(F.lit(1)), F.lit(0)) == 1
+    # At most _MARKS / 8 bytes of bitmaps.
+    keyed = keyed.join(F.broadcast(marks), "block", "left").withColumn("marked", marked)
+    alone = keyed.where("NOT marked").select(
         "row", "content", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
     # Written once, so that the number that tells repeated rows apart is the same for both uses.
-    shared = materialize(
-        keyed.join(repeated, "digest", "left_semi").withColumn("number", F.monotonically_increasing_id()),
-        "shared-digests",
-    )
+    shared = keyed.where("marked").select("row", "id", "content", "digest")
+    shared = materialize(shared.withColumn("number", F.monotonically_increasing_id()), "marked-rows")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))
     groups = shared.groupBy("digest", "content").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-    copies = shared.join(groups, ["digest", "content"]).select(
+    copies = shared.join(materialize(groups, "equal-texts"), ["digest", "content"]).select(
         "row", "content", F.col("first.id").alias("keep_id"), "group_size", (F.col("number") == F.col("first.number")).alias("kept")
     )
     return alone.unionByName(copies)
