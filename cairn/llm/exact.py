@@ -57,7 +57,7 @@ def mark_exact_duplicates(
         repeated.where("rows > 1").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")), "repeated-digests"
     )
     byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.shiftright(byte, F.col("bit") % 8).bitwiseAND(F.lit(1)), F.lit(0)) == 1
+    marked = F.coalesce(F.getbit(byte, F.col("bit") % 8), F.lit(0)) == 1
     # At most _MARKS / 8 bytes of bitmaps.
     keyed = keyed.join(F.broadcast(marks), "block", "left").withColumn("marked", marked)
     alone = keyed.where("NOT marked").select(
