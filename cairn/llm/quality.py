@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from operator import eq
 
 import numpy as np
@@ -73,18 +74,22 @@ def _expanded(examples: np.ndarray) -> np.ndarray:
     return np.hstack((examples, examples**2, np.ones((len(examples), 1))))
 
 
-def text_evidence(labelled: DataFrame, text_col: str, id_col: str, label_col: str, most_labelled: int = MOST_LABELLED):
+def text_evidence(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most_labelled: int = MOST_LABELLED
+) -> tuple[Callable[[Column], Column], float]:
     """Fit the text model; returns a function from a text column to log odds, and the labels' own log odds.
 
     The log odds that a document adds are those of the model less those of the labels, so that a
-    text as good as the average adds 0.  Rows without a label are left out; without both kinds of
-    label there is nothing to tell apart and every text adds 0.
+    text as good as the average adds 0.  NULL labels are left out; without both kinds of label
+    there is nothing to tell apart and every text adds 0.
     """
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+    drawn = known.groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).cast("double").alias("good"))
+    drawn = materialize(drawn.orderBy(F.xxhash64("labelled"), "labelled").limit(most_labelled), "drawn-labels")
     sample = (
-        labelled.where(F.col(label_col).isNotNull())
-        .orderBy(F.xxhash64(id_col), id_col)
-        .limit(most_labelled)
-        .select(features(text_or_empty(text_col)).alias("features"), F.col(label_col).cast("double").alias("good"))
+        docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+        .join(F.broadcast(drawn), F.col("id") == F.col("labelled"))  # at most most_labelled rows of two numbers
+        .select(features(F.col("text")).alias("features"), "good")
         .toPandas()
     )
     good = (sample["good"].to_numpy() > 0).astype(float)
@@ -159,9 +164,7 @@ def classify(
     and is judged by its path alone.  NULL hosts and paths are groups of their own; rows that
     repeat an id are judged alike.
     """
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).alias("good"))
-    examples = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, F.col("id") == F.col("labelled"))
-    evidence, base = text_evidence(examples, "text", "id", "good", most_labelled)
+    evidence, base = text_evidence(docs, labels, id_col, text_col, label_col, most_labelled)
     scored = docs.select(
         as_row(docs.select(*carry) if carry else docs).alias("row"),
         F.col(host_col).alias("host"),
