@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.corpus import read_table
 from cairn.operators.joins import materialize
+from cairn.session import new_run_dir
 
 # Bytes that must be the same, and bytes of the short strings that stand for them in the search.
 LENGTH, GRAM = 50, 20
@@ -146,7 +147,7 @@ def remove_repeats(
     smaller id, judged on the input.  Matches don't cross documents, and repeats within one stay.
     NULL counts as empty text; a NULL id comes after all others.  Strings are compared by 64-bit hashes.
 
-    Texts are read in chunks of a few megabytes.  A chunk asks three questions, each narrower than
+    Texts are written in chunks of a few megabytes and stay in their buckets.  A chunk asks three questions, each narrower than
     the one before; values go to tasks by their leading bits as packed arrays, and each value gets
     two bits back.  No task sees all holders of a string: a chunk sends a value once.
     """
@@ -175,11 +176,11 @@ def remove_repeats(
 
     kinds = "chunk long, ids array<long>, lengths binary, data binary"
     chunks = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(pack, kinds)
-    chunks = materialize(chunks, "chunks")
+    chunks = _bucketed(chunks, "chunk")
     bits = max(0, int(np.ceil(np.log2(max(chunks.count(), 1) / CHUNKS_A_TASK))))
     asking = chunks
     for k in range(3):
-        questions = materialize(_each(asking, k, lambda c, r: _by_part(*c.steps(r), bits), "part long, found binary, owner binary"), "questions")
+        questions = _each(asking, k, lambda c, r: _by_part(*c.steps(r), bits), "part long, found binary, owner binary")
         replies = questions.groupBy("part").applyInArrow(_compare, "chunk long, part long, reply binary")
         packed = F.transform(F.sort_array(F.collect_list(F.struct("part", "reply"))), lambda x: x["reply"])
         replies = replies.groupBy("chunk").agg(packed.alias(f"reply{k}"))
@@ -188,6 +189,17 @@ def remove_repeats(
     return _each(asking, 3, lambda c, r: [c.without(c.steps(r))], result, keyed=False)
 
 
+def _bucketed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` written once in buckets of ``key``, so that later joins on it leave these rows where they are."""
+    spark = df.sparkSession
+    path, buckets = new_run_dir(spark, key), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "bucketed_" + path.rsplit("-", 1)[-1]
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name only; the files stay, as for any table outside the warehouse
+    return written
+
+
 def _by_part(values: np.ndarray, owner: np.ndarray, bits: int) -> list[pa.RecordBatch]:
     values, least, _ = _distinct(values, owner)
     part = (values >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
