@@ -17,9 +17,9 @@ from cairn.session import new_run_dir
 # Bytes that must be the same, and bytes of the short strings that stand for them in the search.
 LENGTH, GRAM = 50, 20
 # Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 2_000_000
 # Chunks whose values are compared in one task, if values were spread evenly.
-CHUNKS_A_TASK = 16
+CHUNKS_A_TASK = 4
 _LAST_ID = (1 << 63) - 1
 _BYTES = np.random.default_rng(5).integers(1 << 63, size=256, dtype=np.uint64)
 _FACTORS = np.random.default_rng(6).integers(1 << 62, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
