@@ -1,10 +1,8 @@
-"""Join helpers that keep broadcasts behind a checked size bound.
+"""Joins with sides that are computed once and written, so that Spark knows their size.
 
-A side expected to be small (the set of repeated keys, a lookup, a calendar) is fetched with a
-row limit one above the bound.  If it fits, those rows become a local table in the plan and are
-broadcast: one job, nothing cached on executors, nothing lost with an executor.  If it does not
-fit, the join stays a shuffle join on the original side, where adaptive query execution splits
-skewed partitions of the large side.
+A side expected to be small (the set of repeated keys, a lookup, a calendar) is written to the
+shared folder.  Spark then plans the join by the written bytes: it broadcasts the side if they are
+within its threshold, and shuffles both otherwise.
 """
 
 from __future__ import annotations
@@ -15,11 +13,6 @@ from pyspark.sql import functions as F
 from cairn.session import new_run_dir
 from cairn.sources.tables import write_counted
 
-# Rows a small side may hold and still be broadcast: a few short key columns stay within a few
-# megabytes at this count, well under what the driver and each executor can hold.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def materialize_counted(df: DataFrame, label: str = "materialized") -> tuple[DataFrame, int]:
     """Write ``df`` as a table in the shared folder; return it read back, and its row count."""
     path = new_run_dir(df.sparkSession, label)
@@ -32,23 +25,9 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     return materialize_counted(df, label)[0]
 
 
-def join_checked(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str] | str,
-    how: str,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``left`` with a side expected to be small, broadcasting it only if it proves small.
-
-    At most ``row_limit + 1`` rows of ``right`` are fetched (one job).  Within the bound they are
-    joined as a broadcast local table; over it the join is planned as a normal shuffle join.
-    """
-    head = right.limit(row_limit + 1).collect()
-    if len(head) <= row_limit:
-        small = left.sparkSession.createDataFrame(head, right.schema)
-        return left.join(F.broadcast(small), on, how)
-    return left.join(right, on, how)
+def join_checked(left: DataFrame, right: DataFrame, on: list[str] | str, how: str) -> DataFrame:
+    """Join ``left`` with ``right``, which is computed and written once whatever its size."""
+    return left.join(materialize(right, "join-side"), on, how)
 
 
 def repeated_keys(df: DataFrame, keys: list[str], min_count: int = 2) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.parsing import parse_as
-from cairn.operators.joins import BROADCAST_ROW_LIMIT, join_checked, repeated_keys
+from cairn.operators.joins import join_checked, repeated_keys
 from cairn.session import run_side_by_side, run_timestamp
 from cairn.sources.tables import write_counted
 from cairn.tables import Feed
@@ -67,9 +67,9 @@ def check_predicates(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return _broken(df, [(name, ~F.coalesce(pred, F.lit(True))) for name, pred in rules.items()])
 
 
-def check_primary_key(df: DataFrame, keys: list[str], row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose non-NULL key is held by two or more rows, exact repeats included."""
-    flagged = _flag_repeated(df, keys, row_limit)
+    flagged = _flag_repeated(df, keys)
     return flagged.where(F.col(REPEATED_FLAG)).drop(REPEATED_FLAG).withColumn(RULES, F.array(F.lit("key")))
 
 
@@ -78,9 +78,9 @@ def stamp_loaded_at(df: DataFrame, at: datetime | None = None) -> DataFrame:
     return df.withColumn("loaded_at", run_timestamp(at))
 
 
-def _flag_repeated(df: DataFrame, keys: list[str], row_limit: int) -> DataFrame:
+def _flag_repeated(df: DataFrame, keys: list[str]) -> DataFrame:
     repeated = repeated_keys(df.select(*keys), keys).select(*keys, F.lit(True).alias(REPEATED_FLAG))
-    joined = join_checked(df, repeated, keys, "left", row_limit)
+    joined = join_checked(df, repeated, keys, "left")
     return joined.withColumn(REPEATED_FLAG, F.coalesce(F.col(REPEATED_FLAG), F.lit(False)))
 
 
@@ -118,7 +118,6 @@ def flag_rows(
     raw: DataFrame,
     feed: Feed,
     include_key: bool = True,
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Raw columns, parsed columns (``_typed_<col>``) and ``rules``, the sorted names of broken rules.
 
@@ -132,7 +131,7 @@ def flag_rows(
     )
     conditions = row_rules(feed, typed_cols)
     if include_key and feed.key:
-        parsed = _flag_repeated(parsed, [_typed_name(feed, k) for k in feed.key], row_limit)
+        parsed = _flag_repeated(parsed, [_typed_name(feed, k) for k in feed.key])
         conditions.append(("key", F.col(REPEATED_FLAG)))
     rules = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in conditions])))
     out = parsed.withColumn(RULES, rules)
@@ -169,18 +168,17 @@ def stage_table(
     raw: DataFrame,
     feed: Feed,
     loaded_at: Column | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> StagedTable:
     """Rename, cast, check and stamp one raw feed; returns lazy accepted and rejected rows."""
     if loaded_at is None:
         loaded_at = run_timestamp()
-    flagged = flag_rows(raw, feed, True, row_limit)
+    flagged = flag_rows(raw, feed, True)
     return StagedTable(feed, flagged, accepted_rows(flagged, feed, loaded_at), rejected_rows(flagged, feed))
 
 
-def accepted(raw: DataFrame, feed: Feed, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def accepted(raw: DataFrame, feed: Feed) -> DataFrame:
     """Accepted rows of a feed, typed and renamed, without ``loaded_at`` (for downstream builds)."""
-    return accepted_rows(flag_rows(raw, feed, True, row_limit), feed)
+    return accepted_rows(flag_rows(raw, feed, True), feed)
 
 
 def write_staged(

@@ -187,8 +187,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame) -> Dat
 def with_purchase_month(fact: DataFrame) -> DataFrame:
     """Add ``purchase_month`` (integer yyyymm from ``date_key``), the fact's storage partition.
 
-    Partitioning the written fact by month lets time-bounded reads skip whole folders; rows of a
-    feed arrive roughly in time order, so each task writes to few month folders.
+    Partitioning the written fact by month lets time-bounded reads skip whole folders.
     """
     return fact.withColumn("purchase_month", (F.col("date_key") / 100).cast("int"))
 

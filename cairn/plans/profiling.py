@@ -292,28 +292,28 @@ def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-_HEX_ID = ("32 lower-case hex characters", "^[0-9a-f]{32}$")
+_HEX_ID = ("32 lower-case hex characters", r"^[0-9a-f]{32}\z")
 # The eight order statuses the order feed documents, in lower case.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved")
 FORMATS = {
     ORDERS: {
         "order_id": _HEX_ID,
         "customer_id": _HEX_ID,
-        "order_status": ("a documented status in lower case", "^(" + "|".join(ORDER_STATUSES) + ")$"),
+        "order_status": ("a documented status in lower case", "^(" + "|".join(ORDER_STATUSES) + r")\z"),
     },
     CUSTOMERS: {
         "customer_id": _HEX_ID,
         "customer_unique_id": _HEX_ID,
-        "customer_zip_code_prefix": ("five digits", "^[0-9]{5}$"),
-        "customer_state": ("two upper-case letters", "^[A-Z]{2}$"),
+        "customer_zip_code_prefix": ("five digits", r"^[0-9]{5}\z"),
+        "customer_state": ("two upper-case letters", r"^[A-Z]{2}\z"),
     },
     ORDER_ITEMS: {"order_id": _HEX_ID, "product_id": _HEX_ID, "seller_id": _HEX_ID},
     PRODUCTS: {
         "product_id": _HEX_ID,
-        "product_category_name": ("lower-case key of letters, digits and underscores", "^[a-z0-9_]+$"),
+        "product_category_name": ("lower-case key of letters, digits and underscores", r"^[a-z0-9_]+\z"),
     },
     CATEGORY_TRANSLATION: {
-        "product_category_name": ("lower-case key of letters, digits and underscores", "^[a-z0-9_]+$"),
+        "product_category_name": ("lower-case key of letters, digits and underscores", r"^[a-z0-9_]+\z"),
     },
 }
 

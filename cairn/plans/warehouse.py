@@ -13,7 +13,7 @@ from cairn.operators import warehouse as W
 from cairn.operators.staging import accepted
 from cairn.plans.sql_text import accepted_sql, date_key_sql
 from cairn.session import new_run_dir, run_side_by_side
-from cairn.sources.tables import read_raw
+from cairn.sources.tables import read_raw, write_counted
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 
 
@@ -37,11 +37,9 @@ def _write(
 ) -> DataFrame:
     root = warehouse_dir or new_run_dir(spark, name)
     path = f"{root.rstrip('/')}/dwh/{name}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path).select(*(columns or df.columns))
+    write_counted(df, path, partition_by=partition_by)
+    # An empty partitioned table has no file that could tell its columns.
+    return spark.read.schema(df.schema).parquet(path).select(*(columns or df.columns))
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,12 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     """Write ``df`` as Parquet and return the rows written, counted during the write itself.
 
     The count is an observed metric of the write job, so no second pass over the data or the
-    written files is needed.
+    written files is needed.  Rows of a partitioned table are gathered by partition first, so that
+    the number of files doesn't grow as tasks times partitions; large partitions are split.
     """
     seen = Observation()
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

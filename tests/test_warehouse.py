@@ -94,3 +94,22 @@ def test_layers_register_as_views(spark, sf001, tmp_path):
         "SELECT (SELECT count(*) FROM stg_orders) + (SELECT count(*) FROM quarantine_orders) AS n"
     ).collect()[0].n
     assert counts == spark.read.parquet(f"{sf001}/raw_orders.parquet").count()
+
+
+def test_an_empty_fact_has_its_columns_and_no_rows(spark, sf001, tmp_path):
+    from cairn.operators.warehouse import FACT_COLUMNS
+    from cairn.plans.warehouse import build_fact_sales
+    from cairn.tables import FEEDS
+
+    for feed in FEEDS:
+        spark.createDataFrame([], feed.raw_schema).write.parquet(f"{tmp_path}/{feed.raw_name}.parquet")
+    fact = build_fact_sales(spark, str(tmp_path), f"{tmp_path}/out")
+    assert fact.columns == FACT_COLUMNS and fact.count() == 0
+
+
+def test_the_fact_has_few_files_per_month(spark, sf001, tmp_path):
+    from cairn.plans.warehouse import build_fact_sales
+
+    build_fact_sales(spark, sf001, str(tmp_path))
+    months = list((tmp_path / "dwh/fact_sales").glob("purchase_month=*"))
+    assert months and all(len(list(m.glob("*.parquet"))) <= 2 for m in months)
