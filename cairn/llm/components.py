@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import materialize
+from cairn.operators.joins import materialize, materialize_counted
+
+# Members of a group that all others are compared with in the first round after that of the two ends.
+FIRST_COMPARED = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,3 +50,42 @@ def _tie_smaller(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     tied = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return tied.union(least).distinct()
+
+
+def connect_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the nodes that share a group and are alike: ``node``, ``component``, without single nodes.
+
+    ``members`` has rows of ``node`` and ``group``; repeated ones count once.  ``alike`` gets pairs ``a``, ``b`` and returns
+    those to link.  The result is the same as if all pairs in a group were compared, but few are:
+    first every member is compared with the smallest and the largest one.  A group that is then
+    connected is done, as most are.  In the others each member is compared with some 8, 64, 512
+    and so on of those that it is not yet connected to, drawn by a hash, until the group is connected
+    or all have had their turn.
+    """
+    ends = members.groupBy("group").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count(F.lit(1)).alias("size"))
+    meeting = members.join(materialize(ends.where("least != most"), "shared-groups"), "group")
+    pairs = meeting.select("node", F.explode(F.array("least", "most")).alias("other"))
+    found = materialize(connected_components(alike(_ordered(pairs))), "components")
+    # With three members, the two ends have met everyone.
+    turn = F.pmod(F.xxhash64("node", "group"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
+    left = meeting.where("size > 3").select("node", "group", turn.alias("turn")).distinct()
+    start, stop = 0, FIRST_COMPARED
+    while True:
+        left = left.join(found, "node", "left").withColumn("of", F.coalesce("component", "node")).drop("component")
+        apart = left.groupBy("group").agg(F.min("of").alias("least"), F.max("of").alias("most"), F.max("turn").alias("last"))
+        apart = materialize(apart.where((F.col("least") != F.col("most")) & (F.col("last") >= start)).select("group"), "groups-apart")
+        left, rows = materialize_counted(left.join(apart, "group", "left_semi"), "members-apart")
+        if not rows:
+            return found
+        compared = left.where((F.col("turn") >= start) & (F.col("turn") < stop))
+        compared = materialize(compared.select("group", F.col("node").alias("other"), F.col("of").alias("of_other")), "compared-members")
+        pairs = left.join(compared, "group").where("of != of_other").select("node", "other")
+        links = alike(_ordered(pairs)).union(found.select("node", "component"))
+        found = materialize(connected_components(links), "components")
+        left = left.drop("of")
+        start, stop = stop, 8 * stop
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b``."""
+    return pairs.where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.components import connected_components
+from cairn.llm.components import connect_groups
 from cairn.llm.corpus import text_or_empty
 from cairn.operators.joins import materialize
 
@@ -99,17 +99,16 @@ def likeness(a: Column, b: Column) -> Column:
 def link_similar(printed: DataFrame, similar_from: float = 0.8, id_col: str = "doc_id", print_col: str = "fingerprint") -> DataFrame:
     """Per distinct fingerprint ``fingerprint`` and ``component_id``, the smallest id that it is connected to.
 
-    Fingerprints that agree in a whole band are candidates.  Each is compared with the smallest and the
-    largest one in its band, never with all, and linked if their likeness is ``similar_from`` or more.
+    Fingerprints that agree in a whole band are candidates, and are linked if their likeness is
+    ``similar_from`` or more.
     """
-    nodes = printed.groupBy(F.col(print_col).alias("fingerprint")).agg(F.min(id_col).alias("node")).where("node IS NOT NULL")
+    nodes = printed.groupBy(F.col(print_col).alias("fingerprint")).agg(F.min(id_col).alias("id")).where("id IS NOT NULL")
     nodes = materialize(nodes, "distinct-fingerprints")
     width = 2 * BAND
     bands = F.array(*[F.concat(F.lit(f"{k}:"), F.substring("fingerprint", k * width + 1, width)) for k in range(SLOTS // BAND)])
-    entered = nodes.select(F.struct("node", "fingerprint").alias("one"), F.explode(bands).alias("band"))
-    ends = entered.groupBy("band").agg(F.min("one").alias("least"), F.max("one").alias("most")).where("least != most")
-    pairs = entered.join(materialize(ends, "shared-bands"), "band").select("one", F.explode(F.array("least", "most")).alias("other"))
-    pairs = pairs.where("one != other").distinct()
-    alike = pairs.where(likeness(F.col("one.fingerprint"), F.col("other.fingerprint")) >= similar_from)
-    components = connected_components(alike.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")))
-    return nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    members = nodes.select(F.col("fingerprint").alias("node"), F.explode(bands).alias("group"))
+    components = connect_groups(members, lambda pairs: pairs.where(likeness(F.col("a"), F.col("b")) >= similar_from))
+    named = nodes.join(components, F.col("fingerprint") == F.col("node"), "left")
+    named = named.select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    return named.join(least, "component").select("fingerprint", "component_id")

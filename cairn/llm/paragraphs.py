@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.components import connected_components
+from cairn.llm.components import connect_groups
 from cairn.llm.corpus import read_table
 from cairn.operators.joins import materialize
 
@@ -75,8 +76,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     connected the first one of the smallest id is kept.  Blank lines and NULL texts have no part in
     it.  Rows that repeat an id count as further documents.
 
-    Equal lines are one node.  Nodes that share a band are not paired with each other: each is
-    compared exactly with the smallest and the largest there.
+    Equal lines are one node.  Nodes that share a band are compared exactly until they are connected
+    or known to be apart.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,28 +107,22 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     kinds = "id long, position long, n_words long, node long, bands array<long>, shingles binary"
     lines = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, kinds), "paragraphs")
-    entered = lines.where("bands IS NOT NULL").select("node", F.explode("bands").alias("band"))
-    ends = entered.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    meeting = entered.join(materialize(ends, "shared-bands"), "band")
-    pairs = meeting.select("node", F.explode(F.array("least", "most")).alias("other")).where("node != other")
-    pairs = materialize(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = lines.where("shingles IS NOT NULL").select("node", "shingles").join(used, "node", "left_semi")
-    sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    entered = lines.where("bands IS NOT NULL").select("node", F.explode("bands").alias("group"))
 
     @F.pandas_udf("double")
-    def compared(a, b):
-        import pandas as pd
-
+    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    links = (
-        pairs.join(sets.toDF("a", "of_a"), "a")
-        .join(sets.toDF("b", "of_b"), "b")
-        .where(compared("of_a", "of_b") >= similar_from)
-        .select("a", "b")
-    )
-    grouped = lines.select("id", "position", "n_words", "node").join(connected_components(links), "node", "left")
+    def alike(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs, "pairs")
+        used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = lines.where("shingles IS NOT NULL").select("node", "shingles").join(used, "node", "left_semi")
+        sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+        both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        return both.where(compared("of_a", "of_b") >= similar_from).select("a", "b")
+
+    components = connect_groups(entered, alike)
+    grouped = lines.select("id", "position", "n_words", "node").join(components, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "node")).select("id", "position", "n_words", "group")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "position"))
     groups = grouped.groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")

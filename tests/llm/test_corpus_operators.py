@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.llm import edit_embedding, exact, mixing, packing, paragraphs, quality, simhash, substrings, suffix_tree
-from cairn.llm.components import connected_components
+from cairn.llm.components import connect_groups, connected_components
 from cairn.llm.html_text import main_text, page_texts
 from tests.conftest import rows_of
 
@@ -82,6 +82,19 @@ def test_components_of_a_long_path(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_groups_are_connected_as_if_all_pairs_were_compared(spark):
+    rng = random.Random(8)
+    members = sorted({(rng.randrange(900), rng.randrange(4)) for _ in range(700)} | {(n, 9) for n in range(2000, 2040)})
+    near = lambda a, b: abs(a - b) <= 3
+    found = connect_groups(
+        spark.createDataFrame(members, "node long, group long"), lambda pairs: pairs.where("b - a <= 3")
+    ).collect()
+    nodes = sorted({n for n, _ in members})
+    links = {(nodes.index(a), nodes.index(b)) for a, g in members for b, h in members if g == h and b < a and near(a, b)}
+    of = dict(found)
+    assert [of.get(n, n) for n in nodes] == [nodes[k] for k in groups(len(nodes), links)]
+
+
 def test_near_fingerprints_link_exactly_those_within_two_bits(spark):
     rng = random.Random(1)
     values = {0, 1 << 63, (1 << 64) - 1, 3 << 62}
