@@ -20,6 +20,8 @@ LENGTH, GRAM = 50, 20
 CHUNK_BYTES = 2_000_000
 # Chunks whose values are compared in one task, if values were spread evenly.
 CHUNKS_A_TASK = 4
+# Bytes hashed at once, few enough for a processor's cache.
+AT_ONCE = 1 << 14
 _LAST_ID = (1 << 63) - 1
 _BYTES = np.random.default_rng(5).integers(1 << 63, size=256, dtype=np.uint64)
 _FACTORS = np.random.default_rng(6).integers(1 << 62, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -31,6 +33,19 @@ def _join(a: np.ndarray, b: np.ndarray, factor: np.uint64) -> np.ndarray:
     return found
 
 
+def _hashed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte but the last 2 * LENGTH, the hash of the string that starts there, and the least hash of the short ones in it."""
+    n = len(data) - 2 * LENGTH
+    levels = {1: _BYTES[data]}
+    for k, size in enumerate((1, 2, 4, 8, 16)):
+        levels[2 * size] = _join(levels[size][:-size], levels[size][size:], _FACTORS[k])
+    least = _join(levels[16][: n + 31], levels[4][16 : n + 47], _FACTORS[5])
+    whole = _join(levels[32][:n], levels[16][32 : n + 32], _FACTORS[5])
+    for size in (1, 2, 4, 8):
+        least = np.minimum(least[:-size], least[size:])
+    return _join(whole, levels[2][48 : n + 48], _FACTORS[6]), np.minimum(least[:n], least[LENGTH - GRAM + 1 - 16 :][:n])
+
+
 class Chunk:
     """Some documents' bytes, with hashes of all strings of LENGTH bytes, in runs.
 
@@ -43,23 +58,21 @@ class Chunk:
         self.ids = np.array([_LAST_ID if i is None else i for i in ids], dtype=np.int64)
         self.lengths = np.frombuffer(lengths, dtype="<i8")
         n = len(self.data)
-        levels = {1: np.concatenate((_BYTES[self.data], np.zeros(2 * LENGTH, np.uint64)))}
-        for k, size in enumerate((1, 2, 4, 8, 16)):
-            levels[2 * size] = _join(levels[size][:-size], levels[size][size:], _FACTORS[k])
-        grams = _join(levels[16][: n + 31], levels[4][16 : n + 47], _FACTORS[5])
-        whole = _join(levels[32][:n], levels[16][32 : n + 32], _FACTORS[5])
-        self.hashes = _join(whole, levels[2][48 : n + 48], _FACTORS[6])
-        least = grams
-        for size in (1, 2, 4, 8):
-            least = np.minimum(least[:-size], least[size:])
-        least = np.minimum(least[:n], least[LENGTH - GRAM + 1 - 16 :][:n])
-        doc = np.repeat(np.arange(len(self.ids)), self.lengths)
+        self.hashes, least = np.empty(n, dtype=np.uint64), np.empty(n, dtype=np.uint64)
+        values = np.concatenate((self.data, np.zeros(2 * LENGTH, np.uint8)))
+        for at in range(0, n, AT_ONCE):
+            self.hashes[at : at + AT_ONCE], least[at : at + AT_ONCE] = _hashed(values[at : at + AT_ONCE + 2 * LENGTH])
         self.ends = np.cumsum(self.lengths)
-        at = np.flatnonzero(np.arange(n) + LENGTH <= self.ends[doc]) if n else np.zeros(0, dtype=np.int64)
-        marks = least[at]
-        new = np.flatnonzero(np.r_[True, (marks[1:] != marks[:-1]) | (doc[at][1:] != doc[at][:-1])][: len(at)])
-        self.first, self.last = at[new], at[np.append(new[1:], len(at))[: len(new)] - 1]
-        self.marks, self.owner = marks[new], self.ids[doc[self.first]]
+        firsts = self.ends - self.lengths
+        new = np.r_[True, least[1:] != least[:-1]][:n]
+        new[firsts[self.lengths > 0]] = True
+        too_late = np.maximum(self.ends - LENGTH + 1, firsts)  # less than a whole string is left from there on
+        new[_positions(too_late, self.ends - 1, self.ids)[0]] = False
+        self.first = np.flatnonzero(new)
+        doc = np.searchsorted(self.ends, self.first, side="right")
+        self.last = np.minimum(np.append(self.first[1:], n)[: len(self.first)] - 1, self.ends[doc] - LENGTH)
+        # Least hashes are small numbers; the factor spreads them over all tasks again.
+        self.marks, self.owner = least[self.first] * _FACTORS[0], self.ids[doc]
         # Of strings that lie one step apart, the first and the last say what stands between.
         self.extents = _join(self.hashes[self.first], self.hashes[self.last], _FACTORS[0]) + (self.last - self.first).astype(np.uint64)
 
@@ -72,8 +85,8 @@ class Chunk:
         """
         if not replies:
             return self.marks, self.owner
-        asked, least, several = _distinct(self.marks, self.owner)
-        shared = ((replies[0] & 2 > 0) | several)[np.searchsorted(asked, self.marks)]
+        _, _, several, of = _distinct(self.marks, self.owner)
+        shared = ((replies[0] & 2 > 0) | several)[of]
         short = self.last - self.first <= LENGTH
         by_run = np.flatnonzero(shared & short)
         if len(replies) == 1:
@@ -107,20 +120,23 @@ def _positions(first: np.ndarray, last: np.ndarray, owner: np.ndarray) -> tuple[
     return np.repeat(first - np.cumsum(size) + size, size) + np.arange(int(size.sum())), np.repeat(owner, size)
 
 
-def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values in order, the least document that holds each, and whether several do."""
-    order = np.lexsort((owner, values))
+def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, the least document that holds each, whether several do, and where each value went."""
+    if not len(values):
+        return values, owner, np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64)
+    order = np.argsort(values)
     values, owner = values[order], owner[order]
-    new = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
-    last = np.append(new[1:], len(values))[: len(new)] - 1
-    return values[new], owner[new], owner[new] != owner[last]
+    first = np.r_[True, values[1:] != values[:-1]]
+    new, of = np.flatnonzero(first), np.empty(len(values), dtype=np.int64)
+    of[order] = np.cumsum(first) - 1
+    least = np.minimum.reduceat(owner, new)
+    return values[new], least, least != np.maximum.reduceat(owner, new), of
 
 
 def _earlier(values: np.ndarray, owner: np.ndarray, reply: np.ndarray) -> np.ndarray:
     """Whether a document before the owner holds the value, here or in another chunk."""
-    asked, least, _ = _distinct(values, owner)
-    at = np.searchsorted(asked, values)
-    return (reply[at] & 1 > 0) | (least[at] < owner) if len(values) else np.zeros(0, dtype=bool)
+    _, least, _, of = _distinct(values, owner)
+    return (reply[of] & 1 > 0) | (least[of] < owner)
 
 
 def _compare(group: pa.Table) -> pa.Table:
@@ -128,12 +144,8 @@ def _compare(group: pa.Table) -> pa.Table:
     values = [np.frombuffer(x, "<u8") for x in group.column("found").to_pylist()]
     owner = np.concatenate([np.frombuffer(x, "<i8") for x in group.column("owner").to_pylist()])
     lengths, values = [len(v) for v in values], np.concatenate(values)
-    order = np.lexsort((owner, values))
-    new = np.r_[True, np.diff(values[order]) != 0]
-    of = np.cumsum(new) - 1
-    least, count = owner[order][new][of], np.bincount(of)[of]
-    reply = np.empty(len(values), dtype=np.uint8)
-    reply[order] = (least < owner[order]) + 2 * (count > 1)
+    _, least, _, of = _distinct(values, owner)
+    reply = ((least[of] < owner) + 2 * (np.bincount(of)[of] > 1)).astype(np.uint8)
     replies = [x.tobytes() for x in np.split(reply, np.cumsum(lengths)[:-1])]
     return pa.table({"chunk": group.column("chunk"), "part": group.column("part"), "reply": pa.array(replies, pa.binary())})
 
@@ -201,7 +213,7 @@ def _bucketed(df: DataFrame, key: str) -> DataFrame:
 
 
 def _by_part(values: np.ndarray, owner: np.ndarray, bits: int) -> list[pa.RecordBatch]:
-    values, least, _ = _distinct(values, owner)
+    values, least, _, _ = _distinct(values, owner)
     part = (values >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
     if not len(first):
