@@ -1,10 +1,8 @@
 """Approximate profiles with bounded error and bounded memory, for feeds too large for exact answers.
 
-* distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache DataSketches): a
-  fixed-size binary sketch per group and task, merged after the shuffle, instead of shuffling
-  every distinct value.  The sketch is one binary buffer, so large sketches stay cheap to plan;
-  Spark's ``approx_count_distinct`` keeps each register word as a separate buffer field and
-  cannot go to the precision needed here;
+* distinct counts use theta sketches (``theta_sketch_agg``, Apache DataSketches): a binary sketch of
+  bounded size per group and task, merged after the shuffle, instead of shuffling every distinct
+  value.  A sketch that is not yet full holds every hash, so small groups are counted exactly;
 * quantiles use ``percentile_approx`` (a mergeable quantile summary with rank error at most
   ``1/accuracy`` of the group's rows), returning a value of the group;
 * heavy hitters are counted exactly with map-side combining and filtered by their share.
@@ -17,52 +15,23 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import join_checked, materialize
-
-# log2 of the HLL sketch's register count.  Relative standard error is about 1.04 / 2^(k/2):
-# 2^16 registers give 0.41% (a 2% bound is five standard errors away) in a 32 KB sketch;
-# 2^18 give 0.2% (a 1% bound is five standard errors away) in a 128 KB sketch.
+# log2 of the hashes that a sketch holds; up to so many distinct values are exact.  Beyond, the
+# relative standard error is about 1 / 2^(k/2): 0.4% with 2^16 (a 2% bound is five standard errors
+# away), at most 0.5 MB; 0.2% with 2^18 (1% is five away), at most 2 MB.
 GROUP_LG_K = 16
 GLOBAL_LG_K = 18
-# Groups whose estimate is below this are recounted exactly (sketches are not exact when small).
-EXACT_BELOW = 5_000
 QUANTILE_ACCURACY = 10_000
 
 
-def _tag(c: str) -> Column:
-    """A non-NULL join key that keeps NULL as its own group."""
-    return F.when(F.col(c).isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col(c)))
-
+def _distinct(value: str, lg_k: int) -> Column:
+    """Estimated distinct non-NULL values.  The prefix makes empty text count, which sketches ignore."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("V"), F.col(value)), lg_k))
 
-def approx_distinct_by_group(
-    df: DataFrame, by: str, value: str, alias: str, count_alias: str, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per group (NULL is a group): exact rows and an estimate of distinct non-NULL ``value``.
 
-    Groups whose estimate falls below ``exact_below`` are recounted exactly, so small groups are
-    always exact; only those groups' rows are read again, selected by a size-checked join.
-    """
-    tagged = df.select(_tag(by).alias("_g"), F.col(by), F.col(value))
-    groups = tagged.groupBy("_g", by).agg(
-        F.count(F.lit(1)).alias(count_alias),
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, GROUP_LG_K)).alias("_estimate"),
-    )
-    groups = materialize(groups)
-    small = groups.where(F.col("_estimate") < exact_below).select("_g")
-    exact = (
-        join_checked(tagged.where(F.col(value).isNotNull()), small, "_g", "left_semi")
-        .select("_g", value)
-        .distinct()
-        .groupBy("_g")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return groups.join(exact, "_g", "left").select(
-        by,
-        count_alias,
-        F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("bigint")
-        .alias(alias),
+def approx_distinct_by_group(df: DataFrame, by: str, value: str, alias: str, count_alias: str) -> DataFrame:
+    """Per group (NULL is a group): exact rows and an estimate of distinct non-NULL ``value``, in one pass."""
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias(count_alias), _distinct(value, GROUP_LG_K).cast("bigint").alias(alias)
     )
 
 
@@ -71,7 +40,7 @@ def approx_key_surplus(df: DataFrame, keys: dict[str, str], null_columns: dict[s
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         *[
-            (F.count(F.lit(1)) - F.hll_sketch_estimate(F.hll_sketch_agg(k, GLOBAL_LG_K))).alias(alias)
+            (F.count(F.lit(1)) - _distinct(k, GLOBAL_LG_K)).cast("bigint").alias(alias)
             for alias, k in keys.items()
         ],
         *[(F.count(F.lit(1)) - F.count(F.col(c))).alias(alias) for alias, c in null_columns.items()],

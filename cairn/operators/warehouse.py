@@ -259,16 +259,18 @@ def seller_ranking(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_category(fact_with_category: DataFrame, n: int = 3) -> DataFrame:
+def top_products_by_category(fact: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """Per English category, the ``n`` products with the highest revenue (ties by product_id).
 
-    Products are summed first (map-side combine), then ranked per category; Spark applies the
-    rank limit inside each task before the shuffle, so only ``n`` rows per category and task move.
+    Items are summed per product before the category is joined, so a hot product sends one row per
+    task through the shuffle.  Spark applies the rank limit inside each task before the next one,
+    so only ``n`` rows per category and task move.
     """
-    per_product = fact_with_category.groupBy("product_category_name_english", "product_id").agg(
+    per_product = fact.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum("price").cast("decimal(20,2)").alias("total_price"),
     )
+    per_product = with_english_category(per_product, products)
     order = Window.partitionBy("product_category_name_english").orderBy(F.desc("total_price"), F.asc("product_id"))
     return (
         per_product.withColumn("category_rank", F.row_number().over(order))

@@ -16,7 +16,7 @@ from cairn.tables import CUSTOMERS, ORDER_ITEMS
 
 
 def approx_persons_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state: exact accounts and distinct persons estimated within 2% (exact below 5,000)."""
+    """Per state: exact accounts and distinct persons estimated within 2% (exact for small states)."""
     return S.approx_distinct_by_group(
         read_raw(spark, data_dir, CUSTOMERS), "customer_state", "customer_unique_id", "persons", "accounts"
     )

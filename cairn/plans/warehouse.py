@@ -136,8 +136,7 @@ def seller_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products by revenue within each English category."""
-    fact = W.with_english_category(*fact_and_products(spark, data_dir))
-    return W.top_products_by_category(fact, 3)
+    return W.top_products_by_category(*fact_and_products(spark, data_dir), 3)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,14 @@ def test_heavy_hitter_threshold_is_inclusive(spark):
 def test_small_groups_get_exact_distinct_counts(spark):
     from cairn.operators.sketches import approx_distinct_by_group
 
-    rows = [("SP", f"p{i % 7}") for i in range(40)] + [(None, "p1"), (None, "p1"), (None, None), ("RJ", None)]
+    rows = [("SP", f"p{i % 7}") for i in range(40)] + [(None, "p1"), (None, "p1"), (None, None), ("RJ", None), ("MG", ""), ("MG", "a")]
     df = spark.createDataFrame(rows, "state string, person string")
     got = {r.state: (r.accounts, r.persons) for r in approx_distinct_by_group(df, "state", "person", "persons", "accounts").collect()}
-    assert got == {"SP": (40, 7), None: (3, 1), "RJ": (1, 0)}
+    assert got == {"SP": (40, 7), None: (3, 1), "RJ": (1, 0), "MG": (2, 2)}
+
+
+def test_key_surplus_of_a_tiny_table_counts_empty_text(spark):
+    from cairn.operators.sketches import approx_key_surplus
+
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("b",), (None,)], "key string")
+    assert tuple(approx_key_surplus(df, {"surplus": "key"}, {"nulls": "key"}).first()) == (5, 2, 1)
