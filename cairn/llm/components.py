@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cairn.operators.joins import materialize, materialize_counted
 
-# Members of a group that all others are compared with in the first round after that of the two ends.
-FIRST_COMPARED = 8
+# Members of a group that all others are compared with in the first round after that of the two ends,
+# and how many times as many in each later one.
+FIRST_COMPARED = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def connect_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame])
     """Components of the nodes that share a group and are alike: ``node``, ``component``, without single nodes.
 
     ``members`` has rows of ``node`` and ``group``; repeated ones count once.  ``alike`` gets pairs ``a``, ``b`` and returns
-    those to link.  The result is the same as if all pairs in a group were compared, but few are:
+    those to link; its first pairs name every node that shares a group.  The result is the same as if all pairs in a group were compared, but few are:
     first every member is compared with the smallest and the largest one.  A group that is then
-    connected is done, as most are.  In the others each member is compared with some 8, 64, 512
+    connected is done, as most are.  In the others each member is compared with some 16, 256, 4096
     and so on of those that it is not yet connected to, drawn by a hash, until the group is connected
     or all have had their turn.
     """
@@ -73,17 +74,18 @@ def connect_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame])
     while True:
         left = left.join(found, "node", "left").withColumn("of", F.coalesce("component", "node")).drop("component")
         apart = left.groupBy("group").agg(F.min("of").alias("least"), F.max("of").alias("most"), F.max("turn").alias("last"))
-        apart = materialize(apart.where((F.col("least") != F.col("most")) & (F.col("last") >= start)).select("group"), "groups-apart")
+        apart = apart.where((F.col("least") != F.col("most")) & (F.col("last") >= start)).select("group")
         left, rows = materialize_counted(left.join(apart, "group", "left_semi"), "members-apart")
         if not rows:
             return found
         compared = left.where((F.col("turn") >= start) & (F.col("turn") < stop))
         compared = materialize(compared.select("group", F.col("node").alias("other"), F.col("of").alias("of_other")), "compared-members")
         pairs = left.join(compared, "group").where("of != of_other").select("node", "other")
-        links = alike(_ordered(pairs)).union(found.select("node", "component"))
-        found = materialize(connected_components(links), "components")
+        links, new = materialize_counted(alike(_ordered(pairs)), "new-links")
+        if new:
+            found = materialize(connected_components(links.union(found.select("node", "component"))), "components")
         left = left.drop("of")
-        start, stop = stop, 8 * stop
+        start, stop = stop, FIRST_COMPARED * stop
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

@@ -113,12 +113,15 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def compared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
+    sets: list[DataFrame] = []
+
     def alike(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "pairs")
-        used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = lines.where("shingles IS NOT NULL").select("node", "shingles").join(used, "node", "left_semi")
-        sets = materialize(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
-        both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        if not sets:  # the first pairs name all lines that are ever compared
+            used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            found = lines.where("shingles IS NOT NULL").select("node", "shingles").join(used, "node", "left_semi")
+            sets.append(materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets"))
+        both = pairs.join(sets[0].toDF("a", "of_a"), "a").join(sets[0].toDF("b", "of_b"), "b")
         return both.where(compared("of_a", "of_b") >= similar_from).select("a", "b")
 
     components = connect_groups(entered, alike)
