@@ -64,7 +64,8 @@ def connect_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame])
     or all have had their turn.
     """
     ends = members.groupBy("group").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count(F.lit(1)).alias("size"))
-    meeting = members.join(materialize(ends.where("least != most"), "shared-groups"), "group")
+    # Few members share a group; written once, they spare later steps the shuffle of all.
+    meeting = materialize(members.join(materialize(ends.where("least != most"), "shared-groups"), "group"), "meeting-members")
     pairs = meeting.select("node", F.explode(F.array("least", "most")).alias("other"))
     found = materialize(connected_components(alike(_ordered(pairs))), "components")
     # With three members, the two ends have met everyone.
