@@ -237,3 +237,20 @@ def format_violations(df: DataFrame, table_name: str, patterns: dict[str, tuple[
         F.lit(table_name).alias("table_name"), "column_name", fmt.alias("expected_format"),
         F.col("violations").cast("bigint").alias("violations"),
     )
+
+
+def missing_together(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
+    """Rows per combination of NULL columns: ``table_name``, ``missing_columns``, ``missing_count``, ``rows``.
+
+    ``missing_columns`` joins the names by commas in the order of ``columns``; rows that lack nothing have
+    empty text.  Only NULL is missing.  A table without rows has no combination.
+    """
+    missing = [F.col(c).isNull() for c in columns]
+    names = F.concat_ws(",", *[F.when(m, F.lit(c)) for m, c in zip(missing, columns)])
+    count = sum((m.cast("int") for m in missing), F.lit(0))
+    return (
+        df.select(names.alias("missing_columns"), count.alias("missing_count"))
+        .groupBy("missing_columns", "missing_count")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table_name).alias("table_name"), "missing_columns", "missing_count", "rows")
+    )

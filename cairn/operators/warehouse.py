@@ -435,3 +435,48 @@ def purchase_intervals(orders: DataFrame, customers: DataFrame) -> DataFrame:
         (F.min("_micros") / F.lit(MICROS_PER_DAY)).alias("min_days_since_previous"),
         (F.max("_micros") / F.lit(MICROS_PER_DAY)).alias("max_days_since_previous"),
     )
+
+
+def dim_category(products: DataFrame, translations: DataFrame, manual: dict[str, str]) -> DataFrame:
+    """One row per category of ``products`` or ``translations``, with its English name and number of products.
+
+    ``translation_source`` tells where the name comes from: ``feed``, ``manual`` or ``none``, where
+    the category stands for itself.  Products without a category are one row whose names are NULL.
+    """
+    name = F.col("product_category_name")
+    counts = products.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products"))
+    feed = translations.select("product_category_name", F.col("product_category_name_english").alias("from_feed"))
+    by_hand = F.coalesce(*[F.when(name == k, F.lit(v)) for k, v in manual.items()], F.lit(None).cast("string"))
+    source = F.when(F.col("from_feed").isNotNull(), "feed").when(by_hand.isNotNull(), "manual").otherwise("none")
+    return counts.join(feed, "product_category_name", "full").select(
+        name,
+        F.coalesce("from_feed", by_hand, name).alias("product_category_name_english"),
+        source.alias("translation_source"),
+        F.coalesce("products", F.lit(0)).alias("products"),
+    )
+
+
+def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Persons by month of first purchase who buy in each later month.
+
+    Returns ``cohort_month``, ``months_since``, ``cohort_persons``, ``active_persons`` and ``retention``.
+    A person's purchases are reduced to the set of their months before the shuffle, so neither a person
+    nor an account with very many orders makes a large group.
+    """
+    month = F.trunc(F.to_date("order_purchase_timestamp"), "month")
+    persons = (
+        orders.select("customer_id", month.alias("month"))
+        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(F.collect_set("month").alias("months"))
+    )
+    bought = persons.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.round(F.months_between("month", "cohort_month")).cast("int")
+    active = bought.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_persons"))
+    cohort = Window.partitionBy("cohort_month")
+    return active.select(
+        "cohort_month",
+        "months_since",
+        F.max(F.when(F.col("months_since") == 0, F.col("active_persons"))).over(cohort).alias("cohort_persons"),
+        "active_persons",
+    ).withColumn("retention", F.col("active_persons") / F.col("cohort_persons"))

@@ -152,6 +152,15 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table, the rows for each combination of columns that are NULL together."""
+    out = None
+    for feed in FEEDS:
+        part = P.missing_together(read_raw(spark, data_dir, feed), feed.column_names, feed.raw_name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # --- statements of the same results in portable SQL ----------------------------------------
 
 
@@ -353,3 +362,10 @@ FORMAT_VIOLATIONS_SQL = " UNION ALL ".join(
     for feed, patterns in FORMATS.items()
     for c, (name, rx) in patterns.items()
 )
+MISSING_VALUE_PATTERNS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.raw_name}' AS table_name, "
+    f"concat_ws(',', {', '.join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in f.column_names)}) AS missing_columns, "
+    f"CAST({' + '.join(f'({c} IS NULL)::INTEGER' for c in f.column_names)} AS INTEGER) AS missing_count, "
+    f'count(*) AS "rows" FROM {f.raw_name} GROUP BY ALL'
+    for f in FEEDS
+)

@@ -16,6 +16,13 @@ from cairn.session import new_run_dir, run_side_by_side
 from cairn.sources.tables import read_raw, write_counted
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 
+# English names for categories that the translation feed lacks.
+MANUAL_TRANSLATIONS = {
+    "artesanato_regional": "regional_crafts",
+    "kits_presente_local": "local_gift_kits",
+    "relogios_joias": "watches_jewellery",
+}
+
 
 def staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Accepted rows of one feed, typed and renamed, computed from its raw table."""
@@ -79,6 +86,14 @@ def build_dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return _write(spark, product_dimension(spark, data_dir), warehouse_dir, "dim_product")
 
 
+def build_dim_category(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, manual: dict[str, str] = MANUAL_TRANSLATIONS
+) -> DataFrame:
+    """Category dimension: English names from the feed, then from ``manual``; products without a category stay apart."""
+    dim = W.dim_category(*staged_many(spark, data_dir, PRODUCTS, CATEGORY_TRANSLATION), manual)
+    return _write(spark, dim, warehouse_dir, "dim_category")
+
+
 def build_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sales fact at item grain: accepted items of accepted orders of accepted accounts.
 
@@ -123,6 +138,11 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sales_summary(fact, ["year", "month"], distinct_customers=True)
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase and months since: the persons who buy again, and their share."""
+    return W.cohort_retention(*staged_many(spark, data_dir, ORDERS, CUSTOMERS))
+
+
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, distinct orders, revenue and freight per English product category."""
     fact = W.with_english_category(*fact_and_products(spark, data_dir))
@@ -307,3 +327,24 @@ REPEAT_PURCHASE_INTERVAL_SQL = _STAGED_SQL + (
     "min(micros) / 86400000000.0 AS min_days_since_previous, max(micros) / 86400000000.0 AS max_days_since_previous "
     "FROM r GROUP BY ALL"
 )
+BUILD_DIM_CATEGORY_SQL = (
+    f"WITH p AS ({accepted_sql(PRODUCTS)}), t AS ({accepted_sql(CATEGORY_TRANSLATION)}), "
+    f"m AS (SELECT * FROM (VALUES {', '.join(map(str, MANUAL_TRANSLATIONS.items()))}) v(name, english)), "
+    "names AS (SELECT product_category_name AS name FROM p UNION SELECT product_category_name FROM t) "
+    "SELECT n.name AS product_category_name, "
+    "coalesce(t.product_category_name_english, m.english, n.name) AS product_category_name_english, "
+    "CASE WHEN t.product_category_name IS NOT NULL THEN 'feed' WHEN m.name IS NOT NULL THEN 'manual' ELSE 'none' END "
+    "AS translation_source, "
+    "(SELECT count(*) FROM p WHERE p.product_category_name IS NOT DISTINCT FROM n.name) AS products "
+    "FROM names n LEFT JOIN t ON t.product_category_name = n.name LEFT JOIN m ON m.name = n.name"
+)
+CUSTOMER_COHORT_RETENTION_SQL = (
+    f"WITH o AS ({accepted_sql(ORDERS)}), c AS ({accepted_sql(CUSTOMERS)}), "
+    "b AS (SELECT DISTINCT customer_unique_id AS person, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS bought "
+    "FROM o JOIN c ON o.customer_id = c.customer_id), "
+    "f AS (SELECT person, min(bought) AS cohort_month FROM b GROUP BY person), "
+    "s AS (SELECT cohort_month, count(*) AS cohort_persons FROM f GROUP BY cohort_month) "
+    "SELECT cohort_month, CAST(date_diff('month', cohort_month, bought) AS INTEGER) AS months_since, cohort_persons, "
+    "count(*) AS active_persons, CAST(count(*) AS DOUBLE) / cohort_persons AS retention "
+    "FROM b JOIN f USING (person) JOIN s USING (cohort_month) GROUP BY cohort_month, bought, cohort_persons"
+)

@@ -41,6 +41,7 @@ JOBS = [
     (profiling.order_timestamp_sequence_audit, profiling.ORDER_TIMESTAMP_SEQUENCE_AUDIT_SQL),
     (profiling.repeated_key_conflicts, profiling.REPEATED_KEY_CONFLICTS_SQL),
     (profiling.format_violations, profiling.FORMAT_VIOLATIONS_SQL),
+    (profiling.missing_value_patterns, profiling.MISSING_VALUE_PATTERNS_SQL),
     (integrity.untranslated_categories, integrity.UNTRANSLATED_CATEGORIES_SQL),
     (integrity.orders_without_customer, integrity.ORDERS_WITHOUT_CUSTOMER_SQL),
     (integrity.items_without_order, integrity.ITEMS_WITHOUT_ORDER_SQL),
@@ -49,12 +50,14 @@ JOBS = [
     (warehouse.build_dim_customer, warehouse.BUILD_DIM_CUSTOMER_SQL),
     (warehouse.build_dim_date, warehouse.BUILD_DIM_DATE_SQL),
     (warehouse.build_dim_product, warehouse.BUILD_DIM_PRODUCT_SQL),
+    (warehouse.build_dim_category, warehouse.BUILD_DIM_CATEGORY_SQL),
     (warehouse.build_fact_sales, warehouse.BUILD_FACT_SALES_SQL),
     (warehouse.reconcile_fact_sales, warehouse.RECONCILE_FACT_SALES_SQL),
     (warehouse.check_calendar_coverage, warehouse.CHECK_CALENDAR_COVERAGE_SQL),
     (warehouse.sales_by_state, warehouse.SALES_BY_STATE_SQL),
     (warehouse.sales_by_state_city, warehouse.SALES_BY_STATE_CITY_SQL),
     (warehouse.sales_by_month, warehouse.SALES_BY_MONTH_SQL),
+    (warehouse.customer_cohort_retention, warehouse.CUSTOMER_COHORT_RETENTION_SQL),
     (warehouse.sales_by_category, warehouse.SALES_BY_CATEGORY_SQL),
     (warehouse.seller_sales_ranking, warehouse.SELLER_SALES_RANKING_SQL),
     (warehouse.top_products_by_category, warehouse.TOP_PRODUCTS_BY_CATEGORY_SQL),
