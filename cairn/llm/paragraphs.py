@@ -118,7 +118,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def alike(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "pairs")
         if not sets:  # the first pairs name all lines that are ever compared
-            used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            # Written first, so that Spark knows its size before it would shuffle the shingles of all lines.
+            used = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-lines")
             found = lines.where("shingles IS NOT NULL").select("node", "shingles").join(used, "node", "left_semi")
             sets.append(materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets"))
         both = pairs.join(sets[0].toDF("a", "of_a"), "a").join(sets[0].toDF("b", "of_b"), "b")
