@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,43 +44,49 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _PARTS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption".split())
 
 
+# An element that is named like an aside but holds too much of the page to be one counts this much.
+_DOUBTFUL = 0.5
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "aside", "in_article", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "signs", "aside", "doubtful", "in_article", "score", "plain", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Node | None, signs: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.signs = tag, parent, signs
+        self.aside: bool | None = None
+        self.doubtful = False
         self.in_article = tag in _ARTICLE or bool(parent and parent.in_article)
-        self.score, self.chars, self.linked = 0.0, 0, 0
+        self.score, self.plain, self.chars, self.linked = 0.0, 0, 0, 0
 
+    def up(self) -> Iterator[_Node]:
+        """The element and all around it."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
 
-def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
-    if tag in _ASIDE or tag == "header" and not parent.in_article:
-        return True
-    if tag in _ARTICLE or tag in ("html", "body") or not attributes:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-    return not words.isdisjoint(_ASIDE_WORDS) or not parent.in_article and not words.isdisjoint(_HEAD_WORDS)
 
+def _signs(tag: str, attributes: str, parent: _Node) -> frozenset[str]:
+    """What says that an element is an aside: its tag, being hidden, or words in its class, id or role."""
+    found = {f"<{tag}>"} if tag in _ASIDE or tag == "header" and not parent.in_article else set()
+    if attributes and tag not in ("html", "body"):
+        if tag not in _ARTICLE and _HIDDEN.search(attributes):
+            found.add("<hidden>")
+        words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+        found |= words & (_ASIDE_WORDS if parent.in_article else _ASIDE_WORDS | _HEAD_WORDS)
+    return frozenset(found)
 
-def _blocks(html: str) -> list[tuple[str, _Node]]:
-    """The blocks of text outside asides with the element that each stands in; elements get their characters."""
-    node, blocks, parts = _Node("", None, False), [], []
-    links = linked = at = 0
+
+def _blocks(html: str) -> list[tuple[_Node, list[tuple[str, _Node, bool]]]]:
+    """The blocks of text with the element that each stands in; a block has pieces of text, their elements and if they are links."""
+    node, blocks, parts = _Node("", None), [], []
+    links = at = 0
 
     def end_block(node: _Node) -> None:
-        nonlocal linked
+        nonlocal parts
         if parts:
-            if text := " ".join("".join(parts).split()):
-                blocks.append((text, node))
-                up = node
-                while up:
-                    up.chars += len(text)
-                    up.linked += min(linked, len(text))
-                    up = up.parent
-            parts.clear()
-        linked = 0
+            blocks.append((node, parts))
+            parts = []
 
     def block_of(node: _Node) -> _Node:
         while node.tag in _INLINE:
@@ -87,9 +96,8 @@ def _blocks(html: str) -> list[tuple[str, _Node]]:
     while at < len(html):
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
-        if text and not node.aside:
-            parts.append(text := unescape(text) if "&" in text else text)
-            linked += len(text) if links else 0
+        if text and (parts or not text.isspace()):
+            parts.append((unescape(text) if "&" in text else text, node, links > 0))
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
@@ -97,8 +105,8 @@ def _blocks(html: str) -> list[tuple[str, _Node]]:
             continue
         if name not in _INLINE:
             end_block(block_of(node))
-        elif name == "br" and not node.aside:
-            parts.append(" ")
+        elif name == "br" and parts:
+            parts.append((" ", node, False))
         if tag[1]:
             found = node
             while found and found.tag != name and (name not in _INLINE or found.tag in _INLINE):
@@ -119,20 +127,65 @@ def _blocks(html: str) -> list[tuple[str, _Node]]:
                 up = up.parent
             node, links = up, 0
         links += name == "a"
-        node = _Node(name, node, node.aside or _is_aside(name, tag[3], node))
+        node = _Node(name, node, _signs(name, tag[3], node))
     end_block(block_of(node))
     return blocks
 
 
+def _without_asides(blocks: list[tuple[_Node, list[tuple[str, _Node, bool]]]]) -> list[tuple[str, _Node]]:
+    """The text of the blocks outside asides with their elements, which get their characters.
+
+    An element with the signs of an aside is none if it holds the page's largest article element or
+    half of the text that is not links.  Nor does a word say anything if the other elements that it
+    names hold so much together.
+    """
+    plain = [(node, len(text.strip())) for _, parts in blocks for text, node, link in parts if not link]
+    total = sum(size for _, size in plain)
+    for node, size in plain:
+        for up in node.up():
+            up.plain += size
+    articles = {id(up): up for node, _ in blocks if node.in_article for up in node.up() if up.tag in _ARTICLE and not up.signs}
+    largest = max(articles.values(), key=lambda n: n.plain, default=None)
+    around = {id(up) for up in largest.up()} if largest else set()
+
+    def holds_most(node: _Node) -> bool:
+        # Beside an article element, a long footer or menu stays one; a form can be around the whole page.
+        certain = largest and node.tag in _ASIDE and node.tag != "form"
+        return id(node) in around or node.plain * 2 >= total > 0 and not certain
+
+    named = Counter()
+    for node, size in plain:
+        named.update(dict.fromkeys({s for up in node.up() if up.signs and not holds_most(up) for s in up.signs}, size))
+
+    def aside(node: _Node) -> bool:
+        for up in reversed(list(takewhile(lambda n: n.aside is None, node.up()))):
+            telling = any(s[0] == "<" or named[s] * 2 < total or not total for s in up.signs)
+            up.aside = bool(up.parent and up.parent.aside) or telling and not holds_most(up) and up.tag not in _ARTICLE
+            up.doubtful = bool(up.signs or up.parent and up.parent.doubtful)
+        return node.aside
+
+    found = []
+    for node, parts in blocks:
+        parts = [p for p in parts if not aside(p[1])]
+        if text := " ".join("".join(p[0] for p in parts).split()):
+            aside(node)
+            found.append((text, node))
+            linked = min(sum(len(p[0]) for p in parts if p[2]), len(text))
+            for up in node.up():
+                up.chars += len(text)
+                up.linked += linked
+    return found
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line: its blocks in page order, joined by blanks.
 
     Each block gives its element points for length and commas, its parent half of them and that
-    one's parent a third.  An element's points count less the more of its text is links.  The best
-    element is taken, or the article element around it, with those of its siblings that hold
-    much text and few links.
+    one's parent a third.  An element's points count less the more of its text is links, and if it
+    is named like an aside.  The best element is taken, or the article element around it, with those of
+    its siblings that hold much text and few links.
     """
-    blocks = _blocks(html)
+    blocks = _without_asides(_blocks(html))
     if not blocks:
         return ""
     scored = {}
@@ -143,7 +196,7 @@ def main_text(html: str) -> str:
                 up.score += points / share
                 scored[id(up)] = up
                 up = up.parent
-    worth = lambda n: n.score * (1 - n.linked / max(n.chars, 1))
+    worth = lambda n: n.score * (1 - n.linked / max(n.chars, 1)) * (_DOUBTFUL if n.doubtful else 1)
     best = max(scored.values(), key=worth)
     while best.tag in _PARTS:
         best = best.parent

@@ -248,6 +248,20 @@ def test_main_text_leaves_out_what_is_not_the_article(spark, test_data_dir):
         assert r.n_chars == len(r.text) > 0
 
 
+def test_names_of_asides_around_the_article_do_not_drop_it():
+    story = "<p>Some text, with commas, so that it counts.</p>" * 3
+    text = " ".join(["Some text, with commas, so that it counts."] * 3)
+    side = "<div class=sidebar>side</div><form>find</form>"
+    for page in (
+        f"<div class='content has-sidebar'>{story}</div>{side}",
+        f"<div class='no-comments'><article>{story}</article></div>{side}",
+        f"<form><div>{story}</div></form>{side}",
+        "".join(f"<div class='elementor-widget'>{p}</p></div>" for p in story.split("</p>")[:-1]) + side,
+    ):
+        assert main_text(page) == text
+    assert main_text(f"<article><p>Short.</p></article><footer>{story}</footer>") == "Short."
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
