@@ -38,6 +38,7 @@ _ASIDE_WORDS = frozenset(
 # These belong to the article when they stand inside it.
 _HEAD_WORDS = frozenset("header masthead".split())
 _ARTICLE = frozenset(["article", "main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An open element of these is ended by the start of one of the same group.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Parts of a text that never hold an article on their own.
@@ -182,8 +183,9 @@ def main_text(html: str) -> str:
 
     Each block gives its element points for length and commas, its parent half of them and that
     one's parent a third.  An element's points count less the more of its text is links, and if it
-    is named like an aside.  The best element is taken, or the article element around it, with those of
-    its siblings that hold much text and few links.
+    is named like an aside.  The article element around the best element is taken.  Without one, it
+    is the best element and what stands beside it, as far up as other elements score well too: all
+    but blocks of links.
     """
     blocks = _without_asides(_blocks(html))
     if not blocks:
@@ -200,23 +202,23 @@ def main_text(html: str) -> str:
     best = max(scored.values(), key=worth)
     while best.tag in _PARTS:
         best = best.parent
-    around = best
-    while around and around.tag not in _ARTICLE:
-        around = around.parent
-    if around:
-        kept = {id(around)}
-    else:
-        kept = {id(best)}
-        for text, node in blocks:
-            while node and node.parent is not best.parent:
-                node = node.parent
-            if node and (worth(node) >= worth(best) / 5 or node.chars > 80 and node.linked * 4 < node.chars):
-                kept.add(id(node))
+    top = next((up for up in best.up() if up.tag in _ARTICLE), None)
+    if top:
+        return " ".join(text for text, node in blocks if any(up is top for up in node.up()))
+    # Wrappers that hold nothing else have nothing beside the best element.
+    top = best
+    while top.parent and top.parent.chars == top.chars:
+        top = top.parent
+    top = top.parent or top
+    for other in scored.values():
+        if worth(other) >= worth(best) / 5:
+            above = {id(up) for up in other.up()}
+            while id(top) not in above:
+                top = top.parent
     found = []
     for text, node in blocks:
-        while node and id(node) not in kept:
-            node = node.parent
-        if node:
+        path = list(node.up())
+        if any(up is best for up in path) or any(up is top for up in path) and (node.tag in _HEADINGS or node.linked * 2 < node.chars):
             found.append(text)
     return " ".join(found)
 

@@ -262,6 +262,15 @@ def test_names_of_asides_around_the_article_do_not_drop_it():
     assert main_text(f"<article><p>Short.</p></article><footer>{story}</footer>") == "Short."
 
 
+def test_text_beside_the_longest_part_of_an_article_is_kept():
+    story = "<p>Some text, with commas, so that it counts.</p>" * 9
+    text = " ".join(["Some text, with commas, so that it counts."] * 9)
+    links = "<div><a href=x>one</a> <a href=y>two</a></div>"
+    assert main_text(f"<h1>Title</h1><div class=body>{story}</div><p>End.</p>{links}") == f"Title {text} End."
+    parts = f"<div><div><div>{story}</div></div><section><div><div>{story}</div></div></section></div>"
+    assert main_text(parts + links) == f"{text} {text}"
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
