@@ -1,4 +1,4 @@
-"""Paragraphs that repeat within a corpus, exactly or nearly, by MinHash banding."""
+"""Paragraphs that repeat within a corpus, exactly or nearly, by MinHash banding, and passages that repeat inside them."""
 
 from __future__ import annotations
 
@@ -19,6 +19,9 @@ SHINGLE_WORDS = 5
 SIMILAR_FROM = 0.8
 # Two paragraphs of similarity 0.8 agree in at least one of the bands with probability 0.995.
 BANDS, ROWS_IN_BAND = 10, 4
+# Of so many five-word shingles in a row, the one of the smallest hash starts a passage of so many words.  Both
+# depend on nothing else, so any 50 words that two documents share hold a passage that both have.
+ANCHOR_WINDOW, PASSAGE_WORDS = 26, 25
 ROWS_AT_ONCE = 1500
 _ODD = np.random.default_rng(7).integers(1 << 62, size=(BANDS * ROWS_IN_BAND, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -30,10 +33,10 @@ def _hashed_words(words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()] or [0], dtype=np.uint64)[coded.indices.to_numpy()]
 
 
-def describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line its number of words and a hash of them; then all shingles, where each line's start, and its bands.
+def describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line its number of words and a hash of them; then all shingles, where each line's start, and its bands; last the hashed words.
 
-    Lines without words are of 0 words and have no shingles or bands; the last three are for the other lines.
+    Lines without words are of 0 words and have no shingles or bands; these three are for the other lines.
     """
     split = pc.ascii_split_whitespace(pc.ascii_lower(lines))
     words = split.flatten()
@@ -43,7 +46,7 @@ def describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     full = np.flatnonzero(count)
     key = np.zeros(len(count), dtype=np.uint64)
     if not len(full):
-        return count, key, np.zeros(0, np.uint64), np.zeros(0, int), np.zeros((0, BANDS), np.int64)
+        return count, key, np.zeros(0, np.uint64), np.zeros(0, int), np.zeros((0, BANDS), np.int64), hashed[:0]
     place = np.arange(len(hashed)) - np.repeat(ends[:-1], count)
     power = np.cumprod(np.full(int(count.max()), _ODD[0, 0]))
     key[full] = np.add.reduceat(hashed * power[place], ends[full])
@@ -58,7 +61,38 @@ def describe(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     bands = np.zeros((len(full), BANDS), dtype=np.uint64)
     for k, (a, b) in enumerate(_ODD):
         bands[:, k // ROWS_IN_BAND] = (bands[:, k // ROWS_IN_BAND] + np.minimum.reduceat((found ^ b) * a, first) + np.uint64(k)) * _ODD[2, 0]
-    return count, key, found, first, bands.view(np.int64)
+    return count, key, found, first, bands.view(np.int64), hashed
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest of every ``size`` values in a row."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values, done = best(values[:-step], values[step:]), done + step
+    return values
+
+
+def passages(hashed: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where passages start among the hashed words of documents, and a hash of each; line breaks have no part in it."""
+    if len(hashed) < ANCHOR_WINDOW + SHINGLE_WORDS - 1:
+        return np.zeros(0, int), np.zeros(0, np.uint64)
+    shingles = np.zeros(len(hashed) - SHINGLE_WORDS + 1, dtype=np.uint64)
+    for k in range(SHINGLE_WORDS):
+        shingles = (shingles + hashed[k : k + len(shingles)]) * _ODD[1, 1]
+        shingles ^= shingles >> np.uint64(31)
+    shingles |= np.uint64(1)
+    least = _sliding(np.minimum, shingles, ANCHOR_WINDOW)
+    least[document[: len(least)] != document[-len(least) :]] = 0  # these reach into the next document
+    around = np.zeros(ANCHOR_WINDOW - 1, dtype=np.uint64)
+    start = np.flatnonzero(_sliding(np.maximum, np.concatenate((around, least, around)), ANCHOR_WINDOW) == shingles)
+    last = start + PASSAGE_WORDS - 1
+    start = start[(last < len(hashed)) & (document[np.minimum(last, len(hashed) - 1)] == document[start])]
+    found = np.zeros(len(start), dtype=np.uint64)
+    for k in range(PASSAGE_WORDS):
+        found = (found + hashed[start + k]) * _ODD[3, 0]
+        found ^= found >> np.uint64(31)
+    return start, found
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -69,7 +103,12 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_from: float = SIMILAR_FROM) -> DataFrame:
-    """Every line that another line equals or resembles: ``id``, ``position``, ``n_words``, ``group_size``, ``keep_id``, ``removed``.
+    """Every line that another line equals or resembles, and every passage that occurs again, wherever lines break.
+
+    The columns are ``id``, ``position``, ``n_words``, ``group_size``, ``keep_id``, ``removed``, ``first_word``.
+    The last is NULL for lines.  For passages it counts the words before it in the line ``position``,
+    where it starts.  Passages have 25 words and can overlap; any 50 consecutive words that occur
+    twice hold one.
 
     Lines are compared as sets of five-word shingles of lower-cased words; a shorter line is one
     shingle.  Lines of Jaccard similarity ``similar_from`` or more are linked, and of all that are
@@ -87,8 +126,12 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 lines = pc.split_pattern(pc.fill_null(part.column(1), ""), "\n")
                 offsets = lines.offsets.to_numpy() - lines.offsets[0].as_py()
                 of = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-                count, key, found, first, bands = describe(lines.flatten())
+                count, key, found, first, bands, hashed = describe(lines.flatten())
                 full = np.flatnonzero(count)
+                start, passage = passages(hashed, np.repeat(of, count))
+                before = np.cumsum(count[full]) - count[full]
+                per_line = np.append(np.searchsorted(start, before), len(start)).astype(np.int32)
+                first_word = start - before[np.searchsorted(before, start, "right") - 1] if len(start) else start
                 new = np.zeros(len(full), dtype=bool)
                 new[np.unique(key[full], return_index=True)[1]] = True
                 ends = np.append(first[1:], len(found))
@@ -101,11 +144,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         pa.array(key[full].view(np.int64)),
                         pa.array([b if n else None for b, n in zip(bands.tolist(), new)], pa.list_(pa.int64())),
                         pa.array(sets, pa.binary()),
+                        pa.ListArray.from_arrays(per_line, pa.array(passage.view(np.int64))),
+                        pa.ListArray.from_arrays(per_line, pa.array(first_word.astype(np.int64))),
                     ],
-                    ["id", "position", "n_words", "node", "bands", "shingles"],
+                    ["id", "position", "n_words", "node", "bands", "shingles", "passages", "first_words"],
                 )
 
-    kinds = "id long, position long, n_words long, node long, bands array<long>, shingles binary"
+    kinds = "id long, position long, n_words long, node long, bands array<long>, shingles binary, passages array<long>, first_words array<long>"
     lines = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, kinds), "paragraphs")
     entered = lines.where("bands IS NOT NULL").select("node", F.explode("bands").alias("group"))
 
@@ -131,11 +176,27 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "position"))
     groups = grouped.groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("position") == F.col("first.position"))
-    return grouped.join(materialize(groups, "paragraph-groups"), "group").select(
-        "id", "position", "n_words", "group_size", F.col("first.id").alias("keep_id"), (~kept).alias("removed")
+    found = grouped.join(materialize(groups, "paragraph-groups"), "group").select(
+        "id", "position", "n_words", "group_size", F.col("first.id").alias("keep_id"), (~kept).alias("removed"), F.lit(None).cast("long").alias("first_word")
+    )
+    return found.union(_repeated_passages(lines))
+
+
+def _repeated_passages(lines: DataFrame) -> DataFrame:
+    every = lines.select(F.explode("passages").alias("passage"))
+    # Few passages repeat; their list is written first, so that Spark can broadcast it while small.
+    again = materialize(every.groupBy("passage").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "repeated-passages")
+    places = lines.select("id", "position", F.explode(F.arrays_zip("passages", "first_words")).alias("at"))
+    places = places.select("id", "position", F.col("at.first_words").alias("first_word"), F.col("at.passages").alias("passage"))
+    places = materialize(places.join(again, "passage"), "passage-places")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "position", "first_word")
+    firsts = places.groupBy("passage").agg(F.min(place).alias("first"))
+    return places.join(firsts, "passage").select(
+        "id", "position", F.lit(PASSAGE_WORDS).cast("long").alias("n_words"), "group_size", F.col("first.id").alias("keep_id"),
+        (~place.eqNullSafe(F.col("first"))).alias("removed"), "first_word",
     )
 
 
 def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated paragraphs of all documents, with the document in which each group's first stays."""
+    """The repeated paragraphs and passages of all documents, with the document in which each group's first stays."""
     return repeated_paragraphs(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

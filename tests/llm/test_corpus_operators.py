@@ -199,10 +199,27 @@ def test_shared_and_similar_paragraphs_are_found(spark):
     near = [" ".join(w if k != 30 else "new" for k, w in enumerate(line.split())) for line in lines[:20]]
     rows = [(i, f"{line}\nown {i}") for i, line in enumerate(lines)] + [(100 + i, f"head {i}\n{line}") for i, line in enumerate(near)]
     found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    removed = {(r.id, r.position): r.keep_id for r in found if r.removed}
+    removed = {(r.id, r.position): r.keep_id for r in found if r.removed and r.first_word is None}
     assert removed == {(100 + i, 1): i for i in range(20)}
 
 
+def test_passages_are_found_inside_longer_lines_and_across_line_breaks(spark):
+    rng = random.Random(6)
+    shared = [sentence(rng, 50).split() for _ in range(60)]
+    rows = []
+    for i, words in enumerate(shared):
+        cut = rng.randrange(50)
+        rows.append((i, f"{sentence(rng, 200)} {' '.join(words)} {sentence(rng, rng.randrange(90))}"))
+        rows.append((100 + i, f"{sentence(rng, 9)}\n\n{sentence(rng, 30)} {' '.join(words[:cut])}\n{' '.join(words[cut:])} {sentence(rng, 70)}"))
+    rows += [(300, sentence(rng, 400)), (301, None), (302, "short")]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.keep_id) for r in found if r.removed} == {(100 + i, i) for i in range(60)}
+    lines = {i: text.split("\n") for i, text in rows if text}
+    for r in found:
+        words = " ".join(lines[r.id][r.position :]).split()[r.first_word :][: r.n_words]
+        assert len(words) == 25 and " ".join(words) in " ".join(shared[r.id % 100])
+
+
 def test_edit_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     texts = [sentence(rng, 300) for _ in range(6)]
