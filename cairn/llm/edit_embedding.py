@@ -105,10 +105,14 @@ def link_similar(printed: DataFrame, similar_from: float = 0.8, id_col: str = "d
     nodes = printed.groupBy(F.col(print_col).alias("fingerprint")).agg(F.min(id_col).alias("id")).where("id IS NOT NULL")
     nodes = materialize(nodes, "distinct-fingerprints")
     width = 2 * BAND
-    bands = F.array(*[F.concat(F.lit(f"{k}:"), F.substring("fingerprint", k * width + 1, width)) for k in range(SLOTS // BAND)])
-    members = nodes.select(F.col("fingerprint").alias("node"), F.explode(bands).alias("group"))
-    components = connect_groups(members, lambda pairs: pairs.where(likeness(F.col("a"), F.col("b")) >= similar_from))
-    named = nodes.join(components, F.col("fingerprint") == F.col("node"), "left")
-    named = named.select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
-    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    return named.join(least, "component").select("fingerprint", "component_id")
+    # Bands are known by a hash, which can only add candidates.
+    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("fingerprint", k * width + 1, width)) for k in range(SLOTS // BAND)])
+    members = nodes.select(F.col("id").alias("node"), F.explode(bands).alias("group"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(nodes.toDF("of_a", "a"), "a").join(nodes.toDF("of_b", "b"), "b")
+        return both.where(likeness(F.col("of_a"), F.col("of_b")) >= similar_from).select("a", "b")
+
+    components = connect_groups(members, alike)
+    named = nodes.join(components, F.col("id") == F.col("node"), "left")
+    return named.select("fingerprint", F.coalesce("component", "id").alias("component_id"))
