@@ -20,6 +20,8 @@ from cairn.operators.joins import materialize
 
 # Text aligned at a time; each such chunk sends every pair of unlike tokens through the shuffle once.
 CHUNK_BYTES = 6_000_000
+# Text whose tokens are held in memory at a time; longer texts are aligned alone.
+BYTES_AT_ONCE = 700_000
 TEXTS_AT_ONCE = 64
 _PAIRS: dict[tuple[str, str], TokenizerPair] = {}
 
@@ -75,8 +77,9 @@ class TokenizerPair:
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list[str]]:
         """Groups and links of each text.
 
-        ``link_texts``, ``link_ids`` and ``link_times`` have one entry for each text and distinct linked pair:
-        the A id alone if the B id has the same bytes, else the number of A ids plus A id times B ids plus B id.
+        ``links`` is the number of distinct linked pairs of a text.  ``link_ids`` and ``link_times``
+        have one entry for each of them, text by text: the A id alone if the B id has the same bytes,
+        else the number of A ids plus A id times B ids plus B id.
         """
         size_a, size_b = len(self.a_bytes), len(self.b_bytes)
         (a, n_a), (b, n_b) = map(_flat, self.encode(texts))
@@ -117,11 +120,21 @@ class TokenizerPair:
             "n_a": n_a, "n_b": n_b, "digests": digests,
             "n_groups": np.bincount(of, minlength=len(texts)),
             "n_links": np.bincount(of, in_a * in_b, len(texts)).astype(np.int64),
-            "link_texts": links // every, "link_ids": links % every,
+            "links": np.bincount(links // every, minlength=len(texts)), "link_ids": links % every,
             "link_times": np.bincount(entry, times, len(links)).astype(np.int64),
         }
 
 
+def _by_size(rows: pa.RecordBatch, ends: np.ndarray, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of rows of ``size`` bytes or fewer, or one longer row; ``ends`` are the bytes up to each row's end."""
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield rows.slice(first, last - first), ends[first:last] - before
+        first = last
+
+
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids in a row, and how many each text has."""
     counts = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -162,20 +175,17 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
 
         pair, chunk = tokenizer_pair(byte_level, pieces), TaskContext.get().partitionId() << 32
         for batch in batches:
-            ends, first = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)), 0
-            while first < batch.num_rows:
-                before = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
-                part = batch.slice(first, last - first)
-                found, first, chunk = pair.align(part.column(1).to_pylist()), last, chunk + 1
-                ids, unlike = found["link_ids"], found["link_ids"] >= size_a
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
+            for part, part_ends in _by_size(batch, ends, CHUNK_BYTES):
+                aligned = [pair.align(piece.column(1).to_pylist()) for piece, _ in _by_size(part, part_ends, BYTES_AT_ONCE)]
+                found = {name: np.concatenate([piece[name] for piece in aligned]) for name in aligned[0]}
+                ids, unlike, chunk = found["link_ids"], found["link_ids"] >= size_a, chunk + 1
                 pairs, code, docs = np.unique(ids[unlike], return_inverse=True, return_counts=True)
                 codes = ids.copy()
                 codes[unlike] = size_a + code
                 row = [
-                    chunk, part.column(0).to_pylist(), found["n_a"], found["n_b"], found["n_groups"], found["n_links"], found["digests"],
-                    np.bincount(found["link_texts"], minlength=part.num_rows).astype("<i4").tobytes(),
-                    codes.astype("<i4").tobytes(), found["link_times"].astype("<i8").tobytes(),
+                    chunk, part.column(0).to_pylist(), found["n_a"], found["n_b"], found["n_groups"], found["n_links"], found["digests"].tolist(),
+                    found["links"].astype("<i4").tobytes(), codes.astype("<i4").tobytes(), found["link_times"].astype("<i8").tobytes(),
                     pairs - size_a, docs, np.bincount(ids[~unlike], minlength=size_a),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names)
