@@ -12,8 +12,8 @@ from cairn.llm.corpus import text_or_empty
 from cairn.operators.joins import materialize
 
 SLOTS = 128
-# Slots in a band.  Texts of likeness 0.8 share one of the 32 bands with probability 1 - 5e-8.
-BAND = 4
+# Slots in a band.  Texts of likeness 0.8 share one of the 21 bands with probability 0.998, those of likeness 0.3 with 0.015.
+BAND = 6
 _GRAM = 8
 _rng = np.random.default_rng(11)
 # Whether the walk moves on at a step (modulo the number of rows) when it reads a character of a class; class 0 is the end.
@@ -113,6 +113,13 @@ def link_similar(printed: DataFrame, similar_from: float = 0.8, id_col: str = "d
         both = pairs.join(nodes.toDF("of_a", "a"), "a").join(nodes.toDF("of_b", "b"), "b")
         return both.where(likeness(F.col("of_a"), F.col("of_b")) >= similar_from).select("a", "b")
 
-    components = connect_groups(members, alike)
+    def compare(some: list[str], others: list[str]) -> np.ndarray:
+        some, others = (np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, SLOTS).T.copy() for x in (some, others))
+        agree = np.zeros((some.shape[1], others.shape[1]), dtype=np.uint8)
+        for a, b in zip(some, others):
+            agree += a[:, None] == b
+        return agree >= similar_from * SLOTS
+
+    components = connect_groups(members, alike, lambda: nodes.select(F.col("id").alias("node"), F.col("fingerprint").alias("data")), compare)
     named = nodes.join(components, F.col("id") == F.col("node"), "left")
     return named.select("fingerprint", F.coalesce("component", "id").alias("component_id"))

@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.components import connect_groups
+from cairn.llm.components import connect_groups, only_marked
 from cairn.llm.corpus import read_table
-from cairn.operators.joins import materialize
+from cairn.llm.tokens import _spans as spans
+from cairn.operators.joins import materialize, materialize_counted
 
 SHINGLE_WORDS = 5
 SIMILAR_FROM = 0.8
@@ -95,13 +96,31 @@ def passages(hashed: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.n
     return start, found
 
 
-def similarity(a: bytes, b: bytes) -> float:
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The sorted set of hashed shingles of each line; every line has a word."""
+    _, _, found, first, _, _ = describe(pa.array(lines, pa.string()))
+    return [np.unique(x) for x in np.split(found, first[1:])]
+
+
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """The Jaccard similarity of two sorted sets of shingles."""
-    a, b = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both / (len(a) + len(b) - both)
 
 
+def similarities(some: list[str], others: list[str]) -> np.ndarray:
+    """The Jaccard similarity of every line of one list with every line of the other."""
+    sets = [shingle_sets(lines) for lines in (some, others)]
+    sizes = [np.array([len(x) for x in of]) for of in sets]
+    (left, right), owner = map(np.concatenate, sets), np.repeat(np.arange(len(others)), sizes[1])
+    order = np.argsort(right, kind="stable")
+    start, stop = (np.searchsorted(right[order], left, side) for side in ("left", "right"))
+    meets = owner[order[spans(start, stop - start)]]
+    row = np.repeat(np.repeat(np.arange(len(some)), sizes[0]), stop - start)
+    both = np.bincount(row * len(others) + meets, minlength=len(some) * len(others)).reshape(len(some), len(others))
+    return both / (sizes[0][:, None] + sizes[1] - both)
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_from: float = SIMILAR_FROM) -> DataFrame:
     """Every line that another line equals or resembles, and every passage that occurs again, wherever lines break.
 
@@ -134,8 +153,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 first_word = start - before[np.searchsorted(before, start, "right") - 1] if len(start) else start
                 new = np.zeros(len(full), dtype=bool)
                 new[np.unique(key[full], return_index=True)[1]] = True
-                ends = np.append(first[1:], len(found))
-                sets = [np.unique(found[a:b]).tobytes() if n else None for a, b, n in zip(first, ends, new)]
+                own = pc.if_else(pa.array(new), lines.flatten().take(pa.array(full)), None)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(of[full])),
@@ -143,34 +161,34 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         pa.array(count[full].astype(np.int64)),
                         pa.array(key[full].view(np.int64)),
                         pa.array([b if n else None for b, n in zip(bands.tolist(), new)], pa.list_(pa.int64())),
-                        pa.array(sets, pa.binary()),
+                        own,
                         pa.ListArray.from_arrays(per_line, pa.array(passage.view(np.int64))),
                         pa.ListArray.from_arrays(per_line, pa.array(first_word.astype(np.int64))),
                     ],
-                    ["id", "position", "n_words", "node", "bands", "shingles", "passages", "first_words"],
+                    ["id", "position", "n_words", "node", "bands", "line", "passages", "first_words"],
                 )
 
-    kinds = "id long, position long, n_words long, node long, bands array<long>, shingles binary, passages array<long>, first_words array<long>"
+    kinds = "id long, position long, n_words long, node long, bands array<long>, line string, passages array<long>, first_words array<long>"
     lines = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, kinds), "paragraphs")
     entered = lines.where("bands IS NOT NULL").select("node", F.explode("bands").alias("group"))
 
     @F.pandas_udf("double")
     def compared(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
+        sets = shingle_sets([*a, *b]) if len(a) else []
+        return pd.Series([similarity(x, y) for x, y in zip(sets, sets[len(a) :])], dtype="float64")
 
-    sets: list[DataFrame] = []
+    used: list[DataFrame] = []
 
     def alike(pairs: DataFrame) -> DataFrame:
+        # These pairs name all lines that are ever compared; only their texts are shuffled.
         pairs = materialize(pairs, "pairs")
-        if not sets:  # the first pairs name all lines that are ever compared
-            # Written first, so that Spark knows its size before it would shuffle the shingles of all lines.
-            used = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-lines")
-            found = lines.where("shingles IS NOT NULL").select("node", "shingles").join(used, "node", "left_semi")
-            sets.append(materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets"))
-        both = pairs.join(sets[0].toDF("a", "of_a"), "a").join(sets[0].toDF("b", "of_b"), "b")
+        nodes, n = materialize_counted(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-nodes")
+        texts = only_marked(lines.where("line IS NOT NULL").select("node", "line"), "node", nodes, n).join(nodes, "node", "left_semi")
+        used.append(materialize(texts.groupBy("node").agg(F.min("line").alias("data")), "compared-lines"))
+        both = pairs.join(used[0].toDF("a", "of_a"), "a").join(used[0].toDF("b", "of_b"), "b")
         return both.where(compared("of_a", "of_b") >= similar_from).select("a", "b")
 
-    components = connect_groups(entered, alike)
+    components = connect_groups(entered, alike, lambda: used[0], lambda some, others: similarities(some, others) >= similar_from)
     grouped = lines.select("id", "position", "n_words", "node").join(components, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "node")).select("id", "position", "n_words", "group")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "position"))

@@ -8,10 +8,11 @@ import re
 import zlib
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.llm import edit_embedding, exact, mixing, packing, paragraphs, quality, simhash, substrings, suffix_tree
+from cairn.llm import components, edit_embedding, exact, mixing, packing, paragraphs, quality, simhash, substrings, suffix_tree
 from cairn.llm.components import connect_groups, connected_components
 from cairn.llm.html_text import main_text, page_texts
 from tests.conftest import rows_of
@@ -82,12 +83,16 @@ def test_components_of_a_long_path(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-def test_groups_are_connected_as_if_all_pairs_were_compared(spark):
+@pytest.mark.parametrize("in_block", [2048, 30])
+def test_groups_are_connected_as_if_all_pairs_were_compared(spark, monkeypatch, in_block):
+    monkeypatch.setattr(components, "MEMBERS_IN_BLOCK", in_block)
     rng = random.Random(8)
     members = sorted({(rng.randrange(900), rng.randrange(4)) for _ in range(700)} | {(n, 9) for n in range(2000, 2040)})
     near = lambda a, b: abs(a - b) <= 3
+    table = spark.createDataFrame(members, "node long, group long")
     found = connect_groups(
-        spark.createDataFrame(members, "node long, group long"), lambda pairs: pairs.where("b - a <= 3")
+        table, lambda pairs: pairs.where("b - a <= 3"), lambda: table.select("node", F.col("node").alias("data")).distinct(),
+        lambda some, others: near(np.array(some)[:, None], np.array(others)),
     ).collect()
     nodes = sorted({n for n, _ in members})
     links = {(nodes.index(a), nodes.index(b)) for a, g in members for b, h in members if g == h and b < a and near(a, b)}
