@@ -58,7 +58,11 @@ def _tie_smaller(links: DataFrame) -> DataFrame:
 
 
 def connect_groups(
-    members: DataFrame, alike: Callable[[DataFrame], DataFrame], data: Callable[[], DataFrame], compare: Callable[[list, list], np.ndarray]
+    members: DataFrame,
+    alike: Callable[[DataFrame], DataFrame],
+    data: Callable[[], DataFrame],
+    read: Callable[[list], list],
+    compare: Callable[[list, list], np.ndarray],
 ) -> DataFrame:
     """Components of the nodes that share a group and are alike: ``node``, ``component``, without single nodes.
 
@@ -92,7 +96,7 @@ def connect_groups(
     def link(cell: pa.Table) -> pa.Table:
         """Links between components that have members alike, each component being tied to others only once."""
         block, node, of = (cell.column(c).to_numpy() for c in ("block", "node", "of"))
-        content, links = cell.column("data").to_pylist(), []
+        content, links = read(cell.column("data").to_pylist()), []
         first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
         of = np.unique(of, return_inverse=True)[1]
         for start in range(0, len(first), MEMBERS_AT_ONCE):

@@ -74,11 +74,11 @@ def embed(texts: list[str]) -> np.ndarray:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text column in hexadecimal; NULL counts as empty, and equal texts get equal ones."""
+    """The fingerprint of a text column, SLOTS bytes; NULL counts as empty, and equal texts get equal ones."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.tobytes().hex() for row in embed(texts.tolist())], dtype="object")
+        return pd.Series([row.tobytes() for row in embed(texts.tolist())], dtype="object")
 
     return of(text_or_empty(text))
 
@@ -90,7 +90,7 @@ def likeness(a: Column, b: Column) -> Column:
     def of(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype="float64")
-        slots = [np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, SLOTS) for x in (a, b)]
+        slots = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, SLOTS) for x in (a, b)]
         return pd.Series((slots[0] == slots[1]).mean(axis=1))
 
     return of(a, b)
@@ -104,22 +104,22 @@ def link_similar(printed: DataFrame, similar_from: float = 0.8, id_col: str = "d
     """
     nodes = printed.groupBy(F.col(print_col).alias("fingerprint")).agg(F.min(id_col).alias("id")).where("id IS NOT NULL")
     nodes = materialize(nodes, "distinct-fingerprints")
-    width = 2 * BAND
     # Bands are known by a hash, which can only add candidates.
-    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("fingerprint", k * width + 1, width)) for k in range(SLOTS // BAND)])
+    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("fingerprint", k * BAND + 1, BAND)) for k in range(SLOTS // BAND)])
     members = nodes.select(F.col("id").alias("node"), F.explode(bands).alias("group"))
 
     def alike(pairs: DataFrame) -> DataFrame:
         both = pairs.join(nodes.toDF("of_a", "a"), "a").join(nodes.toDF("of_b", "b"), "b")
         return both.where(likeness(F.col("of_a"), F.col("of_b")) >= similar_from).select("a", "b")
 
-    def compare(some: list[str], others: list[str]) -> np.ndarray:
-        some, others = (np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, SLOTS).T.copy() for x in (some, others))
+    def compare(some: list[bytes], others: list[bytes]) -> np.ndarray:
+        some, others = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, SLOTS).T.copy() for x in (some, others))
         agree = np.zeros((some.shape[1], others.shape[1]), dtype=np.uint8)
         for a, b in zip(some, others):
             agree += a[:, None] == b
         return agree >= similar_from * SLOTS
 
-    components = connect_groups(members, alike, lambda: nodes.select(F.col("id").alias("node"), F.col("fingerprint").alias("data")), compare)
+    contents = nodes.select(F.col("id").alias("node"), F.col("fingerprint").alias("data"))
+    components = connect_groups(members, alike, lambda: contents, list, compare)
     named = nodes.join(components, F.col("id") == F.col("node"), "left")
     return named.select("fingerprint", F.coalesce("component", "id").alias("component_id"))

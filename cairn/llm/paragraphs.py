@@ -108,11 +108,10 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def similarities(some: list[str], others: list[str]) -> np.ndarray:
-    """The Jaccard similarity of every line of one list with every line of the other."""
-    sets = [shingle_sets(lines) for lines in (some, others)]
-    sizes = [np.array([len(x) for x in of]) for of in sets]
-    (left, right), owner = map(np.concatenate, sets), np.repeat(np.arange(len(others)), sizes[1])
+def similarities(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of every set of one list with every set of the other."""
+    sizes = [np.array([len(x) for x in sets]) for sets in (some, others)]
+    left, right, owner = np.concatenate(some), np.concatenate(others), np.repeat(np.arange(len(others)), sizes[1])
     order = np.argsort(right, kind="stable")
     start, stop = (np.searchsorted(right[order], left, side) for side in ("left", "right"))
     meets = owner[order[spans(start, stop - start)]]
@@ -183,12 +182,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         # These pairs name all lines that are ever compared; only their texts are shuffled.
         pairs = materialize(pairs, "pairs")
         nodes, n = materialize_counted(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-nodes")
-        texts = only_marked(lines.where("line IS NOT NULL").select("node", "line"), "node", nodes, n).join(nodes, "node", "left_semi")
+        # Spark would move a semi-join below the marks, and so shuffle all lines.
+        texts = only_marked(lines.where("line IS NOT NULL").select("node", "line"), "node", nodes, n).join(nodes, "node")
         used.append(materialize(texts.groupBy("node").agg(F.min("line").alias("data")), "compared-lines"))
         both = pairs.join(used[0].toDF("a", "of_a"), "a").join(used[0].toDF("b", "of_b"), "b")
         return both.where(compared("of_a", "of_b") >= similar_from).select("a", "b")
 
-    components = connect_groups(entered, alike, lambda: used[0], lambda some, others: similarities(some, others) >= similar_from)
+    components = connect_groups(entered, alike, lambda: used[0], shingle_sets, lambda some, others: similarities(some, others) >= similar_from)
     grouped = lines.select("id", "position", "n_words", "node").join(components, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "node")).select("id", "position", "n_words", "group")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "position"))
@@ -202,11 +202,11 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def _repeated_passages(lines: DataFrame) -> DataFrame:
     every = lines.select(F.explode("passages").alias("passage"))
-    # Few passages repeat; their list is written first, so that Spark can broadcast it while small.
-    again = materialize(every.groupBy("passage").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "repeated-passages")
+    # Few passages repeat; only places marked as theirs are shuffled again.
+    again, n = materialize_counted(every.groupBy("passage").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "repeated-passages")
     places = lines.select("id", "position", F.explode(F.arrays_zip("passages", "first_words")).alias("at"))
     places = places.select("id", "position", F.col("at.first_words").alias("first_word"), F.col("at.passages").alias("passage"))
-    places = materialize(places.join(again, "passage"), "passage-places")
+    places = materialize(only_marked(places, "passage", again, n).join(again, "passage"), "passage-places")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "position", "first_word")
     firsts = places.groupBy("passage").agg(F.min(place).alias("first"))
     return places.join(firsts, "passage").select(

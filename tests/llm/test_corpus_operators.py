@@ -91,7 +91,7 @@ def test_groups_are_connected_as_if_all_pairs_were_compared(spark, monkeypatch,
     near = lambda a, b: abs(a - b) <= 3
     table = spark.createDataFrame(members, "node long, group long")
     found = connect_groups(
-        table, lambda pairs: pairs.where("b - a <= 3"), lambda: table.select("node", F.col("node").alias("data")).distinct(),
+        table, lambda pairs: pairs.where("b - a <= 3"), lambda: table.select("node", F.col("node").alias("data")).distinct(), np.array,
         lambda some, others: near(np.array(some)[:, None], np.array(others)),
     ).collect()
     nodes = sorted({n for n, _ in members})
@@ -225,6 +225,17 @@ def test_passages_are_found_inside_longer_lines_and_across_line_breaks(spark):
         assert len(words) == 25 and " ".join(words) in " ".join(shared[r.id % 100])
 
 
+def test_banding_misses_few_of_the_similar_fingerprints(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.integers(256, size=(150, edit_embedding.SLOTS), dtype=np.uint8)
+    pairs = [(c, np.where(rng.random(len(c)) < 0.18, c + 1, c).astype(np.uint8)) for c in centres]
+    table = spark.createDataFrame([(2 * i + k, x.tobytes()) for i, p in enumerate(pairs) for k, x in enumerate(p)], "doc_id long, fingerprint binary")
+    of = {r.doc_id: r.component_id for r in table.join(edit_embedding.link_similar(table), "fingerprint").collect()}
+    similar = [i for i, (a, b) in enumerate(pairs) if (a == b).mean() >= 0.8]
+    assert len(similar) > 80 and sum(of[2 * i + 1] == 2 * i for i in similar) >= 0.97 * len(similar)
+    assert all(of[2 * i + 1] == 2 * i + 1 for i in set(range(150)) - set(similar))
+
+
 def test_edit_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     texts = [sentence(rng, 300) for _ in range(6)]
@@ -234,7 +245,7 @@ def test_edit_fingerprints_follow_edits(spark):
     assert (slots[:6] == slots[6:12]).mean() > 0.8
     assert (slots[:5] == slots[1:6]).mean() < 0.1
     assert (slots[0] == slots[12]).all() and (slots[13] == slots[14]).all()
-    table = spark.createDataFrame([(i, s.tobytes().hex()) for i, s in enumerate(slots[:12])], "doc_id long, fingerprint string")
+    table = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(slots[:12])], "doc_id long, fingerprint binary")
     found = table.join(edit_embedding.link_similar(table, similar_from=0.5), "fingerprint").collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i % 6 for i in range(12)}
 
