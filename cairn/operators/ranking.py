@@ -43,6 +43,43 @@ def global_rank(df: DataFrame, value: str, alias: str = "rank", descending: bool
     )
 
 
+def number_rows(df: DataFrame, order: list[str], alias: str = "number", partitions: int | None = None) -> DataFrame:
+    """Add ``alias``: 1, 2, ... over all rows by ``order``, which should make rows distinct; NULLs come first.
+
+    Rows are range-partitioned and numbered within their partition; the row count of all earlier
+    partitions is carried over.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.asc_nulls_first(k) for k in order]
+    ranged = materialize(materialize(df).repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
+    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(_PART, F.coalesce(before, F.lit(0)).alias("_before"))
+    here = F.row_number().over(Window.partitionBy(_PART).orderBy(*keys))
+    return ranged.join(F.broadcast(sizes), _PART).select(*df.columns, (F.col("_before") + here).alias(alias))
+
+
+def extreme_beyond(df: DataFrame, order: str, value: str, alias: str, later: bool = True, partitions: int | None = None) -> DataFrame:
+    """For each distinct ``order``: the least ``value`` of all rows with a greater one, or the greatest ``value`` of those with a smaller one.
+
+    ``later`` chooses the first.  Rows with a NULL in either column are left out, and so are orders
+    that have nothing beyond them.  A running minimum over all rows would need one task; here each
+    range partition has its own, and the extremes of all partitions beyond it are carried over.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    extreme, closer = (F.min, F.least) if later else (F.max, F.greatest)
+    distinct = df.where(F.col(order).isNotNull() & F.col(value).isNotNull()).groupBy(order).agg(extreme(value).alias("_value"))
+    ranged = materialize(materialize(distinct).repartitionByRange(n, order).withColumn(_PART, F.spark_partition_id()))
+    beyond = (lambda by: F.desc(by)) if later else (lambda by: F.asc(by))
+    parts = ranged.groupBy(_PART).agg(extreme("_value").alias("_of_part"))
+    carried = extreme("_of_part").over(Window.orderBy(beyond(_PART)).rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(_PART, carried.alias("_carried"))
+    here = extreme("_value").over(Window.partitionBy(_PART).orderBy(beyond(order)).rowsBetween(Window.unboundedPreceding, -1))
+    found = ranged.withColumn("_here", here).join(F.broadcast(parts), _PART)
+    # least and greatest pass over NULLs.
+    return found.select(order, closer("_here", "_carried").alias(alias)).where(F.col(alias).isNotNull())
+
+
 def previous_in_group(
     df: DataFrame,
     group: str,

@@ -34,7 +34,7 @@ def staged_many(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFr
     return run_side_by_side([lambda f=f: staged(spark, data_dir, f) for f in feeds])
 
 
-def _write(
+def write_table(
     spark: SparkSession,
     df: DataFrame,
     warehouse_dir: str | None,
@@ -42,6 +42,7 @@ def _write(
     partition_by: list[str] | None = None,
     columns: list[str] | None = None,
 ) -> DataFrame:
+    """Write one warehouse table under ``dwh`` and return it read back."""
     root = warehouse_dir or new_run_dir(spark, name)
     path = f"{root.rstrip('/')}/dwh/{name}"
     write_counted(df, path, partition_by=partition_by)
@@ -69,7 +70,7 @@ def fact_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def build_dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customer dimension: one row per person, address of the account of their latest purchase."""
     dim = W.dim_customer(*staged_many(spark, data_dir, CUSTOMERS, ORDERS))
-    return _write(spark, dim, warehouse_dir, "dim_customer")
+    return write_table(spark, dim, warehouse_dir, "dim_customer")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -78,12 +79,12 @@ def build_dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         [F.col("order_purchase_timestamp"), F.col("shipping_limit_date")],
         *staged_many(spark, data_dir, ORDERS, ORDER_ITEMS),
     )
-    return _write(spark, dim, warehouse_dir, "dim_date")
+    return write_table(spark, dim, warehouse_dir, "dim_date")
 
 
 def build_dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Product dimension with a default category and an English category name."""
-    return _write(spark, product_dimension(spark, data_dir), warehouse_dir, "dim_product")
+    return write_table(spark, product_dimension(spark, data_dir), warehouse_dir, "dim_product")
 
 
 def build_dim_category(
@@ -91,7 +92,7 @@ def build_dim_category(
 ) -> DataFrame:
     """Category dimension: English names from the feed, then from ``manual``; products without a category stay apart."""
     dim = W.dim_category(*staged_many(spark, data_dir, PRODUCTS, CATEGORY_TRANSLATION), manual)
-    return _write(spark, dim, warehouse_dir, "dim_category")
+    return write_table(spark, dim, warehouse_dir, "dim_category")
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def build_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     Stored partitioned by purchase month (``purchase_month=yyyymm`` folders).
     """
     fact = W.with_purchase_month(fact_rows(spark, data_dir))
-    return _write(spark, fact, warehouse_dir, "fact_sales", ["purchase_month"], W.FACT_COLUMNS)
+    return write_table(spark, fact, warehouse_dir, "fact_sales", ["purchase_month"], W.FACT_COLUMNS)
 
 
 def reconcile_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,19 +31,22 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(table_path(root, layer, name))
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
+def write_counted(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, only_partitions: bool = False
+) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write itself.
 
     The count is an observed metric of the write job, so no second pass over the data or the
     written files is needed.  Rows of a partitioned table are gathered by partition first, so that
     the number of files doesn't grow as tasks times partitions; large partitions are split.
+    ``only_partitions`` replaces the partitions that ``df`` has rows of and leaves all others.
     """
     seen = Observation()
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
     writer.parquet(path)
     return int(seen.get["rows"])
 

@@ -1,4 +1,4 @@
-"""Declarations of the five marketplace feeds: raw names, staged names, types, widths, keys, checks.
+"""Declarations of the marketplace feeds: raw names, staged names, types, widths, keys, checks.
 
 Every rule the library enforces or profiles is derived from these declarations, so a change to a
 feed is made in one place.  Raw tables hold every column as nullable text, exactly as delivered;
@@ -150,6 +150,53 @@ CATEGORY_TRANSLATION = Feed(
     key=("product_category_name",),
 )
 
+SELLERS = Feed(
+    raw_name="raw_sellers",
+    staged_name="sellers",
+    file_name="olist_sellers_dataset.csv",
+    columns=(
+        Column("seller_id", width=32, required=True),
+        Column("seller_zip_code_prefix", width=5),
+        Column("seller_city", width=100, required=True),
+        Column("seller_state", width=2, required=True),
+    ),
+    key=("seller_id",),
+)
+
+# The loader's log of delivered orders, and payments and reviews.  An order has several of each, so
+# they have no key; jobs read what they need of them.
+ORDER_ARRIVALS = Feed(
+    raw_name="raw_order_arrivals",
+    staged_name="order_arrivals",
+    file_name="order_arrivals.csv",
+    columns=(Column("order_id"), Column("feed_batch", kind="int"), Column("received_at", kind="timestamp")),
+)
+ORDER_PAYMENTS = Feed(
+    raw_name="raw_order_payments",
+    staged_name="order_payments",
+    file_name="olist_order_payments_dataset.csv",
+    columns=(
+        Column("order_id", required=True),
+        Column("payment_sequential"),
+        Column("payment_type"),
+        Column("payment_installments"),
+        Column("payment_value", kind="decimal", required=True),
+    ),
+)
+ORDER_REVIEWS = Feed(
+    raw_name="raw_order_reviews",
+    staged_name="order_reviews",
+    file_name="olist_order_reviews_dataset.csv",
+    columns=(
+        Column("review_id"),
+        Column("order_id"),
+        Column("review_score", kind="smallint"),
+        Column("review_creation_date", kind="timestamp"),
+        Column("review_answer_timestamp", kind="timestamp"),
+    ),
+)
+
+# The feeds that are landed, profiled and staged together.
 FEEDS: tuple[Feed, ...] = (ORDERS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, CATEGORY_TRANSLATION)
 FEEDS_BY_RAW_NAME = {f.raw_name: f for f in FEEDS}
 FEEDS_BY_STAGED_NAME = {f.staged_name: f for f in FEEDS}

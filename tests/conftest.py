@@ -6,7 +6,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["raw_orders", "raw_customers", "raw_order_items", "raw_products", "product_category_name_translation"]
+RAW_TABLES = [
+    "raw_orders", "raw_customers", "raw_order_items", "raw_products", "product_category_name_translation",
+    "raw_order_arrivals", "raw_sellers", "raw_order_payments", "raw_order_reviews",
+]
 
 
 @pytest.fixture(scope="session")

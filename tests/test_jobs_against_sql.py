@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from cairn.plans import integrity, profiling, staging, streams, warehouse
+from cairn.plans import commerce, history, integrity, profiling, staging, streams, warehouse
 from cairn.plans.sql_text import accepted_sql
 from cairn.tables import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tests.conftest import assert_matches_sql
@@ -68,6 +68,14 @@ JOBS = [
     (warehouse.customer_address_changes, warehouse.CUSTOMER_ADDRESS_CHANGES_SQL),
     (warehouse.seller_delivery_performance, warehouse.SELLER_DELIVERY_PERFORMANCE_SQL),
     (warehouse.repeat_purchase_interval, warehouse.REPEAT_PURCHASE_INTERVAL_SQL),
+    (history.refresh_fact_incrementally, history.REFRESH_FACT_INCREMENTALLY_SQL),
+    (history.late_arriving_orders, history.LATE_ARRIVING_ORDERS_SQL),
+    (history.build_dim_customer_history, history.BUILD_DIM_CUSTOMER_HISTORY_SQL),
+    (commerce.build_dim_seller, commerce.BUILD_DIM_SELLER_SQL),
+    (commerce.reconcile_order_payments, commerce.RECONCILE_ORDER_PAYMENTS_SQL),
+    (commerce.products_bought_together, commerce.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (commerce.sales_between_regions, commerce.SALES_BETWEEN_REGIONS_SQL),
+    (commerce.review_score_by_delivery_delay, commerce.REVIEW_SCORE_BY_DELIVERY_DELAY_SQL),
     (streams.stream_validate_order_items, streams.STREAM_VALIDATE_ORDER_ITEMS_SQL),
     (streams.stream_daily_item_revenue, streams.STREAM_DAILY_ITEM_REVENUE_SQL),
     (streams.stream_order_status_counts, streams.STREAM_ORDER_STATUS_COUNTS_SQL),
