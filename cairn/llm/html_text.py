@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html import unescape
-from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.corpus import read_table, text_or_empty
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^<>"'])*+)>|<[!?][^<>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -35,6 +33,18 @@ _ASIDE_WORDS = frozenset(
     " cookie cookies consent notice notices alert popup modal dialog overlay newsletter subscribe signup login search form"
     " share sharing social related recommended widget".split()
 )
+# Words for parts that pages don't wrap their article in, unlike sidebars or widgets.
+_CERTAIN_WORDS = frozenset(
+    "comment comments disqus replies cookie cookies consent notice notices newsletter subscribe related recommended ad ads advert adverts"
+    " advertisement advertising".split()
+)
+# Words that add nothing to a name.  Inside an article, an element is named like an aside only if all other words of the name say so.
+_PLAIN_WORDS = frozenset(
+    "list box area section block wrapper wrap container inner outer content bar group item items row column col links link buttons button icons"
+    " post posts article articles title text message body thread tool tools main top bottom left right small large".split()
+)
+# Names with these tell what is beside an element or missing, as has-sidebar and no-comments do.
+_LAYOUT_WORDS = frozenset("has no not with without".split())
 # These belong to the article when they stand inside it.
 _HEAD_WORDS = frozenset("header masthead".split())
 _ARTICLE = frozenset(["article", "main"])
@@ -45,42 +55,57 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _PARTS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption".split())
 
 
-# An element that is named like an aside but holds too much of the page to be one counts this much.
+# An element that is named like an aside but isn't one counts this much.
 _DOUBTFUL = 0.5
+# So many characters beside an element are text of an article, or for names that also wrap articles this share of what it holds.
+_ARTICLE_CHARS, _ARTICLE_SHARE = 40, 0.1
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "signs", "aside", "doubtful", "in_article", "score", "plain", "chars", "linked")
+    __slots__ = ("tag", "parent", "block", "signs", "signed", "article", "aside", "inside", "score", "plain", "chars", "linked", "good")
 
     def __init__(self, tag: str, parent: _Node | None, signs: frozenset[str] = frozenset()):
         self.tag, self.parent, self.signs = tag, parent, signs
-        self.aside: bool | None = None
-        self.doubtful = False
-        self.in_article = tag in _ARTICLE or bool(parent and parent.in_article)
-        self.score, self.plain, self.chars, self.linked = 0.0, 0, 0, 0
-
-    def up(self) -> Iterator[_Node]:
-        """The element and all around it."""
-        node = self
-        while node:
-            yield node
-            node = node.parent
+        # The nearest element, itself included, that ends a block, has signs of an aside, or is an article.
+        self.block = parent.block if parent and tag in _INLINE else self
+        self.signed = self if signs else parent and parent.signed
+        self.article = self if tag in _ARTICLE else parent and parent.article
+        self.aside = self.inside = False
+        self.score, self.plain, self.chars, self.linked, self.good = 0.0, 0, 0, 0, 0
+
+
+def _add_up(nodes: list[_Node], *names: str) -> None:
+    """Add each element's figures to those of the element around it; ``nodes`` has outer elements first."""
+    for node in reversed(nodes):
+        if node.parent:
+            for name in names:
+                setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
 
 
 def _signs(tag: str, attributes: str, parent: _Node) -> frozenset[str]:
     """What says that an element is an aside: its tag, being hidden, or words in its class, id or role."""
-    found = {f"<{tag}>"} if tag in _ASIDE or tag == "header" and not parent.in_article else set()
+    found = {f"<{tag}>"} if tag in _ASIDE or tag == "header" and not parent.article else set()
     if attributes and tag not in ("html", "body"):
         if tag not in _ARTICLE and _HIDDEN.search(attributes):
             found.add("<hidden>")
-        words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-        found |= words & (_ASIDE_WORDS if parent.in_article else _ASIDE_WORDS | _HEAD_WORDS)
+        for names in _NAMES.finditer(attributes):
+            for name in (names[1] or names[2] or names[3] or "").split():
+                words = {w.lower() for w in _WORD.findall(name)}
+                if words & _LAYOUT_WORDS:
+                    continue
+                telling = words & (_ASIDE_WORDS if parent.article else _ASIDE_WORDS | _HEAD_WORDS)
+                if not parent.article or words <= telling | _PLAIN_WORDS:
+                    found |= telling
     return frozenset(found)
 
 
-def _blocks(html: str) -> list[tuple[_Node, list[tuple[str, _Node, bool]]]]:
-    """The blocks of text with the element that each stands in; a block has pieces of text, their elements and if they are links."""
+def _blocks(html: str) -> tuple[list[_Node], list[tuple[_Node, list[tuple[str, _Node, bool]]]]]:
+    """All elements, and the blocks of text with the element that each stands in.
+
+    A block has pieces of text, their elements and if they are links.
+    """
     node, blocks, parts = _Node("", None), [], []
+    nodes, opened = [node], Counter()
     links = at = 0
 
     def end_block(node: _Node) -> None:
@@ -89,10 +114,11 @@ def _blocks(html: str) -> list[tuple[_Node, list[tuple[str, _Node, bool]]]]:
             blocks.append((node, parts))
             parts = []
 
-    def block_of(node: _Node) -> _Node:
-        while node.tag in _INLINE:
+    def leave(node: _Node, outer: _Node) -> _Node:
+        while node is not outer:
+            opened[node.tag] -= 1
             node = node.parent
-        return node
+        return outer
 
     while at < len(html):
         tag = _TAG.search(html, at)
@@ -105,15 +131,15 @@ def _blocks(html: str) -> list[tuple[_Node, list[tuple[str, _Node, bool]]]]:
         if not name:
             continue
         if name not in _INLINE:
-            end_block(block_of(node))
+            end_block(node.block)
         elif name == "br" and parts:
             parts.append((" ", node, False))
         if tag[1]:
-            found = node
+            found = node if opened[name] else None
             while found and found.tag != name and (name not in _INLINE or found.tag in _INLINE):
                 found = found.parent
-            if found and found.tag == name and found.parent:
-                node = found.parent
+            if found and found.tag == name:
+                node = leave(node, found.parent)
                 links -= name == "a" and links > 0
             continue
         if name in _RAW:
@@ -126,55 +152,91 @@ def _blocks(html: str) -> list[tuple[_Node, list[tuple[str, _Node, bool]]]]:
             ends, up = _SIBLINGS.get(name, ()), node
             while up.parent and (up.tag in _INLINE or up.tag == "p" or up.tag in ends):
                 up = up.parent
-            node, links = up, 0
+            node, links = leave(node, up), 0
         links += name == "a"
         node = _Node(name, node, _signs(name, tag[3], node))
-    end_block(block_of(node))
-    return blocks
+        nodes.append(node)
+        opened[name] += 1
+    end_block(node.block)
+    return nodes, blocks
 
 
-def _without_asides(blocks: list[tuple[_Node, list[tuple[str, _Node, bool]]]]) -> list[tuple[str, _Node]]:
-    """The text of the blocks outside asides with their elements, which get their characters.
+def _judge(nodes: list[_Node], blocks: list[tuple[_Node, list[tuple[str, _Node, bool]]]]) -> None:
+    """Mark the asides: elements with signs of one, unless the page would be left without its article.
 
-    An element with the signs of an aside is none if it holds the page's largest article element or
-    half of the text that is not links.  Nor does a word say anything if the other elements that it
-    names hold so much together.
+    If the page has an article element, that is the article: what holds it is no aside, and what stands beside
+    it is one.  Otherwise, and inside the article, an element is only an aside if there is text of
+    an article beside it.  Elements that hold the most are judged first.  Those not judged yet don't
+    count as text of an article, nor do those already found to be none if they have the same name:
+    a page can be made of widgets.
     """
-    plain = [(node, len(text.strip())) for _, parts in blocks for text, node, link in parts if not link]
-    total = sum(size for _, size in plain)
-    for node, size in plain:
-        for up in node.up():
-            up.plain += size
-    articles = {id(up): up for node, _ in blocks if node.in_article for up in node.up() if up.tag in _ARTICLE and not up.signs}
-    largest = max(articles.values(), key=lambda n: n.plain, default=None)
-    around = {id(up) for up in largest.up()} if largest else set()
-
-    def holds_most(node: _Node) -> bool:
-        # Beside an article element, a long footer or menu stays one; a form can be around the whole page.
-        certain = largest and node.tag in _ASIDE and node.tag != "form"
-        return id(node) in around or node.plain * 2 >= total > 0 and not certain
-
-    named = Counter()
-    for node, size in plain:
-        named.update(dict.fromkeys({s for up in node.up() if up.signs and not holds_most(up) for s in up.signs}, size))
-
-    def aside(node: _Node) -> bool:
-        for up in reversed(list(takewhile(lambda n: n.aside is None, node.up()))):
-            telling = any(s[0] == "<" or named[s] * 2 < total or not total for s in up.signs)
-            up.aside = bool(up.parent and up.parent.aside) or telling and not holds_most(up) and up.tag not in _ARTICLE
-            up.doubtful = bool(up.signs or up.parent and up.parent.doubtful)
-        return node.aside
-
+    plain = [sum(len(text.strip()) for text, _, link in parts if not link) for _, parts in blocks]
+    for (node, _), size in zip(blocks, plain):
+        node.plain += size
+    _add_up(nodes, "plain")
+    articles = [n for n in nodes if n.tag in _ARTICLE and n.plain and not n.signs]
+    # Comments can be article elements too.
+    article = max(articles, key=lambda n: (not n.signed, n.plain), default=None)
+    _mark_inside(nodes, article or nodes[0])
+    texts: dict[_Node | None, int] = {}  # by the nearest element with signs
+    for (node, _), size in zip(blocks, plain):
+        if node.inside and node.tag not in _HEADINGS:
+            texts[node.signed] = texts.get(node.signed, 0) + size
+    # Text of an article by how often each sign occurs around it, up to three times.
+    found: dict[frozenset, int] = {frozenset(): texts.get(None, 0)}
+    around: dict[_Node | None, dict[str, int]] = {None: {}}
+    within: dict[_Node | None, list[_Node]] = {}
+    signed = [n for n in nodes if n.signs]
+    for node in signed:
+        outer = node.parent and node.parent.signed
+        around[node] = around[outer] | {s: min(around[outer].get(s, 0) + 1, 3) for s in node.signs}
+        within.setdefault(outer, []).append(node)
+        node.aside = True
+
+    def acquit(node: _Node) -> None:
+        node.aside = False
+        outer = node.parent and node.parent.signed
+        waiting = [node] if not outer or outer.good else []
+        while waiting:
+            up = waiting.pop()
+            up.good = 1  # neither it nor an element around it is an aside
+            key = frozenset(around[up].items())
+            found[key] = found.get(key, 0) + texts.get(up, 0)
+            waiting += [n for n in within.get(up, ()) if not n.aside]
+
+    up = article and article.signed
+    while up:
+        up.aside, up = False, up.parent and up.parent.signed
+    for node in within.get(None, ()):
+        if not node.aside:
+            acquit(node)
+    for node in sorted((n for n in signed if n.aside and n.inside and n.plain), key=lambda n: -n.plain):
+        least = _ARTICLE_CHARS if node.signs & _CERTAIN_WORDS else max(_ARTICLE_CHARS, _ARTICLE_SHARE * node.plain)
+        outer, names = around[node.parent.signed], {s for s in node.signs if s[0] != "<"}
+        beside = sum(size for key, size in found.items() if not any(s in names and n > outer.get(s, 0) for s, n in key))
+        if beside < least:
+            acquit(node)
+    for node in nodes:
+        node.good = 0
+        node.aside = node.aside or bool(node.parent and node.parent.aside)
+
+
+def _mark_inside(nodes: list[_Node], top: _Node) -> None:
+    for node in nodes:
+        node.inside = node is top or bool(node.parent and node.parent.inside)
+
+
+def _without_asides(nodes: list[_Node], blocks: list[tuple[_Node, list[tuple[str, _Node, bool]]]]) -> list[tuple[str, _Node]]:
+    """The text of the blocks outside asides with their elements, which get their characters."""
+    _judge(nodes, blocks)
     found = []
     for node, parts in blocks:
-        parts = [p for p in parts if not aside(p[1])]
+        parts = [p for p in parts if not p[1].aside]
         if text := " ".join("".join(p[0] for p in parts).split()):
-            aside(node)
             found.append((text, node))
-            linked = min(sum(len(p[0]) for p in parts if p[2]), len(text))
-            for up in node.up():
-                up.chars += len(text)
-                up.linked += linked
+            node.chars += len(text)
+            node.linked += min(sum(len(p[0]) for p in parts if p[2]), len(text))
+    _add_up(nodes, "chars", "linked")
     return found
 
 
@@ -187,40 +249,41 @@ def main_text(html: str) -> str:
     is the best element and what stands beside it, as far up as other elements score well too: all
     but blocks of links.
     """
-    blocks = _without_asides(_blocks(html))
+    nodes, blocks = _blocks(html)
+    blocks = _without_asides(nodes, blocks)
     if not blocks:
         return ""
-    scored = {}
     for text, node in blocks:
         points, up = 1 + text.count(",") + min(len(text) / 100, 3), node.parent if node.tag == "p" and node.parent else node
         for share in (1, 2, 3):
             if up:
                 up.score += points / share
-                scored[id(up)] = up
                 up = up.parent
-    worth = lambda n: n.score * (1 - n.linked / max(n.chars, 1)) * (_DOUBTFUL if n.doubtful else 1)
-    best = max(scored.values(), key=worth)
+    worth = lambda n: n.score * (1 - n.linked / max(n.chars, 1)) * (_DOUBTFUL if n.signed else 1)
+    best = max(nodes, key=worth)
     while best.tag in _PARTS:
         best = best.parent
-    top = next((up for up in best.up() if up.tag in _ARTICLE), None)
-    if top:
-        return " ".join(text for text, node in blocks if any(up is top for up in node.up()))
+    if best.article:
+        _mark_inside(nodes, best.article)
+        return " ".join(text for text, node in blocks if node.inside)
     # Wrappers that hold nothing else have nothing beside the best element.
     top = best
     while top.parent and top.parent.chars == top.chars:
         top = top.parent
     top = top.parent or top
-    for other in scored.values():
-        if worth(other) >= worth(best) / 5:
-            above = {id(up) for up in other.up()}
-            while id(top) not in above:
-                top = top.parent
-    found = []
-    for text, node in blocks:
-        path = list(node.up())
-        if any(up is best for up in path) or any(up is top for up in path) and (node.tag in _HEADINGS or node.linked * 2 < node.chars):
-            found.append(text)
-    return " ".join(found)
+    least = worth(best) / 5
+    for node in nodes:
+        node.good = int(node.score > 0 and worth(node) >= least)
+    _add_up(nodes, "good")
+    # An element's own points count too, so the outermost good one is as far as this goes.
+    while top.parent and top.good < nodes[0].good:
+        top = top.parent
+    _mark_inside(nodes, best)
+    whole = [node.inside for _, node in blocks]
+    _mark_inside(nodes, top)
+    return " ".join(
+        text for (text, node), own in zip(blocks, whole) if own or node.inside and (node.tag in _HEADINGS or node.linked * 2 < node.chars)
+    )
 
 
 def extract_text(html: Column) -> Column:

@@ -295,6 +295,33 @@ def test_names_of_asides_around_the_article_do_not_drop_it():
     assert main_text(f"<article><p>Short.</p></article><footer>{story}</footer>") == "Short."
 
 
+def test_long_comments_and_notices_are_left_out():
+    comments = "".join(f"<div class=comment><p>I, for one, found this very good to read, number {i}.</p></div>" for i in range(12))
+    comments = f"<div id='comments'>{comments}</div>"
+    notice = f"<div class='cookie-notice'>{'<p>We use cookies, as you know, and so do our many partners.</p>' * 9}</div>"
+    short = "<p>A short article, but an article all the same.</p>"
+    text = "A short article, but an article all the same."
+    for page in (
+        f"<article>{short}</article>{comments}", f"<article>{short}{comments}</article>", f"<div class='post'>{short}</div>{comments}",
+        f"{notice}<div class='post'>{short}</div>", f"{notice}<div class='content has-sidebar'>{short * 11}</div>",
+        f"<main>{short}</main>{comments.replace('<div class=comment>', '<article>').replace('</div>', '</article>')}",
+    ):
+        assert main_text(page) == (" ".join([text] * 11) if "sidebar" in page else text), page
+    noted = f"<article>{short}<p class='search-results-note'>It was found in a long search.</p><div class='related-posts'>More</div></article>"
+    assert main_text(noted) == f"{text} It was found in a long search."
+
+
+def test_broken_pages_take_little_time():
+    import time
+
+    start = time.time()
+    assert len(main_text("<div>some text, " * 60_000)) > 600_000
+    main_text("<a " * 300_000)
+    main_text("<b><i>" * 50_000 + "x" + "</p>" * 50_000)
+    main_text("<div class='comment'>words that are long enough to count</div>" * 10_000)
+    assert time.time() - start < 60
+
+
 def test_text_beside_the_longest_part_of_an_article_is_kept():
     story = "<p>Some text, with commas, so that it counts.</p>" * 9
     text = " ".join(["Some text, with commas, so that it counts."] * 9)
