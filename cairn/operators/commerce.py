@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.functions.dates import date_key
 from cairn.operators.joins import join_checked, materialize_counted
+from cairn.operators.warehouse import calendar_between
 
 
 def dim_seller(sellers: DataFrame, items: DataFrame) -> DataFrame:
@@ -37,6 +39,52 @@ def reconcile_payments(payments: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Sales fact at order grain: every accepted order, with or without items, buyer or payments.
+
+    Items and payments are summed per order before they are joined.
+    """
+    value = F.sum(F.col("price") + F.col("freight_value")).cast("decimal(21,2)").alias("order_value")
+    sold = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"), value)
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast("decimal(20,2)").alias("paid_value"))
+    buyers = customers.select("customer_id", "customer_unique_id", "customer_state")
+    steps = {
+        "purchase_date_key": "order_purchase_timestamp", "approved_date_key": "order_approved_at", "carrier_date_key": "order_delivered_carrier_date",
+        "delivered_date_key": "order_delivered_customer_date", "estimated_date_key": "order_estimated_delivery_date",
+    }
+    return orders.join(buyers, "customer_id", "left").join(sold, "order_id", "left").join(paid, "order_id", "left").select(
+        "order_id", "customer_unique_id", "customer_state", "order_status", *[date_key(c).alias(name) for name, c in steps.items()],
+        F.coalesce("items", F.lit(0)).alias("items"), F.coalesce("order_value", F.lit(0)).cast("decimal(21,2)").alias("order_value"), "paid_value",
+    )
+
+
+def order_backlog(orders: DataFrame) -> DataFrame:
+    """Per day between the first and last purchase: steps taken, orders waiting for the carrier and orders in transit.
+
+    Each order adds one where it begins to wait or travel and takes it away where that ends.  These are summed per
+    day, so only one row per day is added up in order.
+    """
+    bought, handed, delivered = (F.to_date(c) for c in ("order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date"))
+    days = orders.select("order_status", bought.alias("bought"), handed.alias("handed"), delivered.alias("delivered"))
+    left = F.least("handed", "delivered")  # of those present
+    waits = ~F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False)) & (left.isNull() | (left > F.col("bought")))
+    travels = F.col("delivered").isNull() | (F.col("delivered") > F.col("handed"))
+    steps = [
+        ("purchased", F.col("bought"), F.lit(True), 1), ("handed_over", F.col("handed"), F.lit(True), 1), ("delivered", F.col("delivered"), F.lit(True), 1),
+        ("waiting", F.col("bought"), waits, 1), ("waiting", left, waits, -1),
+        ("in_transit", F.col("handed"), travels, 1), ("in_transit", F.col("delivered"), travels & F.col("handed").isNotNull(), -1),
+    ]
+    changes = F.array(*[F.struct(F.lit(what).alias("what"), F.when(when, day).alias("day"), F.lit(by).alias("by")) for what, day, when, by in steps])
+    names = ["purchased", "handed_over", "delivered", "waiting", "in_transit"]
+    changed = days.select(F.inline(changes)).where("day IS NOT NULL").groupBy("day").agg(
+        *[F.coalesce(F.sum(F.when(F.col("what") == n, F.col("by"))), F.lit(0)).alias(n) for n in names]
+    )
+    calendar = calendar_between(days.select("bought"), "bought").select(F.col("date").alias("day"), F.lit(True).alias("shown"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    every = calendar.join(changed, "day", "full").withColumns({n: F.sum(F.coalesce(n, F.lit(0))).over(so_far) for n in names[3:]})
+    return every.where("shown").select("day", *[F.coalesce(n, F.lit(0)).alias(n) for n in names])
+
+
 def bought_together(fact: DataFrame) -> DataFrame:
     """Pairs of products that share an order: how many orders, and how much more often than by chance (``lift``).
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import materialize
-from cairn.operators.ranking import number_rows, previous_in_group
+from cairn.operators.ranking import latest_in_group, number_rows, previous_in_group
 
 ADDRESS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
 
@@ -45,3 +45,29 @@ def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(~same, F.lit(True)).alias("is_current"),
         (F.coalesce(F.when(same, F.col("_next_purchase")), F.col("last_purchase") + 1) - F.col("purchase")).alias("orders"),
     )
+
+
+def sales_by_address(fact: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales per state that the buyer lived in at the time and state they live in now.
+
+    A version of the address is valid from its start to that of the next; of versions that start at
+    the same time the last one is.  Sales are summed per order first.  Orders and versions are then put
+    in one order, so a person with very many versions can span several tasks.
+    """
+    person, money = "customer_unique_id", ["price", "freight_value"]
+    sums = [F.sum(c).cast("decimal(20,2)").alias(c) for c in money]
+    sold = fact.groupBy("order_id", person).agg(F.count(F.lit(1)).alias("items"), *sums)
+    sold = sold.join(orders.select("order_id", F.col("order_purchase_timestamp").alias("at")), "order_id")
+    versions = history.select(person, F.col("valid_from").alias("at"), "version", F.struct("customer_state").alias("address"))
+    # At the same time, versions come before orders.
+    sold = sold.withColumns({"version": F.lit(None).cast("int"), "is_order": F.lit(1)})
+    both = sold.unionByName(versions.withColumn("is_order", F.lit(0)), allowMissingColumns=True)
+    placed = latest_in_group(both, person, ["at", "is_order", "version", "order_id"], "address").where("is_order = 1")
+    current = history.where("is_current").select(person, F.col("customer_state").alias("current_state"))
+    by = ["state_at_purchase", "current_state"]
+    joined = placed.withColumn("state_at_purchase", F.col("address.customer_state")).join(current, person)
+    per_person = joined.groupBy(*by, person).agg(F.sum("items").alias("items"), F.count(F.lit(1)).alias("orders"), *sums)
+    return per_person.groupBy(*by).agg(
+        F.sum("items").alias("items"), F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"),
+        F.sum("price").cast("decimal(20,2)").alias("total_price"), F.sum("freight_value").cast("decimal(20,2)").alias("total_freight"),
+    )

@@ -80,6 +80,26 @@ def extreme_beyond(df: DataFrame, order: str, value: str, alias: str, later: boo
     return found.select(order, closer("_here", "_carried").alias(alias)).where(F.col(alias).isNotNull())
 
 
+def latest_in_group(df: DataFrame, group: str, order: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Fill each NULL ``value`` with the last one before it in its group, by ``order``.
+
+    With versions and events in one table, this finds the version valid at each event (an as-of join).  A
+    group may span several range partitions: the last value of each is carried to those after it.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    ranged = materialize(materialize(df).repartitionByRange(n, *[F.asc_nulls_first(k) for k in keys]).withColumn(_PART, F.spark_partition_id()))
+    row = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).alias("_value"))
+    parts = ranged.groupBy(_PART).agg(F.max(F.when(F.col(value).isNotNull(), row)).alias("_last"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(_PART, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    here = Window.partitionBy(_PART, group).orderBy(*[F.asc_nulls_first(k) for k in order])
+    filled = F.last(value, ignorenulls=True).over(here.rowsBetween(Window.unboundedPreceding, 0))
+    carried = F.when(F.col("_before._k0").eqNullSafe(F.col(group)), F.col("_before._value"))
+    found = ranged.withColumn("_here", filled).join(F.broadcast(parts), _PART)
+    return found.withColumn(value, F.coalesce("_here", carried)).select(*df.columns)
+
+
 def previous_in_group(
     df: DataFrame,
     group: str,

@@ -9,11 +9,18 @@ from cairn.functions.parsing import parse_decimal, parse_smallint
 from cairn.operators import commerce as C
 from cairn.operators import warehouse as W
 from cairn.operators.staging import accepted_rows, flag_rows, rejected_rows
-from cairn.plans.sql_text import accepted_sql, parse_sql
+from cairn.plans.sql_text import accepted_sql, date_key_sql, parse_sql
 from cairn.plans.warehouse import BUILD_FACT_SALES_SQL, ORDER_TOTALS_SQL, fact_rows, staged, staged_many, write_table
 from cairn.session import new_run_dir, run_side_by_side
 from cairn.sources.tables import read_raw, replace_table
-from cairn.tables import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, SELLERS
+from cairn.tables import CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, SELLERS
+
+
+def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per payment with an order and a readable value; rows delivered twice are one payment."""
+    delivered = read_raw(spark, data_dir, ORDER_PAYMENTS).distinct()
+    payments = delivered.select("order_id", parse_decimal("payment_value").alias("payment_value"))
+    return payments.where("order_id IS NOT NULL AND payment_value IS NOT NULL")
 
 
 def build_dim_seller(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -33,10 +40,18 @@ def reconcile_order_payments(spark: SparkSession, data_dir: str, warehouse_dir:
     """
     flagged = flag_rows(read_raw(spark, data_dir, ORDER_PAYMENTS), ORDER_PAYMENTS)
     replace_table(rejected_rows(flagged, ORDER_PAYMENTS), warehouse_dir or new_run_dir(spark, "payments"), "quarantine", ORDER_PAYMENTS.staged_name)
-    delivered = read_raw(spark, data_dir, ORDER_PAYMENTS).distinct()
-    payments = delivered.select("order_id", parse_decimal("payment_value").alias("payment_value"))
-    payments = payments.where("order_id IS NOT NULL AND payment_value IS NOT NULL")
-    return C.reconcile_payments(payments, W.order_totals(*staged_many(spark, data_dir, ORDERS, ORDER_ITEMS)))
+    return C.reconcile_payments(_payments(spark, data_dir), W.order_totals(*staged_many(spark, data_dir, ORDERS, ORDER_ITEMS)))
+
+
+def build_fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Sales fact at order grain, which also holds orders without items."""
+    tables = staged_many(spark, data_dir, ORDERS, CUSTOMERS, ORDER_ITEMS)
+    return write_table(spark, C.fact_orders(*tables, _payments(spark, data_dir)), warehouse_dir, "fact_orders")
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders waiting for the carrier and in transit on every day."""
+    return C.order_backlog(staged(spark, data_dir, ORDERS))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +108,22 @@ REVIEW_SCORE_BY_DELIVERY_DELAY_SQL = (
     "SELECT days_late, count(DISTINCT order_id) AS orders, count(DISTINCT order_id) FILTER (WHERE score IS NOT NULL) AS reviewed_orders, "
     "count(score) AS reviews, avg(score) AS mean_score FROM j GROUP BY days_late"
 )
+BUILD_FACT_ORDERS_SQL = (
+    f"WITH o AS ({accepted_sql(ORDERS)}), c AS ({accepted_sql(CUSTOMERS)}), p AS ({RECONCILE_ORDER_PAYMENTS_SQL}), "
+    f"i AS (SELECT order_id, count(*) AS items, sum(price + freight_value) AS value FROM ({accepted_sql(ORDER_ITEMS)}) GROUP BY order_id) "
+    f"SELECT o.order_id, customer_unique_id, customer_state, order_status, {date_key_sql('order_purchase_timestamp')} AS purchase_date_key, "
+    f"{date_key_sql('order_approved_at')} AS approved_date_key, {date_key_sql('order_delivered_carrier_date')} AS carrier_date_key, "
+    f"{date_key_sql('order_delivered_customer_date')} AS delivered_date_key, {date_key_sql('order_estimated_delivery_date')} AS estimated_date_key, "
+    "coalesce(items, 0) AS items, CAST(coalesce(value, 0) AS DECIMAL(21,2)) AS order_value, paid_value "
+    "FROM o LEFT JOIN c ON c.customer_id = o.customer_id LEFT JOIN i ON i.order_id = o.order_id LEFT JOIN p ON p.order_id = o.order_id"
+)
+DAILY_ORDER_BACKLOG_SQL = (
+    "WITH d AS (SELECT order_status, CAST(order_purchase_timestamp AS DATE) AS p, CAST(order_delivered_carrier_date AS DATE) AS h, "
+    f"CAST(order_delivered_customer_date AS DATE) AS v FROM ({accepted_sql(ORDERS)})), "
+    "cal AS (SELECT CAST(unnest(generate_series(min(p), max(p), INTERVAL 1 DAY)) AS DATE) AS day FROM d) "
+    "SELECT day, count(*) FILTER (WHERE p = day) AS purchased, count(*) FILTER (WHERE h = day) AS handed_over, "
+    "count(*) FILTER (WHERE v = day) AS delivered, "
+    "count(*) FILTER (WHERE p <= day AND NOT coalesce(h <= day, false) AND NOT coalesce(v <= day, false) "
+    "AND order_status NOT IN ('canceled', 'unavailable')) AS waiting, "
+    "count(*) FILTER (WHERE h <= day AND NOT coalesce(v <= day, false)) AS in_transit FROM cal CROSS JOIN d GROUP BY day"
+)

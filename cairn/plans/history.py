@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.parsing import parse_timestamp
 from cairn.operators import warehouse as W
-from cairn.operators.history import customer_history
+from cairn.operators.history import customer_history, sales_by_address
 from cairn.operators.loads import add_to_partitions, late_arrivals
 from cairn.operators.joins import join_checked, materialize
 from cairn.operators.staging import accepted
@@ -75,6 +75,13 @@ def build_dim_customer_history(spark: SparkSession, data_dir: str, warehouse_dir
     return write_table(spark, dim, warehouse_dir, "dim_customer_history")
 
 
+def sales_by_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per buyer's state at the time and now, to show what overwriting addresses shifts."""
+    items, orders, customers = staged_many(spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS)
+    history = materialize(customer_history(customers, orders), "customer-history")
+    return sales_by_address(W.fact_sales(items, orders, customers), orders, history)
+
+
 _RECEIVED_SQL = (
     f"r AS (SELECT order_id, min({parse_sql('received_at', 'timestamp')}) AS received_at FROM raw_order_arrivals "
     f"WHERE order_id IS NOT NULL AND {parse_sql('received_at', 'timestamp')} IS NOT NULL GROUP BY order_id)"
@@ -111,3 +118,13 @@ BUILD_DIM_CUSTOMER_HISTORY_SQL = (
     "lead(valid_from) OVER n AS valid_to, lead(version) OVER n IS NULL AS is_current, orders "
     "FROM g WINDOW n AS (PARTITION BY customer_unique_id ORDER BY version)"
 )
+SALES_BY_ADDRESS_AT_PURCHASE_SQL = (
+    f"WITH h AS ({BUILD_DIM_CUSTOMER_HISTORY_SQL}), fact AS ({BUILD_FACT_SALES_SQL}), o AS ({accepted_sql(ORDERS)}) "
+    "SELECT v.customer_state AS state_at_purchase, n.customer_state AS current_state, count(*) AS items, "
+    "count(DISTINCT fact.order_id) AS orders, count(DISTINCT fact.customer_unique_id) AS customers, "
+    "CAST(sum(price) AS DECIMAL(20,2)) AS total_price, CAST(sum(freight_value) AS DECIMAL(20,2)) AS total_freight "
+    "FROM fact JOIN o ON o.order_id = fact.order_id "
+    "JOIN h v ON v.customer_unique_id = fact.customer_unique_id AND v.valid_from <= o.order_purchase_timestamp "
+    "AND (v.valid_to > o.order_purchase_timestamp OR v.valid_to IS NULL) "
+    "JOIN h n ON n.customer_unique_id = fact.customer_unique_id AND n.is_current GROUP BY 1, 2"
+)

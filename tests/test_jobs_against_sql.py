@@ -71,6 +71,9 @@ JOBS = [
     (history.refresh_fact_incrementally, history.REFRESH_FACT_INCREMENTALLY_SQL),
     (history.late_arriving_orders, history.LATE_ARRIVING_ORDERS_SQL),
     (history.build_dim_customer_history, history.BUILD_DIM_CUSTOMER_HISTORY_SQL),
+    (history.sales_by_address_at_purchase, history.SALES_BY_ADDRESS_AT_PURCHASE_SQL),
+    (commerce.build_fact_orders, commerce.BUILD_FACT_ORDERS_SQL),
+    (commerce.daily_order_backlog, commerce.DAILY_ORDER_BACKLOG_SQL),
     (commerce.build_dim_seller, commerce.BUILD_DIM_SELLER_SQL),
     (commerce.reconcile_order_payments, commerce.RECONCILE_ORDER_PAYMENTS_SQL),
     (commerce.products_bought_together, commerce.PRODUCTS_BOUGHT_TOGETHER_SQL),

@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cairn.operators.ranking import global_rank, previous_in_group
+from cairn.operators.ranking import global_rank, latest_in_group, previous_in_group
 
 
 def brute_rank(values):
@@ -62,3 +62,15 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "id int, g string, t int")
     assert previous_in_group(df, "g", ["t", "id"], ["t"], partitions=3).count() == 0
     assert global_rank(df, "t", "rank", partitions=3).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 20), st.one_of(st.none(), st.integers(0, 9))), max_size=60))
+def test_latest_in_group_matches_brute_force(spark, rows):
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, g string, t int, v int")
+    got = {r.id: r.v for r in latest_in_group(table, "g", ["t", "id"], "v", partitions=5).collect()}
+    expected = {}
+    for i, (g, t, _) in enumerate(rows):
+        before = [(u, j, v) for j, (h, u, v) in enumerate(rows) if h == g and (u, j) <= (t, i) and v is not None]
+        expected[i] = max(before)[2] if before else None
+    assert got == expected
