@@ -199,23 +199,16 @@ def spelling_variants(df: DataFrame, group: str, name: str, group_alias: str, na
 def key_conflicts(df: DataFrame, keys: dict[str, Column], table_name: str) -> DataFrame:
     """One row: repeated keys whose rows are all exact copies, and those whose rows differ.
 
-    Only rows of repeated keys are compared: the repeated keys are found with a grouped count of
-    the key columns (map-side combined) and selected with a size-checked semi join, so whole rows
-    of unique keys never enter a shuffle.  A key's rows are all identical exactly when the least
-    and greatest whole row are equal, two ordinary aggregates per key.  Keys with a NULL part are
-    left out, as for a primary key.
+    One grouping by key counts the rows and keeps the least and greatest 128-bit digest of them,
+    which are equal exactly when all rows are.  Each task combines its rows of a key first, so a
+    key held by a third of all rows is a few rows in the shuffle.  Keys with a NULL part are left
+    out, as for a primary key.
     """
-    from cairn.operators.joins import join_checked, repeated_keys
-
-    row = F.struct(*[F.col(c) for c in df.columns])
-    keyed = df.select(*[expr.alias(k) for k, expr in keys.items()], row.alias("_row"))
-    repeated = repeated_keys(keyed.select(*keys), list(keys)).select(*keys)
-    per_key = (
-        join_checked(keyed, repeated, list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-        .select("n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("copies"))
-    )
+    present = [x for c in df.columns for x in (F.col(c).isNull(), F.coalesce(F.col(c), F.lit("")))]
+    digests = [F.xxhash64(F.lit(salt), *present).alias(f"_{salt}") for salt in (1, 2)]
+    keyed = df.select(*[expr.alias(k) for k, expr in keys.items()], *digests).dropna(subset=list(keys))
+    same = (F.min("_1") == F.max("_1")) & (F.min("_2") == F.max("_2"))
+    per_key = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), same.alias("copies")).where("n > 1")
     return per_key.agg(
         F.count(F.lit(1)).alias("repeated_keys"),
         F.count_if("copies").alias("exact_repeat_keys"),

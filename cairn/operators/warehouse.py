@@ -41,8 +41,8 @@ def translate_category(products: DataFrame, lookup: DataFrame, label: str = UNKN
     """Add ``product_category_name_english``: the exactly matching translation, ``label`` for the
     default category, else the source category itself.
 
-    ``products`` must already carry the defaulted category.  The lookup is broadcast only after
-    its size is checked.
+    ``products`` must already carry the defaulted category.  The lookup is written first, so
+    that Spark broadcasts it only while it is small.
     """
     names = lookup.select("product_category_name", F.col("product_category_name_english").alias("_english"))
     joined = join_checked(products, names, "product_category_name", "left")
@@ -219,15 +219,20 @@ def reconcile_fact(orders: DataFrame, items: DataFrame, fact: DataFrame) -> Data
 
 
 def sales_summary(fact: DataFrame, by: list[str], distinct_customers: bool = False) -> DataFrame:
-    """Per group: fact rows, distinct orders (and persons), exact sums of price and freight."""
-    aggs = [F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders")]
-    if distinct_customers:
-        aggs.append(F.count_distinct("customer_unique_id").alias("customers"))
-    aggs += [
-        F.sum("price").cast("decimal(20,2)").alias("total_price"),
-        F.sum("freight_value").cast("decimal(20,2)").alias("total_freight"),
-    ]
-    return fact.groupBy(*by).agg(*aggs)
+    """Per group: fact rows, distinct orders (and persons), exact sums of price and freight.
+
+    Rows are summed per order and person first: an order has one buyer, so both can then be
+    counted one after the other, without a copy of each row for each distinct count.
+    """
+    money = {"total_price": "price", "total_freight": "freight_value"}
+    sums = [F.sum(c).cast("decimal(20,2)").alias(name) for name, c in money.items()]
+    again = [F.sum(name).cast("decimal(20,2)").alias(name) for name in money]
+    items = F.sum("items").alias("items")
+    if not distinct_customers:
+        return fact.groupBy(*by).agg(F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"), *sums)
+    per_order = fact.groupBy(*by, "customer_unique_id", "order_id").agg(F.count(F.lit(1)).alias("items"), *sums)
+    per_person = per_order.groupBy(*by, "customer_unique_id").agg(items, F.count(F.lit(1)).alias("orders"), *again)
+    return per_person.groupBy(*by).agg(items, F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"), *again)
 
 
 def sales_by_geography(fact: DataFrame, level: str = "state") -> DataFrame:
@@ -356,14 +361,12 @@ def address_changes(customers: DataFrame) -> DataFrame:
     dimension.  Distinct addresses are counted per person in two aggregation steps, never by
     collecting a person's accounts.
     """
-    address = F.struct("customer_zip_code_prefix", "customer_city", "customer_state")
+    address = ["customer_zip_code_prefix", "customer_city", "customer_state"]
     return (
-        customers.groupBy("customer_unique_id")
-        .agg(
-            F.count(F.lit(1)).alias("accounts"),
-            F.count_distinct(address).alias("addresses"),
-            F.count_distinct("customer_state").alias("states"),
-        )
+        customers.groupBy("customer_unique_id", *address)
+        .agg(F.count(F.lit(1)).alias("accounts"))
+        .groupBy("customer_unique_id")
+        .agg(F.sum("accounts").alias("accounts"), F.count(F.lit(1)).alias("addresses"), F.count_distinct("customer_state").alias("states"))
         .where(F.col("addresses") > 1)
     )
 

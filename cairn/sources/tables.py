@@ -51,6 +51,11 @@ def write_counted(
     return int(seen.get["rows"])
 
 
+# Of the stored sales fact, which has no file that tells its columns while it has no rows.
+FACT_SCHEMA = (
+    "order_id string, order_item_id smallint, customer_unique_id string, product_id string, seller_id string, date_key int, "
+    "order_status string, customer_state string, customer_city string, price decimal(10,2), freight_value decimal(10,2), purchase_month int"
+)
 WAREHOUSE_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 
 
@@ -76,7 +81,8 @@ def register_layers(spark: SparkSession, warehouse_root: str) -> list[str]:
     names = []
     for view, path in candidates:
         try:
-            spark.read.parquet(path).createOrReplaceTempView(view)
+            reader = spark.read.schema(FACT_SCHEMA) if view == "fact_sales" else spark.read
+            reader.parquet(path).createOrReplaceTempView(view)
         except AnalysisException:
             continue
         names.append(view)

@@ -63,3 +63,8 @@ def test_customer_dimension_uses_no_window(spark, sf001):
     customers, orders = warehouse.staged_many(spark, sf001, warehouse.CUSTOMERS, warehouse.ORDERS)
     plan = plan_of(W.dim_customer(customers, orders))
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("job", [warehouse.sales_by_month, warehouse.customer_address_changes])
+def test_distinct_counts_do_not_copy_rows(spark, sf001, job):
+    assert "Expand" not in plan_of(job(spark, sf001))
