@@ -15,6 +15,7 @@ from cairn.plans.sql_text import accepted_sql, parse_sql
 from cairn.plans.warehouse import BUILD_FACT_SALES_SQL, staged, staged_many, write_table
 from cairn.session import new_run_dir
 from cairn.sources.tables import read_raw, table_path, write_counted
+from cairn.streaming.hourly import follow_hourly_sales, hourly_sales
 from cairn.tables import CUSTOMERS, ORDER_ARRIVALS, ORDER_ITEMS, ORDERS
 
 # Orders received before this belong to the first load.
@@ -82,6 +83,26 @@ def sales_by_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFram
     return sales_by_address(W.fact_sales(items, orders, customers), orders, history)
 
 
+def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sales fact in order of arrival, one year of deliveries at a time; on-time and late sales per hour.
+
+    Each delivery ends and restarts the stream.  Sales of orders that were never logged come last.
+    """
+    root = new_run_dir(spark, "stream_hourly_sales")
+    items, orders, customers = staged_many(spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS)
+    times = orders.select("order_id", F.col("order_purchase_timestamp").alias("purchased_at"))
+    times = times.join(_received(spark, data_dir), "order_id", "left")
+    at = F.coalesce("received_at", F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")).alias("received_at")
+    sales = materialize(W.fact_sales(items, orders, customers).join(times, "order_id").select("purchased_at", at, "price"), "received-sales")
+    sales.where("false").write.parquet(f"{root}/landing")
+    source = spark.readStream.schema(sales.schema).parquet(f"{root}/landing")
+    # One row per year.
+    for year, in sales.select(F.year("received_at")).distinct().orderBy(F.year("received_at")).collect() or [(None,)]:
+        sales.where(F.year("received_at") == year).write.mode("append").parquet(f"{root}/landing")
+        follow_hourly_sales(source, f"{root}/sink", f"{root}/checkpoint")
+    return hourly_sales(spark, f"{root}/sink")
+
+
 _RECEIVED_SQL = (
     f"r AS (SELECT order_id, min({parse_sql('received_at', 'timestamp')}) AS received_at FROM raw_order_arrivals "
     f"WHERE order_id IS NOT NULL AND {parse_sql('received_at', 'timestamp')} IS NOT NULL GROUP BY order_id)"
@@ -128,3 +149,12 @@ SALES_BY_ADDRESS_AT_PURCHASE_SQL = (
     "AND (v.valid_to > o.order_purchase_timestamp OR v.valid_to IS NULL) "
     "JOIN h n ON n.customer_unique_id = fact.customer_unique_id AND n.is_current GROUP BY 1, 2"
 )
+STREAM_HOURLY_SALES_SQL = (
+    f"WITH {_RECEIVED_SQL}, fact AS ({BUILD_FACT_SALES_SQL}), o AS ({accepted_sql(ORDERS)}), "
+    "s AS (SELECT o.order_purchase_timestamp AS bought, coalesce(r.received_at, TIMESTAMP '9999-12-31') AS received, price "
+    "FROM fact JOIN o ON o.order_id = fact.order_id LEFT JOIN r ON r.order_id = fact.order_id), "
+    "w AS (SELECT date_trunc('hour', bought) AS hour, price, coalesce(max(bought) OVER (ORDER BY received "
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) >= date_trunc('hour', bought) + INTERVAL 49 HOUR, false) AS late FROM s) "
+    "SELECT hour, count(*) FILTER (WHERE NOT late) AS items, CAST(coalesce(sum(price) FILTER (WHERE NOT late), 0) AS DECIMAL(20,2)) AS total_price, "
+    "count(*) FILTER (WHERE late) AS late_items, CAST(coalesce(sum(price) FILTER (WHERE late), 0) AS DECIMAL(20,2)) AS late_price FROM w GROUP BY hour"
+)

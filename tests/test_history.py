@@ -8,12 +8,14 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cairn.operators.commerce import bought_together, dim_seller, reconcile_payments, scores_by_delay
 from cairn.operators.history import customer_history
 from cairn.operators.loads import add_to_partitions, late_arrivals
 from cairn.operators.ranking import extreme_beyond, number_rows
 from cairn.sources.tables import write_counted
+from cairn.streaming.hourly import follow_hourly_sales, hourly_sales
 
 DAY = dt.datetime(2023, 1, 1)
 
@@ -134,3 +136,28 @@ def test_orders_with_several_reviews_count_once(spark):
     )
     reviews = spark.createDataFrame([("o1", 5), ("o1", 2), ("o3", 1)], "order_id string, review_score int")
     assert [tuple(r) for r in scores_by_delay(orders, reviews).collect()] == [(0, 2, 1, 2, 3.5)]
+
+
+def test_late_sales_do_not_depend_on_batches_or_restarts(spark, tmp_path):
+    """Made-up sales; several share a time of arrival, and one of these times is split between two deliveries."""
+    rng = random.Random(8)
+    rows = sorted(
+        ((DAY + dt.timedelta(hours=rng.randrange(400)), DAY + dt.timedelta(days=rng.randrange(12)), rng.randrange(1, 50)) for _ in range(200)),
+        key=lambda r: r[1],
+    )
+    expected = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for bought, received, price in rows:
+        late = any(r < received and b >= bought + dt.timedelta(hours=49) for b, r, _ in rows)
+        expected[bought][2 * late] += 1
+        expected[bought][2 * late + 1] += price
+    table = spark.createDataFrame([(b, r, p, i) for i, (b, r, p) in enumerate(rows)], "purchased_at timestamp_ntz, received_at timestamp_ntz, p int, i int")
+    table = table.select("purchased_at", "received_at", F.col("p").cast("decimal(10,2)").alias("price"), "i")
+    for cuts in ([200], [3, 60, 61, 150, 200]):
+        root, before = str(tmp_path / str(len(cuts))), 0
+        for cut in cuts:
+            table.where(F.col("i").between(before, cut - 1)).drop("i").write.mode("append").parquet(f"{root}/landing")
+            stream = spark.readStream.schema(table.drop("i").schema).parquet(f"{root}/landing")
+            follow_hourly_sales(stream, f"{root}/sink", f"{root}/checkpoint")
+            before = cut
+        got = {r.hour: [r["items"], int(r.total_price), r.late_items, int(r.late_price)] for r in hourly_sales(spark, f"{root}/sink").collect()}
+        assert got == dict(expected) and any(v[2] for v in expected.values())

@@ -72,6 +72,7 @@ JOBS = [
     (history.late_arriving_orders, history.LATE_ARRIVING_ORDERS_SQL),
     (history.build_dim_customer_history, history.BUILD_DIM_CUSTOMER_HISTORY_SQL),
     (history.sales_by_address_at_purchase, history.SALES_BY_ADDRESS_AT_PURCHASE_SQL),
+    (history.stream_hourly_sales, history.STREAM_HOURLY_SALES_SQL),
     (commerce.build_fact_orders, commerce.BUILD_FACT_ORDERS_SQL),
     (commerce.daily_order_backlog, commerce.DAILY_ORDER_BACKLOG_SQL),
     (commerce.build_dim_seller, commerce.BUILD_DIM_SELLER_SQL),
