@@ -99,12 +99,15 @@ def test_layers_register_as_views(spark, sf001, tmp_path):
 def test_an_empty_fact_has_its_columns_and_no_rows(spark, sf001, tmp_path):
     from cairn.operators.warehouse import FACT_COLUMNS
     from cairn.plans.warehouse import build_fact_sales
+    from cairn.sources.tables import register_layers
     from cairn.tables import FEEDS
 
     for feed in FEEDS:
         spark.createDataFrame([], feed.raw_schema).write.parquet(f"{tmp_path}/{feed.raw_name}.parquet")
     fact = build_fact_sales(spark, str(tmp_path), f"{tmp_path}/out")
     assert fact.columns == FACT_COLUMNS and fact.count() == 0
+    assert register_layers(spark, f"{tmp_path}/out") == ["fact_sales"]
+    assert spark.table("fact_sales").columns == [*FACT_COLUMNS, "purchase_month"]
 
 
 def test_the_fact_has_few_files_per_month(spark, sf001, tmp_path):
