@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -250,13 +251,52 @@ def test_edit_fingerprints_follow_edits(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 6 for i in range(12)}
 
 
-def test_scores_count_tokens_and_learn_only_from_training_documents(docs, texts):
-    tokens = {i * 7: re.findall(r"[^\x20\x09-\x0D]+", t.lower() if t and t.isascii() else t or "") + ["\n"] for i, t in enumerate(texts)}
-    tokens[14 * 7] = ["été", "ÉtÉ".replace("t", "t"), "\U0001f600", "x", "\n"]
-    counts = collections.Counter(w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in ws)
-    for r in suffix_tree.score_documents(docs).collect():
-        assert r.train_tokens == sum(counts.values()) and r.n_tokens == len(tokens[r.id]) and r.score < 0
-        assert r.held_out == (zlib.crc32(str(r.id).encode()) % 10 == 0)
+def plain_scores(texts):
+    """Scores by a dictionary of all sequences of up to three words."""
+    tokens = {}
+    for i, text in texts.items():
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        tokens[i] = re.findall(r"[^\x20\x09-\x0D]+", lower) + ["\n"]
+    counts = collections.Counter()
+    for i, words in tokens.items():
+        if zlib.crc32(str(i).encode()) % 10:
+            counts.update(tuple(words[a : a + n]) for n in (1, 2, 3) for a in range(len(words) - n + 1))
+    total, kinds = sum(c for s, c in counts.items() if len(s) == 1), sum(len(s) == 1 for s in counts)
+    for i, words in tokens.items():
+        base = score = known = 0
+        for at, word in enumerate(words):
+            chance = (counts[(word,)] + 0.1) / (total + 0.1 * (kinds + 1))
+            base, known, shorter = base + math.log10(chance), known + (counts[(word,)] > 0), total
+            for n in range(1, min(at, suffix_tree.DEEPEST) + 1):
+                context = tuple(words[at - n : at])
+                own = counts[context]
+                if not own or own * math.log(shorter / own) < suffix_tree.LEAST_GAIN:
+                    break
+                chance = (counts[(*context, word)] + suffix_tree.PRIOR * chance) / (own + suffix_tree.PRIOR)
+                shorter = own
+            score += math.log10(chance)
+        yield i, (zlib.crc32(str(i).encode()) % 10 == 0, len(words), known, total, pytest.approx(base), pytest.approx(score))
+
+
+@pytest.mark.parametrize("chunk_bytes, group", [(16_000_000, 4_000_000), (900, 300)])
+def test_scores_equal_a_plain_count_of_all_sequences(docs, texts, monkeypatch, chunk_bytes, group):
+    monkeypatch.setattr(suffix_tree, "GROUP_SEQUENCES", group)
+    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", chunk_bytes)
+    found = {r[0]: tuple(r)[1:] for r in suffix_tree.score_documents(docs).collect()}
+    assert found == dict(plain_scores({i * 7: t for i, t in enumerate(texts)}))
+
+
+def test_word_order_counts_and_contexts_help_on_held_out_texts(spark, test_data_dir):
+    table = spark.read.parquet(f"{test_data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+    long = table.where("length(text) > 1500").orderBy("doc_id").limit(50).collect()
+    known = [r.text.split()[:200] for r in long if not suffix_tree.held_out(r.doc_id)][:30]
+    kept = [i for i in range(10**9, 10**9 + 2000) if suffix_tree.held_out(i)][:60]
+    rng = random.Random(8)
+    rows = [(i, " ".join(w)) for i, w in zip(kept[::2], known)] + [(i, " ".join(rng.sample(w, len(w)))) for i, w in zip(kept[1::2], known)]
+    found = {r.id: r for r in suffix_tree.score_documents(table.union(spark.createDataFrame(rows, table.schema))).collect()}
+    assert all(found[a].score > found[b].score for a, b in zip(kept[::2], kept[1 : 2 * len(known) : 2]))
+    held = [r for r in found.values() if r.held_out and r.id < 10**9]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
 def test_classifier_on_held_out_labels(spark, test_data_dir):
