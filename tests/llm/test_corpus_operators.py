@@ -279,10 +279,9 @@ def plain_scores(texts):
 
 
 @pytest.mark.parametrize("chunk_bytes, group", [(16_000_000, 4_000_000), (900, 300)])
-def test_scores_equal_a_plain_count_of_all_sequences(docs, texts, monkeypatch, chunk_bytes, group):
-    monkeypatch.setattr(suffix_tree, "GROUP_SEQUENCES", group)
-    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", chunk_bytes)
-    found = {r[0]: tuple(r)[1:] for r in suffix_tree.score_documents(docs).collect()}
+def test_scores_equal_a_plain_count_of_all_sequences(docs, texts, chunk_bytes, group):
+    scored = suffix_tree.score_documents(docs, chunk_bytes=chunk_bytes, group_sequences=group)
+    found = {r[0]: tuple(r)[1:] for r in scored.collect()}
     assert found == dict(plain_scores({i * 7: t for i, t in enumerate(texts)}))
 
 
