@@ -12,10 +12,12 @@ from cairn.operators.joins import materialize
 MOST_COPIES = 3
 # Scores are cut into this many steps, so that only the step in which a source's sample ends is sorted.
 SCORE_STEPS = 4096
+# A document of so many words is halfway between the least and the most preferred.
+HALFWAY_SIZE = 500
 
 
 def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
-    """Words to take from each source; ``sizes`` has one row per source: ``source``, ``source_size``.
+    """Words to take from each source; ``sizes`` has one row per source: ``source``, ``source_size`` and others to keep.
 
     Sources in code point order, NULL last, weigh 1, 2, 3, 1, 2, 3 and so on, and share the sum of
     all sizes by weight.  A source never gives more than ``most_copies`` times its size; what it
@@ -35,7 +37,7 @@ def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFram
         .withColumn("full", F.col("level") * F.col("weight") >= F.col("most"))
         .withColumn("final_level", F.max(F.when(~F.col("full"), F.struct(-F.col("most") / F.col("weight"), "level"))).over(everything)["level"])
         .withColumn("target", F.when(F.col("full"), F.col("most")).otherwise(F.col("final_level") * F.col("weight")).cast("double"))
-        .select("source", "source_size", "target")
+        .select(*sizes.columns, "target")
     )
 
 
@@ -45,9 +47,11 @@ def mix_sources(
     """Decide how much of each document a mix takes, so that every source meets its target.
 
     A source whose target is r times its size gives floor(r) whole copies of every document.  The
-    remaining fraction p is the inclusion probability of one more copy: documents are ordered by
-    random odds divided by inclusion odds, u / (1 - u) : p / (1 - p), and taken in that order until
-    the source's target is filled.  The last document is taken in part, so the sum of ``taken`` is
+    remaining fraction is the share p of its words in one more copy.  Longer documents are included
+    more often, with q = p + p * (1 - p) * t, where t rises with the document's size from -1 to 1 at
+    most and is 0 on average over the source's words, so that p of them is expected.  Documents are
+    ordered by random odds divided by inclusion odds, u / (1 - u) : q / (1 - q), and taken in that
+    order until the source's target is filled.  The last document is taken in part, so the sum of ``taken`` is
     the target rounded to a word.  u is a hash of seed and id: reruns agree.
 
     Returns ``row`` (the input row as a struct), ``size``, ``source_size``, ``target``, ``taken``
@@ -64,21 +68,27 @@ def mix_sources(
         F.col(source_col).alias("source"),
         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
     )
-    totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    # In whole thousandths, whose sums don't depend on the order of the rows.
+    pull = F.floor(F.col("size") * 1000 / (F.col("size") + HALFWAY_SIZE))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * pull).alias("pulls"))
+    totals = materialize(totals, "source-sizes")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = materialize(
         source_targets(totals, most_copies)
         .withColumn("whole", F.floor(rate))
-        .withColumn("chance", rate - F.col("whole"))
+        .withColumn("share", rate - F.col("whole"))
+        .withColumn("mean_pull", F.col("pulls") / F.greatest(F.col("source_size"), F.lit(1)))
         .withColumn("wanted", F.round(F.col("target")).cast("long") - F.col("whole") * F.col("source_size"))
         .withColumnRenamed("source", "of"),
         "source-targets",
     )
     # 53 bits of the hash, moved off both ends of the unit interval.
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    chance = F.col("share") + F.col("share") * (1 - F.col("share")) * (pull - F.col("mean_pull")) / 1000
     odds = u / (1 - u) * (1 - F.col("chance")) / F.greatest(F.col("chance"), F.lit(1e-12))
     drawn = (
         sized.join(plan, sized["source"].eqNullSafe(plan["of"]))
+        .withColumn("chance", chance)
         .withColumn("odds", odds)
         .withColumn("step", F.floor(F.col("odds") / (1 + F.col("odds")) * SCORE_STEPS))
     )

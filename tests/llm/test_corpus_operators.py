@@ -161,6 +161,24 @@ def test_mix_meets_its_targets(spark, docs):
     assert rows_of(mixed.select("row.doc_id", "taken").collect()) == rows_of((r.doc_id, r.taken) for r in found)
 
 
+def test_documents_are_drawn_as_often_as_their_inclusion_probability_says(spark):
+    rows = [(i, "ab"[i % 4 == 0], (20, 300, 4000)[i % 3]) for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    drawn, size = collections.Counter(), collections.Counter()
+    for seed in range(5):
+        for r in mixing.mix_sources(table, "n", seed=seed).collect():
+            share = r.target / r.source_size
+            drawn[r.row.source, r["size"], share] += r.taken / r["size"] - int(share)
+            size[r.row.source, r["size"], share] += 1
+    for (source, n, share), count in size.items():
+        p = share - int(share)
+        pulls = {k: 1000 * k // (k + mixing.HALFWAY_SIZE) for k in (20, 300, 4000)}
+        mean = sum(k * pull for k, pull in pulls.items()) / sum(pulls)
+        expected = p + p * (1 - p) * (pulls[n] - mean) / 1000
+        assert drawn[source, n, share] / count == pytest.approx(expected, abs=0.04)
+    assert len({round(drawn[k] / size[k], 1) for k in size if k[0] == "a"}) > 1
+
+
 def test_packed_pieces_rebuild_every_document(docs, texts):
     from tokenizers import Tokenizer
 
