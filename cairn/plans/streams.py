@@ -15,7 +15,7 @@ from cairn.tables import ORDER_ITEMS, ORDERS
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.read_parquet_stream(spark, data_dir, ORDER_ITEMS, f"{ORDER_ITEMS.raw_name}.parquet")
+    return J.read_table_stream(spark, data_dir, ORDER_ITEMS)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,15 @@ def read_parquet_stream(spark: SparkSession, source_dir: str, feed: Feed, file_g
     return spark.readStream.schema(feed.raw_schema).option("pathGlobFilter", file_glob).parquet(source_dir)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The raw table ``<data_dir>/<raw_name>.parquet`` as a stream, whether it is one file or a folder of part files.
+
+    Spark streams a plain path only if it is a folder, but a pattern may match either; this one matches
+    nothing but the table's name.
+    """
+    return spark.readStream.schema(feed.raw_schema).parquet(f"{data_dir.rstrip('/')}/{feed.raw_name}.parque[t]")
+
+
 def land_item_files(
     spark: SparkSession,
     source_dir: str,

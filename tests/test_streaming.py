@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cairn.plans import streams as S
 from cairn.streaming import jobs as J
 from cairn.tables import ORDER_ITEMS, ORDERS
 
@@ -102,3 +103,24 @@ def test_status_counts_carry_over_restarts(spark, tmp_path):
     J.status_counts(J.read_parquet_stream(spark, str(src), ORDERS, "*.parquet"), sink, ck)
     got = {r.order_status: r.occurrences for r in spark.read.parquet(sink).collect()}
     assert got == {"shipped": 2, None: 1, "Shipped ": 1}
+
+
+def _folder_tables(spark, tmp_path, items, orders=()):
+    """Raw tables stored as folders of several part files each."""
+    for feed, rows in ((ORDER_ITEMS, items), (ORDERS, orders)):
+        df = spark.createDataFrame(list(rows), feed.raw_schema).repartition(3)
+        df.write.parquet(str(tmp_path / f"{feed.raw_name}.parquet"))
+    return str(tmp_path)
+
+
+def _item(order_id, price="1.00"):
+    return (order_id, "1", "p", "s", "2022-01-01 00:00:00", price, "0")
+
+
+def _order(order_id, status):
+    return (order_id, None, status, None, None, None, None, None)
+
+
+def test_daily_revenue_of_a_table_in_part_files(spark, tmp_path):
+    data_dir = _folder_tables(spark, tmp_path, [_item("o1"), _item("o2"), _item("o3", "2.50")])
+    assert [(r.items, str(r.total_price)) for r in S.stream_daily_item_revenue(spark, data_dir).collect()] == [(3, "4.50")]
