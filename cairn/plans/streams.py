@@ -19,7 +19,7 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.read_parquet_stream(spark, data_dir, ORDERS, f"{ORDERS.raw_name}.parquet")
+    return J.read_table_stream(spark, data_dir, ORDERS)
 
 
 def stream_validate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,8 @@ def _order(order_id, status):
 def test_daily_revenue_of_a_table_in_part_files(spark, tmp_path):
     data_dir = _folder_tables(spark, tmp_path, [_item("o1"), _item("o2"), _item("o3", "2.50")])
     assert [(r.items, str(r.total_price)) for r in S.stream_daily_item_revenue(spark, data_dir).collect()] == [(3, "4.50")]
+
+
+def test_status_counts_of_a_table_in_part_files(spark, tmp_path):
+    data_dir = _folder_tables(spark, tmp_path, [], [_order("o1", "shipped"), _order("o2", None), _order("o3", "shipped")])
+    assert {r.order_status: r.occurrences for r in S.stream_order_status_counts(spark, data_dir).collect()} == {"shipped": 2, None: 1}
