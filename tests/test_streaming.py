@@ -129,3 +129,11 @@ def test_daily_revenue_of_a_table_in_part_files(spark, tmp_path):
 def test_status_counts_of_a_table_in_part_files(spark, tmp_path):
     data_dir = _folder_tables(spark, tmp_path, [], [_order("o1", "shipped"), _order("o2", None), _order("o3", "shipped")])
     assert {r.order_status: r.occurrences for r in S.stream_order_status_counts(spark, data_dir).collect()} == {"shipped": 2, None: 1}
+
+
+def test_orders_without_items_of_tables_in_part_files(spark, tmp_path):
+    orders = [_order("o1", "shipped"), _order("o2", "shipped"), _order("o3", None)]
+    data_dir = _folder_tables(spark, tmp_path / "some", [_item("o2"), _item("o9")], orders)
+    assert {r.order_status: r.orders for r in S.stream_orders_without_items(spark, data_dir).collect()} == {"shipped": 1, None: 1}
+    data_dir = _folder_tables(spark, tmp_path / "none", [], orders)
+    assert {r.order_status: r.orders for r in S.stream_orders_without_items(spark, data_dir).collect()} == {"shipped": 2, None: 1}
