@@ -137,3 +137,10 @@ def test_orders_without_items_of_tables_in_part_files(spark, tmp_path):
     assert {r.order_status: r.orders for r in S.stream_orders_without_items(spark, data_dir).collect()} == {"shipped": 1, None: 1}
     data_dir = _folder_tables(spark, tmp_path / "none", [], orders)
     assert {r.order_status: r.orders for r in S.stream_orders_without_items(spark, data_dir).collect()} == {"shipped": 2, None: 1}
+
+
+def test_validation_of_a_table_in_part_files(spark, tmp_path):
+    data_dir = _folder_tables(spark, tmp_path / "some", [_item("o1"), _item("o1"), _item("o2"), _item("o3", "-1.00")])
+    assert sorted(r.order_id for r in S.stream_validate_order_items(spark, data_dir).collect()) == ["o1", "o2"]
+    data_dir = _folder_tables(spark, tmp_path / "none", [_item("o3", "-1.00")])
+    assert S.stream_validate_order_items(spark, data_dir).count() == 0
