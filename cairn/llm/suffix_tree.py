@@ -16,7 +16,7 @@ from cairn.operators.joins import materialize
 
 # The most words that a context has.
 DEEPEST = 2
-# A context is retained if what follows it can diverge from what follows its suffix by so many nats over all its occurrences.
+# A context is retained if what follows it diverges from what follows its suffix by so many nats over all its occurrences.
 LEAST_GAIN = 20.0
 # How many occurrences the chances of the next shorter context weigh.
 PRIOR = 10.0
@@ -27,6 +27,8 @@ CHUNK_BYTES = 12_000_000
 GROUP_SEQUENCES = 4_000_000
 # Sequences of words are compared by hashes of so many bits.
 HASH_BITS = 52
+# Divergences are added up in whole units of this part of a nat, so that their order changes nothing.
+GAIN_UNIT = 1e-6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,23 +64,41 @@ def _sequences(words: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarr
         yield distinct, ends, which
 
 
-def log_chances(counts: np.ndarray, places: np.ndarray, tokens: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+def context_counts(counts: np.ndarray, before: int, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often the context of ``before`` words in front of each token occurs, and its suffix without the first word."""
+    own = np.r_[0.0, counts[before - 1][:-1]][: counts.shape[1]]
+    return own, np.full(len(own), float(tokens)) if before == 1 else np.r_[0.0, counts[before - 2][:-1]][: len(own)]
+
+
+def possible_contexts(counts: np.ndarray, places: np.ndarray, tokens: int) -> Iterator[np.ndarray]:
+    """For contexts of one word, two words and so on: the tokens whose context can diverge enough to be retained.
+
+    If a context occurs n times and its suffix m times, their followers diverge by n * log(m / n) nats at
+    most.  That spares most contexts the sum over their followers.
+    """
+    possible = places >= 0
+    for before in range(1, DEEPEST + 1):
+        own, shorter = context_counts(counts, before, tokens)
+        possible = possible & (places >= before) & (own > 0)
+        possible[possible] = own[possible] * np.log(shorter[possible] / own[possible]) >= LEAST_GAIN
+        yield possible
+
+
+def log_chances(
+    counts: np.ndarray, retained: list[np.ndarray], tokens: int, kinds: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The log10 probability of each token by its own count, and by the longest retained context before it.
 
     counts: for each length the training occurrences of the sequence that ends at the token.  All
-    words that training lacks are one symbol.  A context adds the counts of its followers to the
-    chances that the next shorter one gives, so each context's chances sum to 1.  If s occurs n times
-    and its suffix m times, their followers diverge by n * log(m / n) nats at most; contexts below
-    LEAST_GAIN, and all longer ones that end in them, are not retained.
+    words that training lacks are one symbol.  retained: for contexts of one word, two words and so on,
+    whether that before the token is retained.  A context adds the counts of its followers to the
+    chances that the next shorter one gives, so each context's chances sum to 1.
     """
     chance = (counts[0] + 0.1) / (tokens + 0.1 * (kinds + 1))
-    base, shorter, retained = np.log10(chance), np.full(len(places), float(tokens)), places >= 0
-    for before in range(1, DEEPEST + 1):
-        own = np.r_[0.0, counts[before - 1][:-1]][: len(places)]
-        retained = retained & (places >= before) & (own > 0)
-        retained[retained] = own[retained] * np.log(shorter[retained] / own[retained]) >= LEAST_GAIN
-        chance = np.where(retained, (counts[before] + PRIOR * chance) / (own + PRIOR), chance)
-        shorter = own
+    base = np.log10(chance)
+    for before, kept in enumerate(retained, 1):
+        own, _ = context_counts(counts, before, tokens)
+        chance = np.where(kept, (counts[before] + PRIOR * chance) / (own + PRIOR), chance)
     return base, np.log10(chance)
 
 
@@ -140,6 +160,28 @@ def _count(asked: pa.Table) -> pa.Table:
     return pa.table(columns | {"totals": answers, "kinds": kinds})
 
 
+def _judge(asked: pa.Table) -> pa.Table:
+    """Add up the divergence of each context over all chunks, and tell each chunk which of its contexts are retained."""
+    values = [np.cumsum(_unpack(v, np.uint64)) for v in asked.column("sequences").to_pylist()]
+    gains = np.concatenate([_unpack(c, np.int64) for c in asked.column("counts").to_pylist()])
+    distinct, at = np.unique(np.concatenate(values), return_inverse=True)
+    retained = np.bincount(at, gains, minlength=len(distinct)) * GAIN_UNIT >= LEAST_GAIN
+    answers = [_pack(a) for a in np.split(retained[at], np.cumsum([len(v) for v in values])[:-1])]
+    return pa.table({"of": asked.column("chunk"), "length": asked.column("length"), "part": asked.column("part"), "retained": answers})
+
+
+def _questions(chunk: int, length: int, sequences: np.ndarray, counts: np.ndarray, part_bits: int) -> pa.RecordBatch:
+    """Sorted sequences of a chunk and what it adds to them, a row for each range of hashes."""
+    own, first = np.unique(sequences >> np.uint64(HASH_BITS - part_bits), return_index=True)
+    spans = list(zip(first, [*first[1:], len(sequences)]))
+    columns = [
+        pa.array([length] * len(own), pa.int64()), pa.array(own.astype(np.int64)), pa.array([chunk] * len(own), pa.int64()),
+        pa.array([_pack(np.diff(sequences[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+        pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["length", "part", "chunk", "sequences", "counts"])
+
+
 def score_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -156,7 +198,10 @@ def score_documents(
 
     The tree is never in one place.  Every worker asks for the sequences that occur in some megabytes
     of text, each once.  They are counted in groups by ranges of their hashes, whose number grows
-    with the corpus, and the counts go back to those who asked.
+    with the corpus, and the counts go back to those who asked.  In the same way the divergence of each
+    context from its suffix is added up over the training tokens that follow it, wherever they are:
+    sum of log(P(token | context) / P(token | suffix)).  Contexts below LEAST_GAIN, and all longer ones
+    that end in them, are not retained.
     """
     columns = "chunk long, ids array<long>, lengths binary, codes binary, hashes binary, tokens long, trained long"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -177,16 +222,7 @@ def score_documents(
                 if not len(distinct):
                     break
                 counts = np.bincount(which[learned[ends]], minlength=len(distinct)).astype(np.uint32)
-                own, first = np.unique(distinct >> np.uint64(HASH_BITS - part_bits), return_index=True)
-                spans = list(zip(first, [*first[1:], len(distinct)]))
-                columns = {
-                    "length": [length] * len(own),
-                    "part": own.astype(np.int64),
-                    "chunk": [chunk["chunk"]] * len(own),
-                    "sequences": [_pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in spans],
-                    "counts": [_pack(counts[a:b]) for a, b in spans],
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+                yield _questions(chunk["chunk"], length, distinct, counts, part_bits)
 
     questions = "length long, part long, chunk long, sequences binary, counts binary"
     asked = chunks.select("chunk", "ids", "lengths", "codes", "hashes").mapInArrow(ask, questions)
@@ -194,15 +230,55 @@ def score_documents(
     answers = materialize(counted, "sequence-counts")
     kinds = answers.where("length = 0").agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
 
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        row = chunk.to_pylist()[0]
+    def recall(row: dict, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """The counts at each token, and for each length of context: distinct ones, which is before a token, where and which are in question."""
         lengths, places, sequences = read(row)
-        answers = sorted(answers.to_pylist(), key=lambda a: (a["length"], a["part"]))
-        counts = np.zeros((DEEPEST + 1, len(places)))
+        counts, contexts = np.zeros((DEEPEST + 1, len(places))), []
         for length, (distinct, ends, which) in enumerate(sequences):
             if len(distinct):
                 counts[length, ends] = np.concatenate([_unpack(a["totals"], np.int64) for a in answers if a["length"] == length])[which]
-        base, chance = log_chances(counts, places, tokens, kinds)
+            if length < DEEPEST:
+                before = np.zeros(len(places) + 1, dtype=np.int32)
+                before[ends + 1] = which
+                contexts.append((distinct, before[:-1]))
+        found = []
+        for (distinct, before), possible in zip(contexts, possible_contexts(counts, places, tokens)):
+            asked = np.zeros(len(distinct), dtype=bool)
+            asked[before[possible]] = True
+            found.append((distinct, before, possible, asked))
+        return lengths, places, counts, found
+
+    def weigh(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        lengths, _, counts, contexts = recall(row, sorted(answers.to_pylist(), key=lambda a: (a["length"], a["part"])))
+        learned, asked_of = np.repeat([not held_out(i) for i in row["ids"]], lengths), []
+        for length, (distinct, before, possible, asked) in enumerate(contexts, 1):
+            own, shorter = context_counts(counts, length, tokens)
+            at = np.flatnonzero(possible & learned)
+            gains = np.log(counts[length][at] * shorter[at] / (own[at] * counts[length - 1][at]))
+            gains = np.rint(np.bincount(before[at], gains, minlength=len(distinct))[asked] / GAIN_UNIT).astype(np.int64)
+            asked_of.append(_questions(row["chunk"], length, distinct[asked], gains, part_bits))
+        return pa.Table.from_batches(asked_of)
+
+    sent = chunks.select("chunk", "ids", "lengths", "codes", "hashes")
+    totals = answers.select("of", "length", "part", "totals")
+    weighed = sent.groupBy("chunk").cogroup(totals.groupBy("of")).applyInArrow(weigh, questions)
+    judged = weighed.groupBy("length", "part").applyInArrow(_judge, "of long, length long, part long, retained binary")
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        answers = sorted(answers.to_pylist(), key=lambda a: (a["length"], a["part"]))
+        lengths, places, counts, contexts = recall(row, [a for a in answers if a["totals"] is not None])
+        kept, retained = places >= 0, []
+        for length, (_, before, possible, asked) in enumerate(contexts, 1):
+            enough = np.zeros(len(asked), dtype=bool)
+            if asked.any():
+                enough[asked] = np.concatenate([_unpack(a["retained"], bool) for a in answers if a["retained"] is not None and a["length"] == length])
+                kept = kept & possible & enough[before]
+            else:
+                kept = np.zeros(len(places), dtype=bool)
+            retained.append(kept)
+        base, chance = log_chances(counts, retained, tokens, kinds)
         starts = np.cumsum(lengths) - lengths
         return pa.table(
             {
@@ -217,8 +293,8 @@ def score_documents(
         )
 
     result = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    sent = chunks.select("chunk", "ids", "lengths", "codes", "hashes")
-    return sent.groupBy("chunk").cogroup(answers.select("of", "length", "part", "totals").groupBy("of")).applyInArrow(score, result)
+    answers = totals.unionByName(judged, allowMissingColumns=True)
+    return sent.groupBy("chunk").cogroup(answers.groupBy("of")).applyInArrow(score, result)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -280,18 +280,23 @@ def plain_scores(texts):
         if zlib.crc32(str(i).encode()) % 10:
             counts.update(tuple(words[a : a + n]) for n in (1, 2, 3) for a in range(len(words) - n + 1))
     total, kinds = sum(c for s, c in counts.items() if len(s) == 1), sum(len(s) == 1 for s in counts)
+    # How far the words after each context diverge from those after its suffix.
+    gains = collections.Counter()
+    for s, c in counts.items():
+        if len(s) > 1:
+            suffix = counts[s[1:-1]] if len(s) > 2 else total
+            gains[s[:-1]] += c * math.log(c / counts[s[:-1]] * suffix / counts[s[1:]])
     for i, words in tokens.items():
         base = score = known = 0
         for at, word in enumerate(words):
             chance = (counts[(word,)] + 0.1) / (total + 0.1 * (kinds + 1))
-            base, known, shorter = base + math.log10(chance), known + (counts[(word,)] > 0), total
+            base, known = base + math.log10(chance), known + (counts[(word,)] > 0)
             for n in range(1, min(at, suffix_tree.DEEPEST) + 1):
                 context = tuple(words[at - n : at])
                 own = counts[context]
-                if not own or own * math.log(shorter / own) < suffix_tree.LEAST_GAIN:
+                if gains[context] < suffix_tree.LEAST_GAIN:
                     break
                 chance = (counts[(*context, word)] + suffix_tree.PRIOR * chance) / (own + suffix_tree.PRIOR)
-                shorter = own
             score += math.log10(chance)
         yield i, (zlib.crc32(str(i).encode()) % 10 == 0, len(words), known, total, pytest.approx(base), pytest.approx(score))
 
@@ -303,6 +308,12 @@ def test_scores_equal_a_plain_count_of_all_sequences(docs, texts, chunk_bytes, g
     assert found == dict(plain_scores({i * 7: t for i, t in enumerate(texts)}))
 
 
+def test_frequent_contexts_that_tell_nothing_are_not_retained(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcd", k=40))) for i in range(100)], "doc_id long, text string")
+    assert all(r.score == r.base_score for r in suffix_tree.score_documents(docs).collect())
+
+
 def test_word_order_counts_and_contexts_help_on_held_out_texts(spark, test_data_dir):
     table = spark.read.parquet(f"{test_data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     long = table.where("length(text) > 1500").orderBy("doc_id").limit(50).collect()
