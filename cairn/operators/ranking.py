@@ -43,15 +43,17 @@ def global_rank(df: DataFrame, value: str, alias: str = "rank", descending: bool
     )
 
 
-def number_rows(df: DataFrame, order: list[str], alias: str = "number", partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], alias: str = "number", partitions: int | None = None, stored: bool = False) -> DataFrame:
     """Add ``alias``: 1, 2, ... over all rows by ``order``, which should make rows distinct; NULLs come first.
 
     Rows are range-partitioned and numbered within their partition; the row count of all earlier
-    partitions is carried over.
+    partitions is carried over.  ``df`` is written first, as it is read twice; ``stored`` says that it is
+    no more than a selection from a written table.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.asc_nulls_first(k) for k in order]
-    ranged = materialize(materialize(df).repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
+    source = df if stored else materialize(df)
+    ranged = materialize(source.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
     sizes = sizes.select(_PART, F.coalesce(before, F.lit(0)).alias("_before"))
@@ -107,6 +109,7 @@ def previous_in_group(
     carry: list[str],
     prefix: str = "previous_",
     partitions: int | None = None,
+    number: str | None = None,
 ) -> DataFrame:
     """Add, for each row, the ``carry`` columns of the row before it in its group (NULL for the first).
 
@@ -116,6 +119,7 @@ def previous_in_group(
     (partition, group); the first row of a group in a partition takes the last row of the nearest
     earlier non-empty partition when that row belongs to the same group.  The table of last rows
     has one row per partition and is broadcast.  ``order`` should make rows of a group distinct.
+    ``number`` names a column that numbers all rows by group and order, as ``number_rows`` does.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -129,13 +133,17 @@ def previous_in_group(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         *[F.col(c).alias(f"_c{j}") for j, c in enumerate(carry)],
     )
-    last_rows = ranged.groupBy(_PART).agg(F.max(last_row).alias("_last"))
+    last_rows = ranged.groupBy(_PART).agg(F.max(last_row).alias("_last"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    boundary = last_rows.select(_PART, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before")
+    boundary = last_rows.select(_PART, F.last("_last", ignorenulls=True).over(earlier).alias("_before"), rows_before)
     local = Window.partitionBy(_PART, group).orderBy(*[F.asc_nulls_first(k) for k in order])
     with_local = ranged.withColumn("_first_here", F.row_number().over(local) == 1).withColumns(
         {f"_lag_{c}": F.lag(c).over(local) for c in carry}
     )
+    if number:
+        here = F.row_number().over(Window.partitionBy(_PART).orderBy(*[F.asc_nulls_first(k) for k in keys]))
+        with_local = with_local.withColumn("_number_here", here)
     joined = with_local.join(F.broadcast(boundary), _PART, "left")
     from_before = F.col("_first_here") & F.col("_before").isNotNull() & (
         F.col("_before._k0").eqNullSafe(F.col(group))
@@ -148,4 +156,5 @@ def previous_in_group(
             .alias(prefix + c)
             for j, c in enumerate(carry)
         ],
+        *([(F.col("_rows_before") + F.col("_number_here")).alias(number)] if number else []),
     )

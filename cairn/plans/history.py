@@ -79,7 +79,8 @@ def build_dim_customer_history(spark: SparkSession, data_dir: str, warehouse_dir
 def sales_by_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per buyer's state at the time and now, to show what overwriting addresses shifts."""
     items, orders, customers = staged_many(spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS)
-    history = materialize(customer_history(customers, orders), "customer-history")
+    history = customer_history(customers, orders).select("customer_unique_id", "version", "customer_state", "valid_from", "is_current")
+    history = materialize(history, "customer-history")
     return sales_by_address(W.fact_sales(items, orders, customers), orders, history)
 
 

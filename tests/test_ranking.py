@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cairn.operators.ranking import global_rank, latest_in_group, previous_in_group
+from cairn.operators.ranking import global_rank, latest_in_group, number_rows, previous_in_group
 
 
 def brute_rank(values):
@@ -74,3 +74,10 @@ def test_latest_in_group_matches_brute_force(spark, rows):
         before = [(u, j, v) for j, (h, u, v) in enumerate(rows) if h == g and (u, j) <= (t, i) and v is not None]
         expected[i] = max(before)[2] if before else None
     assert got == expected
+
+
+def test_previous_rows_are_numbered_on_the_way(spark):
+    df = spark.createDataFrame([(g, at) for g in ("b", "a", None) for at in range(50)], "person string, at int").repartition(5)
+    found = previous_in_group(df, "person", ["at"], ["at"], partitions=7, number="n")
+    assert found.select("person", "at", "n").exceptAll(number_rows(df, ["person", "at"], "n")).count() == 0
+    assert sorted(r.n for r in found.collect()) == list(range(1, 151))
