@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import materialize, materialize_counted
+from cairn.operators.joins import materialize
 
 
 def contained_columns(tables: dict[str, DataFrame]) -> DataFrame:
@@ -38,23 +38,36 @@ def contained_columns(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def minimal_keys(df: DataFrame, most_surplus: float = 0.005) -> tuple[int, list[tuple[list[str], int]]]:
+# Of a larger table, the combinations of values with one in so many hashes are counted first.
+PARTS = 16
+# Sets with so few combinations in that part are counted whole: few rows are left of them before the shuffle.
+FEW = 1_000
+
+
+def minimal_keys(df: DataFrame, most_surplus: float = 0.005, small: int = 100_000) -> tuple[int, list[tuple[list[str], int]]]:
     """The distinct rows of a table, and its minimal keys with their surplus: rows less distinct combinations of values.
 
     Sets of columns are tried by size.  A set is passed over if it holds a key, or if its columns can't have
     enough combinations by what is known of its subsets.  All others of one size are counted in
     one pass, on 128-bit hashes of their values; NULL is a value.
+
+    In tables of more than ``small`` rows, one in PARTS combinations of each set is counted first.  A set
+    whose surplus in this part alone is too large is no key, whatever the others hold, so its rows aren't shuffled.  A few repeated rows
+    are allowed for in that surplus; if there are more, they are dropped first.
     """
     columns, digests = df.columns, []
-    distinct, rows = materialize_counted(df.distinct(), "distinct-rows")
-    if not rows:
-        return 0, []
     for i, c in enumerate(columns):
         text = F.col(f"`{c}`").cast("string")
         digests.append(F.xxhash64(F.lit(i), text.isNull(), F.coalesce(text, F.lit(""))).alias(f"a{i}"))
         digests.append(F.xxhash64(F.lit(-1 - i), text.isNull(), F.coalesce(text, F.lit(""))).alias(f"b{i}"))
-    hashed = materialize(distinct.select(*digests), "hashed-rows")
+    hashed, whole = df.select(*digests), tuple(range(len(columns)))
+    repeats, rows = df.count(), _combinations(hashed, [whole]).distinct().count()
+    if not rows:
+        return 0, []
+    repeats -= rows
     enough = rows - int(most_surplus * rows + 1e-9)
+    if rows > small and repeats > rows / (4 * PARTS):
+        hashed, repeats = materialize(df.distinct(), "distinct-rows").select(*digests), 0
     combos: dict[tuple[int, ...], int] = {(): 1}
     keys: list[tuple[int, ...]] = []
     for size in range(1, len(columns) + 1):
@@ -68,11 +81,25 @@ def minimal_keys(df: DataFrame, most_surplus: float = 0.005) -> tuple[int, list[
                 tried.append(of)
         if not tried:
             continue
-        entries = [F.struct(F.lit(n).alias("n"), *[F.xxhash64(*[f"{s}{i}" for i in of]).alias(s) for s in "ab"]) for n, of in enumerate(tried)]
-        counts = hashed.select(F.inline(F.array(*entries))).distinct().groupBy("n").count()
+        if rows > small:
+            part = _combinations(hashed, tried).where(F.col("a") % PARTS == 0).groupBy("n", "a", "b").agg(F.count(F.lit(1)).alias("rows"))
+            # One row for each set of columns.
+            for n, count, surplus in part.groupBy("n").agg(F.count(F.lit(1)), F.sum(F.col("rows") - 1)).collect():
+                if count > FEW and surplus - repeats > rows - enough:
+                    combos[tried[n]] = min(combos[tried[n]], rows - surplus + repeats)
+                    tried[n] = None
+            tried = [of for of in tried if of]
+            if not tried:
+                continue
         # One row for each set of columns.
-        for n, count in counts.collect():
+        for n, count in _combinations(hashed, tried).distinct().groupBy("n").count().collect():
             combos[tried[n]] = count
             if count >= enough:
                 keys.append(tried[n])
     return rows, [([columns[i] for i in k], rows - combos[k]) for k in keys]
+
+
+def _combinations(hashed: DataFrame, sets: list[tuple[int, ...]]) -> DataFrame:
+    """For each row and set of columns: the number of the set and two hashes of the row's values in it."""
+    entries = [F.struct(F.lit(n).alias("n"), *[F.xxhash64(*[f"{s}{i}" for i in of]).alias(s) for s in "ab"]) for n, of in enumerate(sets)]
+    return hashed.select(F.inline(F.array(*entries)))

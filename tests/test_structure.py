@@ -47,3 +47,11 @@ def test_null_is_a_value_of_its_own_column(spark):
     df = spark.createDataFrame([(None, "a"), ("a", None), ("a", "a"), (None, None), (None, None)], "x string, y string")
     assert minimal_keys(df) == (4, [(["x", "y"], 0)])
     assert minimal_keys(df.where("false")) == (0, [])
+
+
+@pytest.mark.parametrize("copies", [0, 3, 400])
+def test_keys_of_a_table_counted_in_parts(spark, copies):
+    rows = [(f"o{i // 2}", str(i % 2), str(i % 1500), str(i % 7)) for i in range(40_000)]
+    df = spark.createDataFrame(rows + rows[:100] * copies, "a string, b string, c string, d string")
+    for found, keys in (minimal_keys(df, small=1_000), minimal_keys(df)):
+        assert (found, sorted(keys)) == (40_000, [(["a", "b"], 0), (["a", "c"], 0), (["a", "d"], 0)])
