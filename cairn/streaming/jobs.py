@@ -28,19 +28,39 @@ from cairn.sources.csv_feeds import _CORRUPT, _schema, csv_options
 from cairn.tables import ORDER_ITEMS, Feed
 
 
+# State is kept in so many partitions, or one per core of a larger cluster.
+STATE_PARTITIONS = 64
+
+
 def _start(writer, processing_time: str | None):
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _start_stateful(spark: SparkSession, writer, processing_time: str | None):
+    """Start a query whose state has no more partitions than the cluster can use.
+
+    Adaptive execution doesn't merge the partitions of a stream.  Each costs a task that shuffles rows an open
+    file, and each of its state stores threads and files of their own, so many partitions exhaust an executor's
+    limits.  A query keeps the settings it was started with, and a restarted one those of its checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), max(STATE_PARTITIONS, spark.sparkContext.defaultParallelism))))
+    try:
+        return _start(writer, processing_time)
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(writer, processing_time: str | None):
     """Start one query; with ``availableNow`` wait until it has processed everything present."""
     return _run_together([writer], processing_time)[0]
 
 
-def _run_together(writers: list, processing_time: str | None) -> list:
-    """Start independent queries at once; with ``availableNow`` wait for all of them."""
-    queries = [_start(w, processing_time) for w in writers]
+def _run_together(writers: list, processing_time: str | None, spark: SparkSession | None = None) -> list:
+    """Start independent queries at once; with ``availableNow`` wait for all of them.  ``spark`` is given if they keep state."""
+    queries = [_start_stateful(spark, w, processing_time) if spark else _start(w, processing_time) for w in writers]
     if not processing_time:
         for q in queries:
             q.awaitTermination()
@@ -197,7 +217,7 @@ def track_orders_without_items(
     totals_writer = _complete_counts_writer(
         keyed, f"{sink_dir}/orders_by_status", f"{checkpoint_dir}/orders_by_status"
     )
-    matched_query, totals_query = _run_together([matched_writer, totals_writer], processing_time)
+    matched_query, totals_query = _run_together([matched_writer, totals_writer], processing_time, orders.sparkSession)
     return matched_query, totals_query
 
 

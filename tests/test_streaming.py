@@ -1,6 +1,7 @@
 """Streaming jobs survive restarts: no file is skipped or repeated, state carries over."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.plans import streams as S
@@ -144,3 +145,28 @@ def test_validation_of_a_table_in_part_files(spark, tmp_path):
     assert sorted(r.order_id for r in S.stream_validate_order_items(spark, data_dir).collect()) == ["o1", "o2"]
     data_dir = _folder_tables(spark, tmp_path / "none", [_item("o3", "-1.00")])
     assert S.stream_validate_order_items(spark, data_dir).count() == 0
+
+
+@pytest.fixture
+def cores(spark, monkeypatch):
+    """The cluster's cores, in a session that shuffles into more partitions than that."""
+    key, most = "spark.sql.shuffle.partitions", max(2, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(key)
+    monkeypatch.setattr(J, "STATE_PARTITIONS", 2, raising=False)
+    spark.conf.set(key, str(most + 3))
+    yield most
+    kept = spark.conf.get(key)
+    spark.conf.set(key, before)
+    assert kept == str(most + 3)
+
+
+def _state_partitions(query):
+    return {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
+
+
+def test_orders_without_items_keep_no_more_state_partitions_than_needed(spark, tmp_path, cores):
+    data_dir = _folder_tables(spark, tmp_path / "tables", [_item("o2")], [_order("o1", "shipped"), _order("o2", "shipped")])
+    orders, items = (J.read_table_stream(spark, data_dir, feed) for feed in (ORDERS, ORDER_ITEMS))
+    queries = J.track_orders_without_items(orders, items, str(tmp_path / "sink"), str(tmp_path / "ck"))
+    assert [_state_partitions(q) for q in queries] == [{cores}, {cores}]
+    assert [tuple(r) for r in J.orders_without_items(spark, str(tmp_path / "sink")).collect()] == [("shipped", 1)]
