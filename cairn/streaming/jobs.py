@@ -32,35 +32,31 @@ from cairn.tables import ORDER_ITEMS, Feed
 STATE_PARTITIONS = 64
 
 
-def _start(writer, processing_time: str | None):
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _start_stateful(spark: SparkSession, writer, processing_time: str | None):
-    """Start a query whose state has no more partitions than the cluster can use.
+def _start(spark: SparkSession, writer, processing_time: str | None):
+    """Start a query; its state, if any, has no more partitions than the cluster can use.
 
     Adaptive execution doesn't merge the partitions of a stream.  Each costs a task that shuffles rows an open
     file, and each of its state stores threads and files of their own, so many partitions exhaust an executor's
     limits.  A query keeps the settings it was started with, and a restarted one those of its checkpoint.
     """
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(min(int(before), max(STATE_PARTITIONS, spark.sparkContext.defaultParallelism))))
     try:
-        return _start(writer, processing_time)
+        return writer.start()
     finally:
         spark.conf.set(key, before)
 
 
-def _run(writer, processing_time: str | None):
+def _run(spark: SparkSession, writer, processing_time: str | None):
     """Start one query; with ``availableNow`` wait until it has processed everything present."""
-    return _run_together([writer], processing_time)[0]
+    return _run_together(spark, [writer], processing_time)[0]
 
 
-def _run_together(writers: list, processing_time: str | None, spark: SparkSession | None = None) -> list:
-    """Start independent queries at once; with ``availableNow`` wait for all of them.  ``spark`` is given if they keep state."""
-    queries = [_start_stateful(spark, w, processing_time) if spark else _start(w, processing_time) for w in writers]
+def _run_together(spark: SparkSession, writers: list, processing_time: str | None) -> list:
+    """Start independent queries at once; with ``availableNow`` wait for all of them."""
+    queries = [_start(spark, w, processing_time) for w in writers]
     if not processing_time:
         for q in queries:
             q.awaitTermination()
@@ -105,7 +101,7 @@ def land_item_files(
     """Append the rows of each new item feed file to the raw items table, exactly once."""
     stream = read_csv_stream(spark, source_dir, ORDER_ITEMS, file_glob)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return _run(writer.option("path", table_dir), processing_time)
+    return _run(spark, writer.option("path", table_dir), processing_time)
 
 
 def validate_items(
@@ -135,7 +131,7 @@ def validate_items(
         bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
         .option("path", quarantine_dir).outputMode("append")
     )
-    good_query, bad_query = _run_together([good_writer, bad_writer], processing_time)
+    good_query, bad_query = _run_together(stream.sparkSession, [good_writer, bad_writer], processing_time)
     return good_query, bad_query
 
 
@@ -164,7 +160,7 @@ def daily_item_revenue(stream: DataFrame, sink_dir: str, checkpoint_dir: str, pr
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_replace_each_batch(sink_dir))
     )
-    return _run(writer, processing_time)
+    return _run(stream.sparkSession, writer, processing_time)
 
 
 def _complete_counts_writer(stream: DataFrame, sink_dir: str, checkpoint_dir: str):
@@ -178,7 +174,7 @@ def _complete_counts_writer(stream: DataFrame, sink_dir: str, checkpoint_dir: st
 
 def status_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str, processing_time: str | None = None):
     """Running count of orders per status text (NULL is a group) across restarts."""
-    return _run(_complete_counts_writer(stream, sink_dir, checkpoint_dir), processing_time)
+    return _run(stream.sparkSession, _complete_counts_writer(stream, sink_dir, checkpoint_dir), processing_time)
 
 
 def track_orders_without_items(
@@ -217,7 +213,7 @@ def track_orders_without_items(
     totals_writer = _complete_counts_writer(
         keyed, f"{sink_dir}/orders_by_status", f"{checkpoint_dir}/orders_by_status"
     )
-    matched_query, totals_query = _run_together([matched_writer, totals_writer], processing_time, orders.sparkSession)
+    matched_query, totals_query = _run_together(orders.sparkSession, [matched_writer, totals_writer], processing_time)
     return matched_query, totals_query
 
 

@@ -170,3 +170,11 @@ def test_orders_without_items_keep_no_more_state_partitions_than_needed(spark, t
     queries = J.track_orders_without_items(orders, items, str(tmp_path / "sink"), str(tmp_path / "ck"))
     assert [_state_partitions(q) for q in queries] == [{cores}, {cores}]
     assert [tuple(r) for r in J.orders_without_items(spark, str(tmp_path / "sink")).collect()] == [("shipped", 1)]
+
+
+def test_validation_keeps_no_more_state_partitions_than_needed(spark, tmp_path, cores):
+    data_dir = _folder_tables(spark, tmp_path / "tables", [_item("o1"), _item("o1"), _item("o2")])
+    paths = [str(tmp_path / n) for n in ("staged", "quarantine", "ck")]
+    staged, _ = J.validate_items(J.read_table_stream(spark, data_dir, ORDER_ITEMS), *paths)
+    assert _state_partitions(staged) == {cores}
+    assert spark.read.parquet(paths[0]).count() == 2
