@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -38,22 +39,20 @@ def contained_columns(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# Of a larger table, the combinations of values with one in so many hashes are counted first.
+# Sets of columns are tried on the combinations with one in so many hashes first.
 PARTS = 16
-# Sets with so few combinations in that part are counted whole: few rows are left of them before the shuffle.
-FEW = 1_000
 
 
 def minimal_keys(df: DataFrame, most_surplus: float = 0.005, small: int = 100_000) -> tuple[int, list[tuple[list[str], int]]]:
     """The distinct rows of a table, and its minimal keys with their surplus: rows less distinct combinations of values.
 
-    Sets of columns are tried by size.  A set is passed over if it holds a key, or if its columns can't have
-    enough combinations by what is known of its subsets.  All others of one size are counted in
-    one pass, on 128-bit hashes of their values; NULL is a value.
+    Sets of columns are tried by size, on 128-bit hashes of their values; NULL is a value.  A set is passed over if it
+    holds a key, or if its columns can't have enough combinations by what is known of its subsets.
 
-    In tables of more than ``small`` rows, one in PARTS combinations of each set is counted first.  A set
-    whose surplus in this part alone is too large is no key, whatever the others hold, so its rows aren't shuffled.  A few repeated rows
-    are allowed for in that surplus; if there are more, they are dropped first.
+    One in PARTS combinations of a set is counted first.  A set whose surplus in these alone is too large is no key,
+    whatever the others hold.  All others are counted again in as many parts as should settle them; in the same pass,
+    larger sets are tried, unless they hold a likely key.  Tables of up to ``small`` rows are counted whole.
+    A few repeated rows are allowed for in the surplus of a part; if there are more, they are dropped first.
     """
     columns, digests = df.columns, []
     for i, c in enumerate(columns):
@@ -61,45 +60,74 @@ def minimal_keys(df: DataFrame, most_surplus: float = 0.005, small: int = 100_00
         digests.append(F.xxhash64(F.lit(i), text.isNull(), F.coalesce(text, F.lit(""))).alias(f"a{i}"))
         digests.append(F.xxhash64(F.lit(-1 - i), text.isNull(), F.coalesce(text, F.lit(""))).alias(f"b{i}"))
     hashed, whole = df.select(*digests), tuple(range(len(columns)))
-    repeats, rows = df.count(), _combinations(hashed, [whole]).distinct().count()
+    larger = [of for size in range(2, len(columns)) for of in combinations(whole, size)]
+    # The parts in which each set is counted next.
+    parts = dict.fromkeys([*combinations(whole, 1), whole], PARTS) | {of: 1 for of in larger if len(of) == 2}
+    counted = _count_combinations(hashed, parts)
+    rows, repeats = counted[whole]
     if not rows:
         return 0, []
-    repeats -= rows
-    enough = rows - int(most_surplus * rows + 1e-9)
-    if rows > small and repeats > rows / (4 * PARTS):
-        hashed, repeats = materialize(df.distinct(), "distinct-rows").select(*digests), 0
-    combos: dict[tuple[int, ...], int] = {(): 1}
+    allowed = int(most_surplus * rows + 1e-9)
+    # The most combinations that a set can have, of all sets counted or passed over.
+    most: dict[tuple[int, ...], int] = {}
     keys: list[tuple[int, ...]] = []
-    for size in range(1, len(columns) + 1):
-        tried = []
-        for of in combinations(range(len(columns)), size):
-            if any(set(k) <= set(of) for k in keys):
+
+    def bound(of: tuple[int, ...]) -> int:
+        return min([rows, *(most[tuple(x for x in of if x != i)] * most[i,] for i in of if len(of) > 1)])
+
+    while True:
+        tried, parts, likely = parts, {}, []
+        for of, n in tried.items():
+            count, surplus = counted[of]
+            if n == PARTS:
+                most[of] = count
+                if rows - count <= allowed:
+                    keys.append(of)
                 continue
-            # Sets passed over have the product of their parts as an upper bound.
-            combos[of] = rows if size == 1 else min(rows, *(combos[tuple(x for x in of if x != i)] * combos[i,] for i in of))
-            if combos[of] >= enough:
-                tried.append(of)
-        if not tried:
-            continue
-        if rows > small:
-            part = _combinations(hashed, tried).where(F.col("a") % PARTS == 0).groupBy("n", "a", "b").agg(F.count(F.lit(1)).alias("rows"))
-            # One row for each set of columns.
-            for n, count, surplus in part.groupBy("n").agg(F.count(F.lit(1)), F.sum(F.col("rows") - 1)).collect():
-                if count > FEW and surplus - repeats > rows - enough:
-                    combos[tried[n]] = min(combos[tried[n]], rows - surplus + repeats)
-                    tried[n] = None
-            tried = [of for of in tried if of]
-            if not tried:
+            most[of] = min(bound(of), rows - surplus + repeats)
+            if rows - most[of] <= allowed:
+                # As many parts as should show too large a surplus, and some more.
+                enough = math.ceil(1.25 * n * (allowed + repeats + 1) / max(surplus, 1))
+                parts[of] = min(enough, PARTS) if rows > small else PARTS
+                if surplus * PARTS / n - repeats <= allowed:
+                    likely.append(of)
+        if rows > small and repeats > rows / (4 * PARTS):
+            hashed, repeats = materialize(df.distinct(), "distinct-rows").select(*digests), 0
+        parts = {of: n for of, n in parts.items() if not _holds_any(of, keys)}
+        for of in larger:
+            if of in most or _holds_any(of, keys + likely) or any(s not in most for s in combinations(of, len(of) - 1)):
                 continue
-        # One row for each set of columns.
-        for n, count in _combinations(hashed, tried).distinct().groupBy("n").count().collect():
-            combos[tried[n]] = count
-            if count >= enough:
-                keys.append(tried[n])
-    return rows, [([columns[i] for i in k], rows - combos[k]) for k in keys]
-
-
-def _combinations(hashed: DataFrame, sets: list[tuple[int, ...]]) -> DataFrame:
-    """For each row and set of columns: the number of the set and two hashes of the row's values in it."""
-    entries = [F.struct(F.lit(n).alias("n"), *[F.xxhash64(*[f"{s}{i}" for i in of]).alias(s) for s in "ab"]) for n, of in enumerate(sets)]
-    return hashed.select(F.inline(F.array(*entries)))
+            if rows - bound(of) > allowed:
+                most[of] = bound(of)
+            else:
+                parts[of] = 1 if rows > small else PARTS
+        if not parts:
+            # A set may have been counted before a part of it proved to be a key.
+            minimal = sorted((k for k in keys if not _holds_any(k, [x for x in keys if x != k])), key=lambda k: (len(k), k))
+            return rows, [([columns[i] for i in k], rows - most[k]) for k in minimal]
+        counted = _count_combinations(hashed, parts)
+
+
+def _holds_any(of: tuple[int, ...], sets: list[tuple[int, ...]]) -> bool:
+    return any(set(s) <= set(of) for s in sets)
+
+
+def _count_combinations(hashed: DataFrame, sets: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], tuple[int, int]]:
+    """For each set of columns, in so many of PARTS parts of its combinations: their number, and the rows beyond one for each.
+
+    The sets are values, not expressions of their own, so the code that Spark compiles stays small however many there are.
+    """
+    columns = range(len(hashed.columns) // 2)
+    listed = F.array(*[
+        F.struct(F.lit(n).alias("n"), F.lit(parts).alias("parts"), *[F.lit(i in of).alias(f"has{i}") for i in columns])
+        for n, (of, parts) in enumerate(sets.items())
+    ])
+    # A hash passes over NULLs.
+    a, b = [F.xxhash64(*[F.when(F.col(f"has{i}"), F.col(f"{s}{i}")) for i in columns]).alias(s) for s in "ab"]
+    found = hashed.select("*", F.inline(listed)).select("n", "parts", a, b).where(F.pmod("a", F.lit(PARTS)) < F.col("parts"))
+    found = found.groupBy("n", "a", "b").agg(F.count(F.lit(1)).alias("rows"))
+    # One row for each set of columns.
+    of, counted = list(sets), dict.fromkeys(sets, (0, 0))
+    for n, count, surplus in found.groupBy("n").agg(F.count(F.lit(1)), F.sum(F.col("rows") - 1)).collect():
+        counted[of[n]] = count, surplus
+    return counted
