build_dim_customer_history: number periods as they are written, and write fewer copies

Symptom: purchases and periods were written, read and shuffled again several times on the way to the history table.
Evidence: on the larger test tables the query read 6.7 million rows for 0.8 million rows of input, shuffled 418 MB and held 0.35 GB of disk. Rows already split into ranges were shuffled once more to be numbered, and then stored once more.
Fix: rows are sorted and numbered while their ranges are written, periods are ordered by the number of their first purchase alone, and the joined purchases are split into ranges without a copy of their own. The number of purchases comes from the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 694 -> 630 s, shuffle 4.19 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.56 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 2138 -> 1912 s, shuffle 24.99 -> 20.22 GB, spill 0.00 -> 0.00 GB, read 25.73 -> 14.86 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 700 -> 580 s, shuffle 4.16 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.56 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 168 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import materialize
+from cairn.operators.joins import materialize_counted
 from cairn.operators.ranking import latest_in_group, number_rows, previous_in_group
 
 ADDRESS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
@@ -26,17 +26,18 @@ def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     bought = orders.select("order_id", "customer_id", at).join(customers.select("customer_id", person, *ADDRESS), "customer_id")
     bought = bought.select(*order, F.struct(*ADDRESS).alias("address"))
     # A struct is NULL only where there is no purchase before.
-    numbered = materialize(previous_in_group(bought, person, order[1:], ["address"], number="purchase"), "numbered-purchases")
-    starts = numbered.where(~F.col("address").eqNullSafe(F.col("previous_address"))).select(*order, "address", "purchase")
-    starts = materialize(number_rows(starts, order, "period", stored=True), "periods")
-    persons = starts.groupBy(person).agg(F.min("period").alias("first_period"))
-    # One row.  The purchases of a period end where the next one begins, be it another person's.
-    last = numbered.agg(F.max("purchase").alias("last_purchase"))
+    numbered = previous_in_group(bought, person, order[1:], ["address"], number="purchase")
+    numbered, purchases = materialize_counted(numbered, "numbered-purchases")
+    starts = numbered.where(~F.col("address").eqNullSafe(F.col("previous_address"))).select(person, at, "address", "purchase")
+    starts = number_rows(starts, ["purchase"], "period")
+    # Persons grow with the sales, so they are never sent whole to each task.
+    persons = starts.groupBy(person).agg(F.min("period").alias("first_period")).hint("merge")
+    # The purchases of a period end where the next one begins, be it another person's.
     following = starts.select(
         (F.col("period") - 1).alias("period"), F.col(person).alias("_next_person"), F.col(at).alias("_next_at"), F.col("purchase").alias("_next_purchase")
     )
     same = F.col("_next_person") == F.col(person)
-    found = starts.join(following, "period", "left").join(persons, person).crossJoin(F.broadcast(last))
+    found = starts.join(following, "period", "left").join(persons, person)
     return found.select(
         person,
         (F.col("period") - F.col("first_period") + 1).cast("int").alias("version"),
@@ -44,7 +45,7 @@ def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.col(at).alias("valid_from"),
         F.when(same, F.col("_next_at")).alias("valid_to"),
         F.coalesce(~same, F.lit(True)).alias("is_current"),
-        (F.coalesce("_next_purchase", F.col("last_purchase") + 1) - F.col("purchase")).alias("orders"),
+        (F.coalesce("_next_purchase", F.lit(purchases + 1)) - F.col("purchase")).alias("orders"),
     )
 
 

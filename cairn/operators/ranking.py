@@ -43,21 +43,21 @@ def global_rank(df: DataFrame, value: str, alias: str = "rank", descending: bool
     )
 
 
-def number_rows(df: DataFrame, order: list[str], alias: str = "number", partitions: int | None = None, stored: bool = False) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], alias: str = "number", partitions: int | None = None) -> DataFrame:
     """Add ``alias``: 1, 2, ... over all rows by ``order``, which should make rows distinct; NULLs come first.
 
-    Rows are range-partitioned and numbered within their partition; the row count of all earlier
-    partitions is carried over.  ``df`` is written first, as it is read twice; ``stored`` says that it is
-    no more than a selection from a written table.
+    Rows are range-partitioned, and sorted and numbered as they are written; the row count of all earlier
+    partitions is added when they are read.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.asc_nulls_first(k) for k in order]
-    source = df if stored else materialize(df)
-    ranged = materialize(source.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
+    # The partition's number is in the upper 31 bits, that of the row in the others.
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
+    ranged = materialize(ranged).withColumn(_PART, F.shiftright("_id", 33))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
     sizes = sizes.select(_PART, F.coalesce(before, F.lit(0)).alias("_before"))
-    here = F.row_number().over(Window.partitionBy(_PART).orderBy(*keys))
+    here = F.col("_id") - F.shiftleft(_PART, 33) + 1
     return ranged.join(F.broadcast(sizes), _PART).select(*df.columns, (F.col("_before") + here).alias(alias))
 
 
@@ -124,11 +124,8 @@ def previous_in_group(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    ranged = materialize(
-        materialize(df).repartitionByRange(n, *[F.asc_nulls_first(k) for k in keys]).withColumn(
-            _PART, F.spark_partition_id()
-        )
-    )
+    # Spark runs the last stage of ``df`` twice, first for the ranges; writing and reading all rows once more costs more.
+    ranged = materialize(df.repartitionByRange(n, *[F.asc_nulls_first(k) for k in keys]).withColumn(_PART, F.spark_partition_id()))
     last_row = F.struct(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         *[F.col(c).alias(f"_c{j}") for j, c in enumerate(carry)],

@@ -95,6 +95,7 @@ def test_history_of_a_person_spread_over_many_partitions(spark):
             expected.append((person, i + 1, *of[period[0][1]][2:], period[0][0], None if last else periods[i + 1][0][0], last, len(period)))
     key = lambda r: (r[0], r[1])
     assert max(r[1] for r in expected) > 100 and sorted(got, key=key) == sorted(expected, key=key)
+    assert customer_history(customers, table.where("false")).collect() == []
 
 
 def test_pairs_of_a_product_that_most_orders_hold(spark):

@@ -68,3 +68,9 @@ def test_customer_dimension_uses_no_window(spark, sf001):
 @pytest.mark.parametrize("job", [warehouse.sales_by_month, warehouse.customer_address_changes])
 def test_distinct_counts_do_not_copy_rows(spark, sf001, job):
     assert "Expand" not in plan_of(job(spark, sf001))
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    from cairn.operators.ranking import number_rows
+
+    assert "row_number" not in plan_of(number_rows(spark.range(100), ["id"], partitions=3))
