sales_by_address_at_purchase: keep the purchase time in the sales, and write one copy less

Symptom: raw orders were read, parsed and joined a third time only for the time of purchase, and sales and address versions were stored once more before they were put in order.
Evidence: on the larger test tables the query read 10.8 million rows for 1.2 million rows of input, shuffled 562 MB and held 0.36 GB of disk.
Fix: the sales fact can carry columns of its orders, so the purchase time comes with it. Sales and versions are split into ranges without a copy of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1036 s, shuffle 6.39 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.08 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 377 -> 319 MB; at 6 GB of input CPU 3588 -> 3143 s, shuffle 38.42 -> 32.99 GB, spill 0.00 -> 0.00 GB, read 42.32 -> 25.39 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1049 -> 1014 s, shuffle 6.38 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 377 -> 319 MB.

@@ -49,17 +49,17 @@ def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_address(fact: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+def sales_by_address(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Sales per state that the buyer lived in at the time and state they live in now.
 
     A version of the address is valid from its start to that of the next; of versions that start at
     the same time the last one is.  Sales are summed per order first.  Orders and versions are then put
-    in one order, so a person with very many versions can span several tasks.
+    in one order, so a person with very many versions can span several tasks.  ``fact`` must hold
+    ``order_purchase_timestamp`` as well.
     """
     person, money = "customer_unique_id", ["price", "freight_value"]
     sums = [F.sum(c).cast("decimal(20,2)").alias(c) for c in money]
-    sold = fact.groupBy("order_id", person).agg(F.count(F.lit(1)).alias("items"), *sums)
-    sold = sold.join(orders.select("order_id", F.col("order_purchase_timestamp").alias("at")), "order_id")
+    sold = fact.groupBy("order_id", person, F.col("order_purchase_timestamp").alias("at")).agg(F.count(F.lit(1)).alias("items"), *sums)
     versions = history.select(person, F.col("valid_from").alias("at"), "version", F.struct("customer_state").alias("address"))
     # At the same time, versions come before orders.
     sold = sold.withColumns({"version": F.lit(None).cast("int"), "is_order": F.lit(1)})

@@ -166,22 +166,23 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(items: DataFrame, orders: DataFrame, customers: DataFrame, order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Item-grain sales fact: accepted items whose order and ordering account are accepted.
 
     Orders are joined to accounts first (both order-grain), so the large item table is shuffled
-    once, on ``order_id``.
+    once, on ``order_id``.  ``order_columns`` are added, so that a job which needs them doesn't join the orders again.
     """
     order_side = orders.select(
         "order_id",
         "customer_id",
         "order_status",
         date_key("order_purchase_timestamp").alias("date_key"),
+        *order_columns,
     ).join(
         customers.select("customer_id", "customer_unique_id", "customer_state", "customer_city"),
         "customer_id",
     )
-    return items.join(order_side, "order_id").select(*FACT_COLUMNS)
+    return items.join(order_side, "order_id").select(*FACT_COLUMNS, *order_columns)
 
 
 def with_purchase_month(fact: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def sales_by_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFram
     items, orders, customers = staged_many(spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS)
     history = customer_history(customers, orders).select("customer_unique_id", "version", "customer_state", "valid_from", "is_current")
     history = materialize(history, "customer-history")
-    return sales_by_address(W.fact_sales(items, orders, customers), orders, history)
+    return sales_by_address(W.fact_sales(items, orders, customers, ("order_purchase_timestamp",)), history)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

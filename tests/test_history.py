@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cairn.operators.commerce import bought_together, dim_seller, reconcile_payments, scores_by_delay
-from cairn.operators.history import customer_history
+from cairn.operators.history import customer_history, sales_by_address
 from cairn.operators.loads import add_to_partitions, late_arrivals
 from cairn.operators.ranking import extreme_beyond, number_rows
+from cairn.operators.warehouse import fact_sales
 from cairn.sources.tables import write_counted
 from cairn.streaming.hourly import follow_hourly_sales, hourly_sales
 
@@ -98,6 +99,31 @@ def test_history_of_a_person_spread_over_many_partitions(spark):
     assert customer_history(customers, table.where("false")).collect() == []
 
 
+def test_sales_take_the_time_of_purchase_from_the_fact(spark):
+    """Made-up sales; versions often start together, some states are missing, and one order has no account."""
+    rng = random.Random(6)
+    versions = {f"p{i}": [(DAY + dt.timedelta(days=d), rng.choice(["SP", "RJ", "sp", None])) for d in sorted([0, *rng.choices(range(1, 9), k=i)])] for i in range(6)}
+    history = [(p, n, state, at, n == len(v)) for p, v in versions.items() for n, (at, state) in enumerate(v, 1)]
+    orders = [(f"o{i}", f"c{i % 7}", "delivered", DAY + dt.timedelta(days=rng.randrange(10))) for i in range(60)]
+    items = [(o[0], n, "x", "s", rng.randrange(1, 90), rng.randrange(9)) for o in orders for n in range(rng.randrange(3))]
+    bought, expected = {o: (f"p{c[1:]}", at) for o, c, _, at in orders if c != "c6"}, collections.defaultdict(lambda: [0, set(), set(), 0, 0])
+    for order, *_, price, freight in (i for i in items if i[0] in bought):
+        person, at = bought[order]
+        row = expected[[state for start, state in versions[person] if start <= at][-1], versions[person][-1][1]]
+        row[0], row[3], row[4] = row[0] + 1, row[3] + price, row[4] + freight
+        row[1].add(order)
+        row[2].add(person)
+    fact = fact_sales(
+        spark.createDataFrame(items, "order_id string, order_item_id int, product_id string, seller_id string, price int, freight_value int"),
+        spark.createDataFrame(orders, "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz"),
+        spark.createDataFrame([(f"c{i}", f"p{i}", "x", "SP") for i in range(6)], "customer_id string, customer_unique_id string, customer_city string, customer_state string"),
+        ("order_purchase_timestamp",),
+    )
+    table = spark.createDataFrame(history, "customer_unique_id string, version int, customer_state string, valid_from timestamp_ntz, is_current boolean")
+    got = {(r[0], r[1]): [*r[2:5], int(r[5]), int(r[6])] for r in sales_by_address(fact, table).collect()}
+    assert got == {k: [n, len(o), len(p), price, freight] for k, (n, o, p, price, freight) in expected.items()} and len(got) > 6
+
+
 def test_pairs_of_a_product_that_most_orders_hold(spark):
     rng = random.Random(4)
     rows = [(f"o{i}", p) for i in range(300) for p in {"hot"} | {f"p{rng.randrange(12)}" for _ in range(rng.randrange(4))}] + [("o1", "hot"), ("alone", "p1")]
